@@ -114,8 +114,11 @@ def stage_columns(raw: DataFrame) -> list[Column]:
     return [cols[name].alias(name) for name in STAGED_COLUMNS]
 
 
-def stage_subscribers(raw: DataFrame, as_of: datetime | None = None) -> DataFrame:
-    """Typed staged subscribers (22 columns plus ``_loaded_at``), quarantined rows left out."""
+def stage_subscribers(raw: DataFrame, as_of: datetime | None = None, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Typed staged subscribers (22 columns plus ``_loaded_at``), quarantined rows left out.
+
+    Columns named in ``keep`` are carried through after the staged columns.
+    """
     return raw.filter(~malformed_total_charges(raw)).select(
-        *stage_columns(raw), stamp(as_of).alias("_loaded_at")
+        *stage_columns(raw), stamp(as_of).alias("_loaded_at"), *keep
     )

@@ -55,11 +55,11 @@ def churn_risk_label(score: Column) -> Column:
     return F.when(score <= 2, "low").when(score <= 5, "medium").when(score <= 8, "high").otherwise("critical")
 
 
-def customer_dimension(enriched: DataFrame, as_of: datetime | None = None) -> DataFrame:
+def customer_dimension(enriched: DataFrame, as_of: datetime | None = None, keep: tuple[str, ...] = ()) -> DataFrame:
     """One dimension row per enriched row; repeated raw rows stay repeated with equal keys."""
     extra = {
         "customer_sk": surrogate_key("customer_id"),
         "churn_risk_label": churn_risk_label(F.col("churn_risk_score")),
         "updated_at": stamp(as_of),
     }
-    return enriched.select(*[extra[c].alias(c) if c in extra else F.col(c) for c in DIMENSION_COLUMNS])
+    return enriched.select(*[extra[c].alias(c) if c in extra else F.col(c) for c in DIMENSION_COLUMNS], *keep)

@@ -123,6 +123,8 @@ def feature_columns(config: ChurnConfig = DEFAULT_CONFIG) -> list[Column]:
     return [cols[name].alias(name) for name in FEATURE_COLUMNS]
 
 
-def enrich_subscribers(staged: DataFrame, config: ChurnConfig = DEFAULT_CONFIG) -> DataFrame:
-    """The 22 staged business columns (load stamp dropped) plus eleven features."""
-    return staged.select(*STAGED_COLUMNS, *feature_columns(config))
+def enrich_subscribers(
+    staged: DataFrame, config: ChurnConfig = DEFAULT_CONFIG, keep: tuple[str, ...] = ()
+) -> DataFrame:
+    """The 22 staged business columns (load stamp dropped) plus eleven features, then ``keep``."""
+    return staged.select(*STAGED_COLUMNS, *feature_columns(config), *keep)

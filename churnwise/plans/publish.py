@@ -29,6 +29,19 @@ from churnwise.operators.reports import (
 from churnwise.session import work_path
 
 
+def default_warehouse(spark: SparkSession) -> str:
+    """Folder for layer databases below the shared work folder.
+
+    A persistent (Hive) catalog remembers its tables across applications, so
+    one fixed folder serves every run.  The in-memory catalog forgets them when
+    the application ends, so each application gets a folder of its own, and a
+    later run never trips over table folders it did not create.
+    """
+    if spark.conf.get("spark.sql.catalogImplementation", "in-memory") == "hive":
+        return work_path(spark, "warehouse")
+    return work_path(spark, "warehouse", spark.sparkContext.applicationId)
+
+
 @dataclass(frozen=True)
 class Relation:
     name: str
@@ -88,7 +101,7 @@ class Publisher:
         self.spark = spark
         self.target = target
         self.default_database = default_database
-        self.location_root = location_root if location_root is not None else work_path(spark, "warehouse")
+        self.location_root = location_root if location_root is not None else default_warehouse(spark)
 
     def database(self, relation: str) -> str:
         return layer_database(RELATION_BY_NAME[relation].layer, self.target, self.default_database)
