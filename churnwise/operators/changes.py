@@ -110,17 +110,17 @@ def churned_flag(c: Column | str = "Churn") -> Column:
 def with_previous_state(changes: DataFrame, bucket: str = "hour") -> DataFrame:
     """Non-delete changes (deduplicated) with the churn flag and contract of the previous non-delete change.
 
-    Adds ``churned``, ``contract``, ``prev_churned`` and ``prev_contract``;
+    Adds ``churned``, ``contract_norm``, ``prev_churned`` and ``prev_contract``;
     the ``prev_`` columns are NULL for a customer's first non-delete change.
     """
     live = deduplicate_changes(changes).filter(F.col("op") != "delete")
-    live = live.withColumn("churned", churned_flag()).withColumn("contract", norm("Contract"))
+    live = live.withColumn("churned", churned_flag()).withColumn("contract_norm", norm("Contract"))
     out = neighbour(
         live,
         key="customerID",
         order=ORDER,
         bucket=time_bucket("changed_at", bucket),
-        value=F.struct(F.col("churned").alias("churned"), F.col("contract").alias("contract")),
+        value=F.struct(F.col("churned").alias("churned"), F.col("contract_norm").alias("contract")),
         name="_prev",
     )
     return (
@@ -140,7 +140,7 @@ def transitions_from(prev_state: DataFrame) -> DataFrame:
         "customerID",
         F.col("changed_at").alias("churned_at"),
         "tenure",
-        F.col("contract").alias("contract_type"),
+        F.col("contract_norm").alias("contract_type"),
         F.col("MonthlyCharges").alias("monthly_charges"),
     )
 
@@ -156,7 +156,9 @@ def reactivations_from(prev_state: DataFrame) -> DataFrame:
 
 def contract_switches_from(prev_state: DataFrame) -> DataFrame:
     return prev_state.filter(
-        F.col("prev_contract").isNotNull() & F.col("contract").isNotNull() & (F.col("prev_contract") != F.col("contract"))
+        F.col("prev_contract").isNotNull()
+        & F.col("contract_norm").isNotNull()
+        & (F.col("prev_contract") != F.col("contract_norm"))
     )
 
 
@@ -165,7 +167,7 @@ VALIDATION_RULES = ("unknown_op", "received_before_changed", "tenure_out_of_rang
 
 def change_rule_failures(changes: DataFrame) -> list[tuple[str, Column]]:
     """(reason, condition) for each delivery rule; conditions are never NULL."""
-    live = F.col("op") != "delete"
+    live = ~F.col("op").eqNullSafe("delete")
     tenure = F.col("tenure")
     return [
         ("unknown_op", ~F.coalesce(F.col("op").isin(*OPS), F.lit(False))),

@@ -160,5 +160,5 @@ def contract_switches(changes: DataFrame, bucket: str = "hour") -> DataFrame:
     return sw.groupBy(
         utc_month("changed_at").alias("month"),
         F.col("prev_contract").alias("from_contract"),
-        F.col("contract").alias("to_contract"),
+        F.col("contract_norm").alias("to_contract"),
     ).agg(F.count(F.lit(1)).alias("switches"))
