@@ -40,11 +40,12 @@ def deduplicate_changes(changes: DataFrame) -> DataFrame:
 def latest_changes(changes: DataFrame, before: datetime | Column | None = None) -> DataFrame:
     """Each customer's last change (optionally among those strictly before an instant).
 
-    Returns customerID, op, change_id, changed_at and the 20 attributes.
-    Repeated deliveries are identical in these fields, so no deduplication is
-    needed first; arrival order does not matter.
+    Returns customerID, op, change_id, changed_at and the 20 attributes of the
+    change's first delivery.  Changes are deduplicated first, because a
+    redelivery may carry different values and the first delivery defines the
+    change; arrival order does not matter.
     """
-    rows = changes
+    rows = deduplicate_changes(changes)
     if before is not None:
         limit = F.lit(micros_of(before)) if isinstance(before, datetime) else before
         rows = rows.filter(F.unix_micros("changed_at") < limit)

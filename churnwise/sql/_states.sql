@@ -12,7 +12,9 @@ per_month AS (
         SELECT *, CAST(date_trunc('month', changed_at AT TIME ZONE 'UTC') AS DATE) AS state_month,
                row_number() OVER (PARTITION BY customerID, date_trunc('month', changed_at AT TIME ZONE 'UTC')
                                   ORDER BY changed_at DESC, change_id DESC) AS rn
-        FROM subscriber_changes
+        FROM (SELECT * EXCLUDE (dn) FROM (
+            SELECT *, row_number() OVER (PARTITION BY change_id ORDER BY received_at) AS dn FROM subscriber_changes
+        ) WHERE dn = 1)
     ) WHERE rn = 1
 ),
 grid AS (

@@ -3,13 +3,13 @@ WITH
 , last_a AS (
     SELECT * EXCLUDE (rn) FROM (
         SELECT *, row_number() OVER (PARTITION BY customerID ORDER BY changed_at DESC, change_id DESC) AS rn
-        FROM subscriber_changes WHERE changed_at < TIMESTAMPTZ '2025-01-01 00:00:00+00'
+        FROM changes WHERE changed_at < TIMESTAMPTZ '2025-01-01 00:00:00+00'
     ) WHERE rn = 1 AND op <> 'delete'
 ),
 last_b AS (
     SELECT * EXCLUDE (rn) FROM (
         SELECT *, row_number() OVER (PARTITION BY customerID ORDER BY changed_at DESC, change_id DESC) AS rn
-        FROM subscriber_changes WHERE changed_at < TIMESTAMPTZ '2026-01-01 00:00:00+00'
+        FROM changes WHERE changed_at < TIMESTAMPTZ '2026-01-01 00:00:00+00'
     ) WHERE rn = 1 AND op <> 'delete'
 ),
 -- include: dimension raw=last_a sfx=_a

@@ -2,7 +2,9 @@ WITH
 -- include: states
 , firsts AS (
     SELECT customerID, op, changed_at, row_number() OVER (PARTITION BY customerID ORDER BY changed_at, change_id) AS rn
-    FROM subscriber_changes
+    FROM (SELECT * EXCLUDE (dn) FROM (
+        SELECT *, row_number() OVER (PARTITION BY change_id ORDER BY received_at) AS dn FROM subscriber_changes
+    ) WHERE dn = 1)
 ),
 cohort AS (
     SELECT customerID, CAST(date_trunc('month', changed_at AT TIME ZONE 'UTC') AS DATE) AS cohort_month

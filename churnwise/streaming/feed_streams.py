@@ -18,7 +18,7 @@ from churnwise.streaming.sink import AppendLog, VersionedTable
 
 STATE_SCHEMA = T.StructType(
     [T.StructField("customerID", T.StringType())]
-    + [T.StructField(n, CHANGE_SCHEMA[n].dataType) for n in ("op", "change_id", "changed_at")]
+    + [T.StructField(n, CHANGE_SCHEMA[n].dataType) for n in ("op", "change_id", "changed_at", "received_at")]
     + [CHANGE_SCHEMA[a] for a in RAW_ATTRIBUTES]
 )
 COUNTS_SCHEMA = T.StructType(
@@ -76,13 +76,20 @@ def _run(query_builder, paths: StreamPaths, available_now: bool) -> StreamingQue
 
 
 def latest_state(rows: DataFrame) -> DataFrame:
-    """Per customer the newest row by (changed_at, change_id), tombstones (deletes) kept."""
-    last = F.max(F.struct(*ORDER, "op", *RAW_ATTRIBUTES)).alias("s")
+    """Per customer the newest change by (changed_at, change_id), tombstones (deletes) kept.
+
+    Among deliveries of that change the earliest received wins (its received
+    time is ordered negated), so a redelivery with other values never
+    replaces the first delivery, whichever batch each arrives in.
+    """
+    first_delivery = -F.unix_micros("received_at")
+    last = F.max(F.struct(*ORDER, first_delivery.alias("_r"), "received_at", "op", *RAW_ATTRIBUTES)).alias("s")
     return rows.groupBy("customerID").agg(last).select(
         "customerID",
         F.col("s.op").alias("op"),
         F.col("s.change_id").alias("change_id"),
         F.col("s.changed_at").alias("changed_at"),
+        F.col("s.received_at").alias("received_at"),
         *[F.col(f"s.{a}").alias(a) for a in RAW_ATTRIBUTES],
     )
 
