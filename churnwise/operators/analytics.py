@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -12,18 +12,21 @@ from churnwise.operators.dimension import churn_risk_label
 from churnwise.schema import RAW_COLUMNS, SUBSCRIBER_SCHEMA
 
 MONEY_SUM = T.DecimalType(20, 2)
-CHURNED = F.col("has_churned")
+
+
+def churned() -> Column:
+    return F.col("has_churned")
 
 
 def churn_counts(*groups: str) -> list:
-    return [F.count(F.lit(1)).alias("customers"), F.count_if(CHURNED).alias("churned")]
+    return [F.count(F.lit(1)).alias("customers"), F.count_if(churned()).alias("churned")]
 
 
 def churn_by_segment_pairs(dim: DataFrame) -> DataFrame:
     """Churn and active MRR per (contract type, internet service type) pair present."""
     agg = dim.groupBy("contract_type", "internet_service_type").agg(
         *churn_counts(),
-        F.coalesce(F.sum(F.when(~CHURNED, F.col("monthly_charges"))), F.lit(0)).cast(MONEY_SUM).alias("mrr"),
+        F.coalesce(F.sum(F.when(~churned(), F.col("monthly_charges"))), F.lit(0)).cast(MONEY_SUM).alias("mrr"),
     )
     return agg.select(
         "contract_type", "internet_service_type", "customers", "churned",
@@ -145,7 +148,7 @@ def raw_column_profile(raw: DataFrame) -> DataFrame:
 
 def retention_target_list(dim: DataFrame) -> DataFrame:
     """Active customers labelled high or critical risk, highest charge first."""
-    rows = dim.filter(~CHURNED & F.col("churn_risk_label").isin(*AT_RISK_LABELS))
+    rows = dim.filter(~churned() & F.col("churn_risk_label").isin(*AT_RISK_LABELS))
     return rows.select(
         "customer_id", "customer_sk", "churn_risk_score", "churn_risk_label", "contract_type", "monthly_charges"
     ).orderBy(
@@ -164,7 +167,7 @@ def survival_curve(dim: DataFrame) -> DataFrame:
     """
     rows = dim.filter(F.col("tenure_months").isNotNull() & (F.col("tenure_months") >= 0))
     per_t = rows.groupBy("contract_type", "tenure_months").agg(
-        F.count(F.lit(1)).alias("n"), F.count_if(CHURNED).alias("churned")
+        F.count(F.lit(1)).alias("n"), F.count_if(churned()).alias("churned")
     )
     from_t = Window.partitionBy("contract_type").orderBy(F.col("tenure_months").desc()).rowsBetween(
         Window.unboundedPreceding, 0

@@ -20,12 +20,15 @@ from churnwise.functions.keys import surrogate_key
 from churnwise.functions.numeric import mean_of, money_pct, pct, ratio, round_dec
 from churnwise.operators.cleaning import stamp
 
-CHURNED = F.col("has_churned")
+
+
+def churned() -> Column:
+    return F.col("has_churned")
 
 
 def churned_or_null() -> Column:
     """1 per churned row, so that a sum over a group with no churners is NULL."""
-    return F.when(CHURNED, 1)
+    return F.when(churned(), 1)
 
 
 # ---------------------------------------------------------------- segments
@@ -82,7 +85,7 @@ def churn_by_segment(
     tenure = F.col("tenure_months")
     services = F.col("total_services_subscribed")
     agg = (
-        dim.select(F.inline(pairs), CHURNED, charge, tenure, services)
+        dim.select(F.inline(pairs), churned(), charge, tenure, services)
         .groupBy("segment_dimension", "raw_value")
         .agg(
             F.count(F.lit(1)).alias("total_customers"),
@@ -170,9 +173,9 @@ def service_adoption(dim: DataFrame, as_of: datetime | None = None) -> DataFrame
         .agg(
             F.count(F.lit(1)).alias("total_customers"),
             F.count_if(with_).alias("customers_with_service"),
-            F.count_if(with_ & CHURNED).alias("churned_with"),
+            F.count_if(with_ & churned()).alias("churned_with"),
             F.count_if(without).alias("customers_without_service"),
-            F.count_if(without & CHURNED).alias("churned_without"),
+            F.count_if(without & churned()).alias("churned_without"),
             F.sum(F.when(with_, charge)).alias("charge_with_sum"),
             F.count(F.when(with_, charge)).alias("charge_with_n"),
             F.sum(F.when(without, charge)).alias("charge_without_sum"),
@@ -256,7 +259,7 @@ def revenue_contributions(dim: DataFrame) -> list[Column]:
     charge = F.col("monthly_charges")
     ltv = F.col("total_charges_imputed")
     tenure = F.col("tenure_months")
-    active = ~CHURNED
+    active = ~churned()
     at_risk = active & F.col("churn_risk_label").isin(*AT_RISK_LABELS)
 
     def cnt(c: Column) -> Column:
@@ -267,25 +270,25 @@ def revenue_contributions(dim: DataFrame) -> list[Column]:
 
     values = {
         "n": F.lit(1).cast("bigint"),
-        "n_churned": cnt(CHURNED),
+        "n_churned": cnt(churned()),
         "n_active": cnt(active),
         "charge_sum": money(charge),
         "charge_n": cnt(charge.isNotNull()),
         "active_charge_sum": money(F.when(active, charge)),
         "active_charge_n": cnt(active & charge.isNotNull()),
-        "churned_charge_sum": money(F.when(CHURNED, charge)),
-        "churned_charge_n": cnt(CHURNED & charge.isNotNull()),
+        "churned_charge_sum": money(F.when(churned(), charge)),
+        "churned_charge_n": cnt(churned() & charge.isNotNull()),
         "at_risk_sum": money(F.when(at_risk, charge).otherwise(F.lit(0))),
         "ltv_sum": money(ltv),
         "ltv_n": cnt(ltv.isNotNull()),
-        "churned_ltv_sum": money(F.when(CHURNED, ltv)),
-        "churned_ltv_n": cnt(CHURNED & ltv.isNotNull()),
+        "churned_ltv_sum": money(F.when(churned(), ltv)),
+        "churned_ltv_n": cnt(churned() & ltv.isNotNull()),
         "active_ltv_sum": money(F.when(active, ltv)),
         "active_ltv_n": cnt(active & ltv.isNotNull()),
         "tenure_sum": tenure.cast("bigint"),
         "tenure_n": cnt(tenure.isNotNull()),
-        "churned_tenure_sum": F.when(CHURNED, tenure).cast("bigint"),
-        "churned_tenure_n": cnt(CHURNED & tenure.isNotNull()),
+        "churned_tenure_sum": F.when(churned(), tenure).cast("bigint"),
+        "churned_tenure_n": cnt(churned() & tenure.isNotNull()),
     }
     return [values[c].alias(c) for c in REVENUE_COMPONENTS]
 
