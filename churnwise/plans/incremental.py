@@ -1,16 +1,18 @@
 """Incremental batch loads of the change feed into a landing table.
 
-The landing table is a folder of runs: ``runs/run=<n>/`` holds the changes a run
-landed and ``marks/run=<n>/`` its high-water mark (the run's cutoff).  A run's
-data counts only once its mark exists, and the mark is written only after the
-data, so a run stopped midway leaves no trace that readers see; running it
-again overwrites its own unfinished folder.  Each run reads only deliveries
+The landing table is a folder of runs: ``runs/run=<n>/<attempt>/`` holds the
+changes an attempt of run n landed and ``marks/run=<n>/`` the run's high-water
+mark (its cutoff) together with the attempt that committed.  A run's data
+counts only once its mark exists, and the mark is written only after the data,
+so a run stopped midway leaves an attempt no reader sees; running it again
+writes a new attempt and leaves the stopped one alone.  Each run reads only deliveries
 received after the last committed cutoff, keeps each change's first delivery
 and appends only change ids not landed before, so reruns add nothing twice.
 """
 
 from __future__ import annotations
 
+import uuid
 from datetime import datetime
 
 from pyspark.errors import AnalysisException
@@ -21,7 +23,7 @@ from churnwise.functions.time import micros_of
 from churnwise.operators.changes import deduplicate_changes
 from churnwise.schema import CHANGE_COLUMNS, CHANGE_SCHEMA
 
-MARK_SCHEMA = "run int, cutoff_micros bigint"
+MARK_SCHEMA = "run int, cutoff_micros bigint, path string"
 
 
 class LandingTable:
@@ -29,17 +31,17 @@ class LandingTable:
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def _marks(self) -> list[tuple[int, int]]:
+    def _marks(self) -> list[tuple[int, int, str]]:
         try:
             df = self.spark.read.schema(MARK_SCHEMA).json(f"{self.root}/marks")
         except AnalysisException as exc:
             if exc.getCondition() == "PATH_NOT_FOUND":
                 return []
             raise
-        return sorted((r["run"], r["cutoff_micros"]) for r in df.collect())
+        return sorted((r["run"], r["cutoff_micros"], r["path"]) for r in df.collect())
 
     def committed_runs(self) -> list[int]:
-        return [r for r, _ in self._marks()]
+        return [m[0] for m in self._marks()]
 
     def high_water_mark(self) -> int | None:
         marks = self._marks()
@@ -47,10 +49,9 @@ class LandingTable:
 
     def read(self) -> DataFrame:
         """The landed changes of committed runs."""
-        runs = self.committed_runs()
-        if not runs:
+        paths = [m[2] for m in self._marks()]
+        if not paths:
             return self.spark.createDataFrame([], CHANGE_SCHEMA)
-        paths = [f"{self.root}/runs/run={r}" for r in runs]
         return self.spark.read.schema(CHANGE_SCHEMA).parquet(*paths).select(*CHANGE_COLUMNS)
 
     def load(self, feed: DataFrame, cutoff: datetime) -> int:
@@ -70,7 +71,8 @@ class LandingTable:
         batch = deduplicate_changes(feed.filter(window))
         landed = self.read().select("change_id")
         new = batch.join(landed, "change_id", "left_anti").select(*CHANGE_COLUMNS)
-        new.write.mode("overwrite").parquet(f"{self.root}/runs/run={run}")
-        mark = self.spark.createDataFrame([(run, upper)], MARK_SCHEMA)
-        mark.coalesce(1).write.mode("overwrite").json(f"{self.root}/marks/run={run}")
+        path = f"{self.root}/runs/run={run}/{uuid.uuid4().hex}"
+        new.write.parquet(path)
+        mark = self.spark.createDataFrame([(run, upper, path)], MARK_SCHEMA)
+        mark.coalesce(1).write.json(f"{self.root}/marks/run={run}")
         return run
