@@ -43,6 +43,8 @@ def neighbour(
     it is None).  ``order`` must be unique within a key and ``bucket`` must be
     non-decreasing along it.  The result is NULL where no eligible row exists.
     """
+    if direction == "both":
+        raise ValueError("use neighbours() for both directions")
     if direction not in ("previous", "next"):
         raise ValueError("direction must be 'previous' or 'next'")
     cand = F.struct(*[F.col(c).alias(f"_o{i}") for i, c in enumerate(order)], value.alias("v"))
@@ -67,3 +69,36 @@ def neighbour(
     joined = rows.join(summaries, [key, "_bkt"], "left")
     out = joined.withColumn(name, F.coalesce(F.col("_near"), F.col("_carry")).getField("v"))
     return out.drop("_bkt", "_cand", "_near", "_carry")
+
+
+def neighbours(
+    df: DataFrame,
+    key: str,
+    order: Sequence[str],
+    bucket: Column,
+    value: Column,
+    previous_name: str,
+    next_name: str,
+    candidate: Column | None = None,
+) -> DataFrame:
+    """Both neighbours at once: the windows, bucket summaries and join are shared."""
+    cand = F.struct(*[F.col(c).alias(f"_o{i}") for i, c in enumerate(order)], value.alias("v"))
+    if candidate is not None:
+        cand = F.when(candidate, cand)
+    base = df.withColumn("_bkt", bucket).withColumn("_cand", cand)
+    in_bucket = Window.partitionBy(key, "_bkt").orderBy(*order)
+    before = F.last("_cand", ignorenulls=True).over(in_bucket.rowsBetween(Window.unboundedPreceding, -1))
+    after = F.first("_cand", ignorenulls=True).over(in_bucket.rowsBetween(1, Window.unboundedFollowing))
+    across = Window.partitionBy(key).orderBy("_bkt")
+    summaries = base.groupBy(key, "_bkt").agg(F.max("_cand").alias("_last"), F.min("_cand").alias("_first")).select(
+        key,
+        "_bkt",
+        F.last("_last", ignorenulls=True).over(across.rowsBetween(Window.unboundedPreceding, -1)).alias("_carry_p"),
+        F.first("_first", ignorenulls=True).over(across.rowsBetween(1, Window.unboundedFollowing)).alias("_carry_n"),
+    )
+    rows = base.withColumn("_near_p", before).withColumn("_near_n", after)
+    joined = rows.join(summaries, [key, "_bkt"], "left")
+    out = joined.withColumn(previous_name, F.coalesce("_near_p", "_carry_p").getField("v")).withColumn(
+        next_name, F.coalesce("_near_n", "_carry_n").getField("v")
+    )
+    return out.drop("_bkt", "_cand", "_near_p", "_near_n", "_carry_p", "_carry_n")

@@ -135,3 +135,27 @@ def test_churn_model_quality_and_calibration(spark, scratch, dim):
     for r in per.collect():
         if r["n"] >= 1000:
             assert abs(r["a"] - r["p"]) * 100 <= 3
+
+
+def test_lookalike_neighbours(spark):
+    from collections import Counter
+
+    from churnwise.operators.lookalike import lookalike_targets
+
+    dim = built_dimension(spark, data_dir("sf0.001")).cache()
+    out = lookalike_targets(dim).collect()
+    rows, zs = models.standardized(dim, ("tenure_months", "monthly_charges", "total_services_subscribed"))
+    pts = rows.select("customer_id", "has_churned", *zs).collect()
+    assert len(out) == sum(1 for p in pts if not p["has_churned"])
+    counts = Counter(p["customer_id"] for p in pts)
+    feats = {p["customer_id"]: [p[z] for z in zs] for p in pts if counts[p["customer_id"]] == 1}
+    churned = [[p[z] for z in zs] for p in pts if p["has_churned"]]
+    checked = good = 0
+    for r in out:
+        if r["customer_id"] not in feats or counts[r["neighbour_customer_id"]] != 1:
+            continue
+        checked += 1
+        a = feats[r["customer_id"]]
+        assert abs(math.dist(a, feats[r["neighbour_customer_id"]]) - r["distance"]) < 1e-6
+        good += r["distance"] <= 1.1 * min(math.dist(a, c) for c in churned) + 1e-12
+    assert checked > 0 and good >= 0.95 * checked
