@@ -34,8 +34,10 @@ DAILY_SCHEMA = T.StructType(
         T.StructField("changes", T.LongType()),
         T.StructField("customers", T.LongType()),
         T.StructField("deletes", T.LongType()),
+        T.StructField("max_changed_at", T.TimestampType()),
     ]
 )
+FINISHED_SCHEMA = T.StructType([f for f in DAILY_SCHEMA.fields if f.name != "max_changed_at"])
 EVENT_SCHEMA = T.StructType(
     [
         T.StructField("change_id", T.LongType()),
@@ -215,28 +217,58 @@ def stream_churn_transitions(changes: DataFrame, paths: StreamPaths, available_n
 
 
 class DailyCountSink:
-    """Adds each batch's per-day counts of newly seen changes and (customer, day) pairs."""
+    """Adds each batch's per-day counts of newly seen changes and (customer, day) pairs.
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
+    Each committed batch adds one small folder of per-day partial counts (and
+    the latest changed_at it saw); the daily table is their sum.  A day is
+    finished once the latest changed_at seen is more than the allowed lateness
+    past the day's end: the watermark has passed it and no later delivery can
+    change its counts.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, lateness_days: int = 35) -> None:
         self.partials = AppendLog(spark, f"{root}/partials", DAILY_SCHEMA)
+        self.finished = VersionedTable(spark, f"{root}/finished", FINISHED_SCHEMA)
+        self.lateness_days = lateness_days
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        if self.partials.is_committed(batch_id):
+        if self.finished.is_committed(batch_id):
             return
         counts = batch.groupBy("day").agg(
             F.sum("is_change").cast("bigint").alias("changes"),
             F.sum("is_customer").cast("bigint").alias("customers"),
             F.sum("is_delete").cast("bigint").alias("deletes"),
+            F.max("changed_at").alias("max_changed_at"),
         )
-        self.partials.append(batch_id, counts)
+        if not self.partials.is_committed(batch_id):
+            self.partials.append(batch_id, counts)
+        self.finished.commit(batch_id, self.finished.write(batch_id, self.finished_daily_counts()))
 
     def daily_counts(self) -> DataFrame:
+        """Counts of every day seen so far (the last days may still grow)."""
         return self.partials.read().groupBy("day").agg(
             F.sum("changes").cast("bigint").alias("changes"),
             F.sum("customers").cast("bigint").alias("customers"),
             F.sum("deletes").cast("bigint").alias("deletes"),
         )
 
+    def finished_daily_counts(self) -> DataFrame:
+        """Counts of the days the watermark has passed; these rows are final.
+
+        The latest changed_at seen is one value, read to the driver and used as
+        a literal bound.
+        """
+        latest = self.partials.read().agg(F.max("max_changed_at").alias("m")).first()["m"]
+        daily = self.daily_counts()
+        if latest is None:
+            return daily.limit(0)
+        open_from = F.date_sub(utc_day(F.lit(latest).cast("timestamp")), self.lateness_days)
+        return daily.filter(F.col("day") < open_from)
+
+    def published_finished_counts(self) -> DataFrame:
+        """The finished-days table as committed by the latest batch."""
+        return self.finished.read()
+
 
 def daily_change_rows(changes: DataFrame, lateness: str = "35 days") -> DataFrame:
     """First sightings per change and per (customer, day), within the allowed lateness.
@@ -247,17 +279,20 @@ def daily_change_rows(changes: DataFrame, lateness: str = "35 days") -> DataFram
     w = changes.withWatermark("changed_at", lateness).withColumn("day", utc_day("changed_at"))
     per_change = w.dropDuplicatesWithinWatermark(["change_id"]).select(
         "day",
+        "changed_at",
         F.lit(1).alias("is_change"),
         F.lit(0).alias("is_customer"),
         F.when(F.col("op") == "delete", 1).otherwise(0).alias("is_delete"),
     )
     per_customer = w.dropDuplicatesWithinWatermark(["customerID", "day"]).select(
-        "day", F.lit(0).alias("is_change"), F.lit(1).alias("is_customer"), F.lit(0).alias("is_delete")
+        "day", "changed_at", F.lit(0).alias("is_change"), F.lit(1).alias("is_customer"), F.lit(0).alias("is_delete")
     )
     return per_change.unionByName(per_customer)
 
 
-def stream_daily_change_counts(changes: DataFrame, paths: StreamPaths, available_now: bool = True, lateness: str = "35 days") -> tuple[StreamingQuery, DailyCountSink]:
-    sink = DailyCountSink(changes.sparkSession, paths.output)
-    rows = daily_change_rows(changes, lateness)
+def stream_daily_change_counts(
+    changes: DataFrame, paths: StreamPaths, available_now: bool = True, lateness_days: int = 35
+) -> tuple[StreamingQuery, DailyCountSink]:
+    sink = DailyCountSink(changes.sparkSession, paths.output, lateness_days)
+    rows = daily_change_rows(changes, f"{lateness_days} days")
     return _run(rows.writeStream.foreachBatch(sink), paths, available_now), sink

@@ -112,3 +112,8 @@ def test_daily_counts_exact_within_lateness(spark, scratch, feed_path):
         F.count_distinct(F.when(F.col("op") == "delete", F.col("change_id"))).alias("deletes"),
     )
     same_rows(sink.daily_counts(), exact)
+    finished = sink.published_finished_counts()
+    assert finished.count() > 0
+    same_rows(finished, exact.join(finished.select("day"), "day", "left_semi"))
+    latest = feed.agg(F.max("changed_at")).first()[0]
+    assert finished.agg(F.max("day")).first()[0] < latest.date()
