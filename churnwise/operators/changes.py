@@ -103,6 +103,20 @@ def subscriber_history(changes: DataFrame, bucket: str = "hour") -> DataFrame:
     )
 
 
+def refresh_history(history: DataFrame, landed: DataFrame, new_changes: DataFrame, bucket: str = "hour") -> DataFrame:
+    """The history after new changes arrive, rebuilding only the customers they touch.
+
+    ``landed`` holds every change received so far (new ones included), so a
+    touched customer's versions are recomputed whole: the open version is
+    closed by the new change, a late change splits the version it falls into,
+    and a delete ends the version before it.  Other customers' rows are kept.
+    """
+    touched = new_changes.select("customerID").distinct()
+    kept = history.join(touched, "customerID", "left_anti").select(*history.columns)
+    rebuilt = subscriber_history(landed.join(touched, "customerID", "left_semi"), bucket)
+    return kept.unionByName(rebuilt.select(*history.columns))
+
+
 def churned_flag(c: Column | str = "Churn") -> Column:
     """Churn text trimmed and lower-cased equals ``yes`` (NULL is false)."""
     return yes_flag(c)

@@ -1,0 +1,16 @@
+"""Row filters on a key column."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def drop_null_keys(df: DataFrame, column: str) -> DataFrame:
+    """Rows whose key is not NULL."""
+    return df.filter(F.col(column).isNotNull())
+
+
+def filter_by_key(df: DataFrame, column: str, value) -> DataFrame:
+    """Rows whose key equals ``value`` (NULL keys never match)."""
+    return df.filter(F.col(column) == F.lit(value))

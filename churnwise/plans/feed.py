@@ -42,6 +42,23 @@ def subscriber_history_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return Publisher(spark).publish_extra_table("marts", "subscriber_history", out)
 
 
+def refresh_subscriber_history(spark: SparkSession, database: str, table: str, landed: DataFrame, new_changes: DataFrame) -> DataFrame:
+    """Apply newly landed changes to a published history table; return it read back.
+
+    The refreshed rows go to a side table first and replace the old table only
+    once complete, as for the dimension merge.
+    """
+    target = f"`{database}`.`{table}`"
+    side = f"`{database}`.`{table}__refresh`"
+    if not spark.catalog.tableExists(table, database) and spark.catalog.tableExists(f"{table}__refresh", database):
+        spark.sql(f"ALTER TABLE {side} RENAME TO {target}")
+    refreshed = ch.refresh_history(spark.table(target), landed, new_changes)
+    refreshed.write.mode("overwrite").format("parquet").saveAsTable(side)
+    spark.sql(f"DROP TABLE IF EXISTS {target}")
+    spark.sql(f"ALTER TABLE {side} RENAME TO {target}")
+    return spark.table(target)
+
+
 def churn_transitions_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return ch.churn_transitions(change_feed(spark, source_dir))
 

@@ -179,3 +179,22 @@ def test_validation_reasons(spark):
         (5, "malformed_total_charges"),
     ]
     assert sorted(r["change_id"] for r in ch.valid_changes(df).collect()) == [6, 7, 7]
+
+
+def test_history_refresh_equals_full_rebuild(spark, feed_rows):
+    rows = sorted(feed_rows, key=lambda r: r[4])
+    early, late = rows[: len(rows) // 2], rows[len(rows) // 2 :]
+    first = spark.createDataFrame(early, CHANGE_SCHEMA)
+    everything = spark.createDataFrame(rows, CHANGE_SCHEMA)
+    new = spark.createDataFrame(late, CHANGE_SCHEMA)
+    refreshed = ch.refresh_history(ch.subscriber_history(first), everything, new)
+    full = ch.subscriber_history(everything)
+    assert refreshed.exceptAll(full).count() == 0 and full.exceptAll(refreshed).count() == 0
+
+
+def test_starter_filters(spark):
+    from churnwise.operators.filters import drop_null_keys, filter_by_key
+
+    df = spark.createDataFrame([(1,), (None,), (2,), (1,)], "id int")
+    assert sorted(r.id for r in drop_null_keys(df, "id").collect()) == [1, 1, 2]
+    assert [r.id for r in filter_by_key(df, "id", 1).collect()] == [1, 1]
