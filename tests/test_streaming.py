@@ -117,3 +117,13 @@ def test_daily_counts_exact_within_lateness(spark, scratch, feed_path):
     same_rows(finished, exact.join(finished.select("day"), "day", "left_semi"))
     latest = feed.agg(F.max("changed_at")).first()[0]
     assert finished.agg(F.max("day")).first()[0] < latest.date()
+
+
+def test_stream_job_reads_a_folder_of_parts(spark, scratch, feed_path):
+    from churnwise.plans.streams import stream_current_subscribers_job
+
+    folder = os.path.join(scratch, "tables")
+    os.makedirs(os.path.join(folder, "subscriber_changes.parquet"))
+    split_feed(feed_path, os.path.join(folder, "subscriber_changes.parquet"), 3)
+    got = stream_current_subscribers_job(spark, folder)
+    same_rows(got, current_subscribers(read_changes(spark, feed_path)))
