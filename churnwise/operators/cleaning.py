@@ -87,11 +87,28 @@ def quarantine_subscribers(raw: DataFrame) -> DataFrame:
     )
 
 
+def internet_service_type(c: Column | str) -> Column:
+    """Normalized internet type; ``no`` becomes NULL."""
+    return F.nullif(norm(c), F.lit("no"))
+
+
+def has_internet_service(c: Column | str) -> Column:
+    """False only for ``no``; NULL and any other text mean the customer has internet."""
+    return ~norm(c).eqNullSafe(F.lit("no"))
+
+
+def gated_addon_flag(gate: Column | str, addon: Column | str) -> Column:
+    """An add-on flag that is NULL when internet is ``no``, else true only for ``yes``."""
+    return F.when(has_internet_service(gate), yes_flag(addon))
+
+
 def stage_columns(raw: DataFrame) -> list[Column]:
-    """The 22 typed business columns of a staged subscriber, in order."""
-    internet = norm("InternetService")
-    has_internet = ~internet.eqNullSafe(F.lit("no"))
-    addons = {flag: F.when(has_internet, yes_flag(src)) for src, flag in ADDON_SOURCES}
+    """The 22 typed business columns of a staged subscriber, in order.
+
+    Renames keep values (the id is not trimmed); labels are normalized; yes/no
+    text becomes flags; charges become two-place decimals.
+    """
+    addons = {flag: gated_addon_flag("InternetService", src) for src, flag in ADDON_SOURCES}
     cols = {
         "customer_id": F.col("customerID"),
         "gender": norm("gender"),
@@ -106,8 +123,8 @@ def stage_columns(raw: DataFrame) -> list[Column]:
         "total_charges": parse_money("TotalCharges"),
         "has_phone_service": yes_flag("PhoneService"),
         "has_multiple_lines": tristate_flag("MultipleLines"),
-        "internet_service_type": F.nullif(internet, F.lit("no")),
-        "has_internet_service": has_internet,
+        "internet_service_type": internet_service_type("InternetService"),
+        "has_internet_service": has_internet_service("InternetService"),
         **addons,
         "has_churned": yes_flag("Churn"),
     }

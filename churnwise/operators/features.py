@@ -103,18 +103,33 @@ def monthly_charges_tier(charge: Column) -> Column:
     return F.when(charge < 35, "low").when(charge < 65, "medium").when(charge < 90, "high").otherwise("premium")
 
 
+def impute_total_charges(total: Column, monthly: Column) -> Column:
+    """The lifetime total, or the monthly charge when the total is NULL (whatever the tenure)."""
+    return F.coalesce(total, monthly)
+
+
+def avg_monthly_spend(imputed: Column, tenure: Column) -> Column:
+    """Imputed total / tenure, 2 places; NULL at tenure 0 or NULL."""
+    return round_dec(ratio(imputed, tenure), 2)
+
+
+def implied_annual_discount(monthly: Column, imputed: Column) -> Column:
+    """12 x monthly charge - imputed total, 2 places (negative after about a year)."""
+    return round_dec(F.lit(12) * monthly - imputed, 2)
+
+
 def feature_columns(config: ChurnConfig = DEFAULT_CONFIG) -> list[Column]:
     tenure = F.col("tenure_months")
     monthly = F.col("monthly_charges")
-    imputed = F.coalesce(F.col("total_charges"), monthly)
+    imputed = impute_total_charges(F.col("total_charges"), monthly)
     cols = {
         "tenure_segment": tenure_segment(tenure),
         "contract_length_months": contract_length_months(F.col("contract_type")),
         "contract_term_label": contract_term_label(F.col("contract_type")),
         "is_auto_pay": is_auto_pay(F.col("payment_method")),
         "total_charges_imputed": imputed.cast(T.DecimalType(10, 2)),
-        "avg_monthly_spend": round_dec(ratio(imputed, tenure), 2),
-        "implied_annual_discount": round_dec(F.lit(12) * monthly - imputed, 2),
+        "avg_monthly_spend": avg_monthly_spend(imputed, tenure),
+        "implied_annual_discount": implied_annual_discount(monthly, imputed),
         "total_services_subscribed": service_count([flag for _, flag in SERVICES]),
         "household_type": household_type(F.col("has_partner"), F.col("has_dependents")),
         "churn_risk_score": churn_risk_score(config),
