@@ -6,5 +6,5 @@ WITH
 SELECT customerID, gender, SeniorCitizen, Partner, Dependents, tenure, PhoneService, MultipleLines, InternetService,
        OnlineSecurity, OnlineBackup, DeviceProtection, TechSupport, StreamingTV, StreamingMovies, Contract,
        PaperlessBilling, PaymentMethod, MonthlyCharges, TotalCharges, Churn,
-       change_id AS last_change_id, changed_at AS last_changed_at
+       change_id AS last_change_id, changed_at AT TIME ZONE 'UTC' AS last_changed_at
 FROM last WHERE rn = 1 AND op <> 'delete'

@@ -1,4 +1,4 @@
-SELECT DISTINCT change_id, received_at, reason FROM (
+SELECT DISTINCT change_id, received_at AT TIME ZONE 'UTC' AS received_at, reason FROM (
     SELECT change_id, received_at, 'unknown_op' AS reason FROM subscriber_changes WHERE op IS NULL OR op NOT IN ('insert', 'update', 'delete')
     UNION ALL
     SELECT change_id, received_at, 'received_before_changed' FROM subscriber_changes WHERE received_at < changed_at
