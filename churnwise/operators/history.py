@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from churnwise.config import SEGMENT_DIMENSIONS
 from churnwise.functions.numeric import pct
 from churnwise.functions.text import yes_flag
 from churnwise.functions.time import utc_month
@@ -135,6 +136,40 @@ def contract_churn_history(changes: DataFrame) -> DataFrame:
     )
 
 
+def segment_churn_trend(changes: DataFrame, dimensions: tuple[str, ...] = SEGMENT_DIMENSIONS) -> DataFrame:
+    """Churn rate for every value of each segment dimension at each month end.
+
+    Each customer's state row contributes to one (dimension, value) group per
+    dimension; groups are counted with running month-end totals, so a value
+    appears for the months in which it has customers.  Values are raw (a NULL
+    value is its own group), as in the single-dimension breakdown.
+    """
+    span = month_span(changes)
+    if span is None:
+        return changes.sparkSession.createDataFrame([], "month date, segment_dimension string, segment_value string, total_customers bigint, churned_customers bigint, churn_rate_pct decimal(20,2)")
+    dim = dimension_of_states(monthly_states(changes))
+    pairs = F.array(
+        *[F.struct(F.lit(d).alias("segment_dimension"), F.col(d).cast("string").alias("segment_value")) for d in dimensions]
+    )
+    rows = dim.select(
+        "month",
+        "next_month",
+        F.inline(pairs),
+        F.lit(1).cast("bigint").alias("total_customers"),
+        F.when(F.col("has_churned"), 1).otherwise(0).cast("bigint").alias("churned"),
+    )
+    totals = month_end_totals(rows, ["segment_dimension", "segment_value"], ["total_customers", "churned"], span[1])
+    churned = F.when(F.col("churned") > 0, F.col("churned"))
+    return totals.filter(F.col("total_customers") > 0).select(
+        "month",
+        "segment_dimension",
+        "segment_value",
+        "total_customers",
+        churned.alias("churned_customers"),
+        pct(churned, "total_customers").alias("churn_rate_pct"),
+    )
+
+
 def signup_cohort_retention(changes: DataFrame) -> DataFrame:
     """Share of each monthly sign-up cohort active at every later month end of the span."""
     span = month_span(changes)

@@ -117,6 +117,10 @@ def contract_churn_history_job(spark: SparkSession, source_dir: str) -> DataFram
     return history.contract_churn_history(change_feed(spark, source_dir))
 
 
+def segment_churn_trend_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return history.segment_churn_trend(change_feed(spark, source_dir))
+
+
 def signup_cohort_retention_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return history.signup_cohort_retention(change_feed(spark, source_dir))
 

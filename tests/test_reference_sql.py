@@ -44,6 +44,7 @@ JOBS = {
     "monthly_revenue_summary_history": feed.monthly_revenue_summary_history_job,
     "contract_churn_history": feed.contract_churn_history_job,
     "signup_cohort_retention": feed.signup_cohort_retention_job,
+    "segment_churn_trend": feed.segment_churn_trend_job,
     "risk_label_migration": feed.risk_label_migration_job,
     "churn_by_segment_pairs": reports.churn_by_segment_pairs_job,
     "churn_cube": reports.churn_cube_job,
