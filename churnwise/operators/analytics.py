@@ -18,7 +18,8 @@ def churned() -> Column:
     return F.col("has_churned")
 
 
-def churn_counts(*groups: str) -> list:
+def churn_counts() -> list[Column]:
+    """Row count and churned count of a group."""
     return [F.count(F.lit(1)).alias("customers"), F.count_if(churned()).alias("churned")]
 
 

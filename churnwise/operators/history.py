@@ -4,13 +4,12 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from churnwise.config import SEGMENT_DIMENSIONS
 from churnwise.functions.numeric import pct
-from churnwise.functions.text import yes_flag
 from churnwise.functions.time import utc_month
 from churnwise.operators.changes import ORDER, deduplicate_changes, raw_table_at
 from churnwise.operators.cleaning import stage_subscribers
@@ -35,7 +34,8 @@ def dimension_as_of(changes: DataFrame, instant: datetime) -> DataFrame:
     return customer_dimension(enrich_subscribers(stage_subscribers(raw_table_at(changes, instant))))
 
 
-def _active_charge(states: DataFrame):
+def _active_charge() -> Column:
+    """Monthly charge of an active state (NULL as 0), 0 otherwise."""
     active = is_active_state()
     return F.when(active, F.coalesce(F.col("MonthlyCharges"), F.lit(0))).otherwise(F.lit(0)).cast(MONEY_SUM)
 
@@ -52,7 +52,7 @@ def monthly_mrr_series(changes: DataFrame) -> DataFrame:
         "month",
         "next_month",
         F.when(is_active_state(), 1).otherwise(0).cast("bigint").alias("active_customers"),
-        _active_charge(states).alias("mrr"),
+        _active_charge().alias("mrr"),
     )
     totals = month_end_totals(rows, [], ["active_customers", "mrr"], span[1])
     out = spine.join(totals, "month", "left")
@@ -71,7 +71,7 @@ def mrr_movements(changes: DataFrame) -> DataFrame:
         return spark.createDataFrame([], "month date, new_mrr decimal(20,2), expansion_mrr decimal(20,2), contraction_mrr decimal(20,2), churned_mrr decimal(20,2), net_change decimal(20,2)")
     states = monthly_states(changes)
     w = Window.partitionBy("customerID").orderBy("month")
-    vals = states.select("customerID", "month", _active_charge(states).alias("c"))
+    vals = states.select("customerID", "month", _active_charge().alias("c"))
     moves = vals.select("month", "c", F.coalesce(F.lag("c").over(w), F.lit(0).cast(MONEY_SUM)).alias("p"))
     zero = F.lit(0).cast(MONEY_SUM)
     p, c = F.col("p"), F.col("c")

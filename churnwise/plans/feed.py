@@ -7,7 +7,6 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnwise.functions.time import utc_month
 from churnwise.operators import changes as ch
 from churnwise.operators import feed, history
 from churnwise.plans.incremental import LandingTable

@@ -172,15 +172,3 @@ def publication_summary(publisher: Publisher, published: dict[str, DataFrame]) -
         n = publisher.table(rel.name).count()
         rows.append((rel.name, publisher.database(rel.name), rel.kind, n))
     return spark.createDataFrame(rows, "relation string, database_name string, kind string, row_count bigint")
-
-
-def sorted_report(name: str, df: DataFrame) -> DataFrame:
-    if name == "agg_churn_by_segment":
-        return rank_segments(df)
-    if name == "agg_service_adoption":
-        return rank_services(df)
-    return df
-
-
-def count_rows(df: DataFrame) -> int:
-    return df.agg(F.count(F.lit(1))).first()[0]

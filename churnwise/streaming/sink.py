@@ -90,13 +90,3 @@ class AppendLog:
         if not paths:
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).parquet(*paths)
-
-
-def committed_batches(spark: SparkSession, root: str) -> list[int]:
-    try:
-        rows = spark.read.text(f"{root.rstrip('/')}/_commits").select(F.col("v")).distinct().collect()
-    except AnalysisException as exc:
-        if exc.getCondition() == "PATH_NOT_FOUND":
-            return []
-        raise
-    return sorted(int(r["v"]) for r in rows)

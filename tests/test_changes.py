@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from churnwise.operators import changes as ch
-from churnwise.operators.sequence import neighbour, time_bucket
+from churnwise.operators.sequence import neighbour
 from churnwise.schema import CHANGE_SCHEMA, RAW_ATTRIBUTES
 
 # Naive datetimes are read in the session time zone, which the tests pin to UTC.

@@ -5,7 +5,6 @@ import io
 import re
 
 import pytest
-from pyspark.sql import functions as F
 
 from churnwise.operators import changes as ch
 from churnwise.operators.cleaning import stage_subscribers
