@@ -15,6 +15,7 @@ MONEY_SUM = T.DecimalType(20, 2)
 
 
 def churned() -> Column:
+    """The churn flag column."""
     return F.col("has_churned")
 
 

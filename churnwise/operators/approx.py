@@ -20,12 +20,14 @@ QUANTILE_ACCURACY = 10_000
 
 
 def approx_active_subscribers_by_month(changes: DataFrame) -> DataFrame:
+    """Approximate distinct customers per UTC month of changed_at."""
     return changes.groupBy(utc_month("changed_at").alias("month")).agg(
         F.approx_count_distinct("customerID", DISTINCT_RSD).alias("customers_estimate")
     )
 
 
 def approx_distinct_customers_by_source(changes: DataFrame) -> DataFrame:
+    """Approximate distinct customers per source system."""
     return changes.groupBy("source_system").agg(
         F.approx_count_distinct("customerID", DISTINCT_RSD).alias("customers_estimate")
     )
@@ -43,6 +45,7 @@ def approx_charge_quantiles_by_contract(dim: DataFrame) -> DataFrame:
 
 
 def delivery_delay_seconds() -> F.Column:
+    """Delivery delay of a row in whole seconds, rounded down."""
     delay = F.unix_micros("received_at") - F.unix_micros("changed_at")
     return F.floor(delay / F.lit(MICROS_PER_SECOND)).cast("bigint")
 

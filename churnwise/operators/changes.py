@@ -150,6 +150,7 @@ TRANSITION_COLUMNS = ("change_id", "customerID", "churned_at", "tenure", "contra
 
 
 def transitions_from(prev_state: DataFrame) -> DataFrame:
+    """Churn transitions among changes annotated by ``with_previous_state``."""
     return prev_state.filter(F.col("churned") & F.col("has_prev") & ~F.col("prev_churned")).select(
         "change_id",
         "customerID",
@@ -166,10 +167,12 @@ def churn_transitions(changes: DataFrame, bucket: str = "hour") -> DataFrame:
 
 
 def reactivations_from(prev_state: DataFrame) -> DataFrame:
+    """Changes where the churn flag turns from yes back to no."""
     return prev_state.filter(~F.col("churned") & F.col("has_prev") & F.col("prev_churned"))
 
 
 def contract_switches_from(prev_state: DataFrame) -> DataFrame:
+    """Changes whose normalized contract differs from the previous non-delete change's."""
     return prev_state.filter(
         F.col("prev_contract").isNotNull()
         & F.col("contract_norm").isNotNull()

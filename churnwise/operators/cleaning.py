@@ -77,6 +77,7 @@ def parse_money(c: Column | str) -> Column:
 
 
 def malformed_total_charges(raw: DataFrame) -> Column:
+    """Whether a raw row's total-charges text is malformed."""
     return is_malformed_number(raw["TotalCharges"])
 
 

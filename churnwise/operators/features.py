@@ -39,6 +39,7 @@ def tenure_segment(tenure: Column) -> Column:
 
 
 def contract_length_months(contract: Column) -> Column:
+    """Contract term in months: 1, 12 or 24; NULL for an unknown contract."""
     return (
         F.when(contract == "month-to-month", 1)
         .when(contract == "one year", 12)
@@ -48,6 +49,7 @@ def contract_length_months(contract: Column) -> Column:
 
 
 def contract_term_label(contract: Column) -> Column:
+    """short-term, medium-term or long-term; NULL for an unknown contract."""
     return (
         F.when(contract == "month-to-month", "short-term")
         .when(contract == "one year", "medium-term")
@@ -61,6 +63,7 @@ def is_auto_pay(payment: Column) -> Column:
 
 
 def household_type(partner: Column, dependents: Column) -> Column:
+    """family, couple, single_parent or single from the partner and dependents flags."""
     return (
         F.when(partner & dependents, "family")
         .when(partner, "couple")
@@ -119,6 +122,7 @@ def implied_annual_discount(monthly: Column, imputed: Column) -> Column:
 
 
 def feature_columns(config: ChurnConfig = DEFAULT_CONFIG) -> list[Column]:
+    """The eleven feature columns, in order."""
     tenure = F.col("tenure_months")
     monthly = F.col("monthly_charges")
     imputed = impute_total_charges(F.col("total_charges"), monthly)

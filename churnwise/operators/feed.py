@@ -146,6 +146,7 @@ def customer_360(dim: DataFrame, changes: DataFrame, bucket: str = "hour") -> Da
 
 
 def churn_first(changes: DataFrame, bucket: str = "hour") -> DataFrame:
+    """Each customer's first dated churn."""
     return (
         transitions_from(with_previous_state(changes, bucket))
         .groupBy("customerID")

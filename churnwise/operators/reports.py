@@ -23,6 +23,7 @@ from churnwise.operators.cleaning import stamp
 
 
 def churned() -> Column:
+    """The churn flag column."""
     return F.col("has_churned")
 
 

@@ -22,6 +22,7 @@ MIGRATION_END = datetime(2026, 1, 1, tzinfo=timezone.utc)
 
 
 def change_feed(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The change feed of a folder, every delivery as received."""
     return read_changes(spark, table_path(source_dir, "subscriber_changes"))
 
 
@@ -32,6 +33,7 @@ def deduplicate_changes_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def current_subscribers_from_changes_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each subscriber's latest raw record from the feed; erased subscribers left out."""
     return ch.current_subscribers(change_feed(spark, source_dir))
 
 
@@ -59,14 +61,17 @@ def refresh_subscriber_history(spark: SparkSession, database: str, table: str, l
 
 
 def churn_transitions_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Dated churn events: changes where a subscriber's churn flag turns from no to yes."""
     return ch.churn_transitions(change_feed(spark, source_dir))
 
 
 def monthly_churn_movements_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per month of the feed: sign-ups, churns, reactivations, erasures and churned MRR."""
     return feed.monthly_churn_movements(change_feed(spark, source_dir))
 
 
 def late_change_report_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per day: changes, late first deliveries, worst delay in seconds and redeliveries."""
     return feed.late_change_report(change_feed(spark, source_dir))
 
 
@@ -77,54 +82,67 @@ def validate_changes_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def top_changing_customers_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 20 subscribers with the most distinct changes (provisioning loops, hot accounts)."""
     return feed.top_changing_customers(change_feed(spark, source_dir))
 
 
 def erased_customers_still_in_extract_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Compliance check: subscribers erased in the feed that the extract still holds."""
     return feed.erased_customers_still_in_extract(change_feed(spark, source_dir), raw_subscribers(spark, source_dir))
 
 
 def extract_feed_reconciliation_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per raw column: how many once-only extract customers disagree with the feed's state."""
     return feed.extract_feed_reconciliation(raw_subscribers(spark, source_dir), change_feed(spark, source_dir))
 
 
 def customer_360_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One row per dimension customer with feed activity and first dated churn."""
     return feed.customer_360(built_dimension(spark, source_dir), change_feed(spark, source_dir))
 
 
 def contract_switches_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per month and (from, to) contract pair: subscribers switching contract type."""
     return feed.contract_switches(change_feed(spark, source_dir))
 
 
 def dimension_as_of_job(spark: SparkSession, source_dir: str, instant: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """The customer dimension as it would have been built at an instant (default 2025-07-01 UTC)."""
     return history.dimension_as_of(change_feed(spark, source_dir), instant)
 
 
 def monthly_mrr_series_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Active subscribers and MRR at each month end, rebuilt from the feed."""
     return history.monthly_mrr_series(change_feed(spark, source_dir))
 
 
 def mrr_movements_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each month's MRR change split into new, expansion, contraction and churned revenue."""
     return history.mrr_movements(change_feed(spark, source_dir))
 
 
 def monthly_revenue_summary_history_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The fifteen revenue KPIs at every month end, from the state rebuilt from the feed."""
     return history.monthly_revenue_summary_history(change_feed(spark, source_dir))
 
 
 def contract_churn_history_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Churn by contract type at every month end, from the state rebuilt from the feed."""
     return history.contract_churn_history(change_feed(spark, source_dir))
 
 
 def segment_churn_trend_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Churn of every value of the six segment dimensions at every month end."""
     return history.segment_churn_trend(change_feed(spark, source_dir))
 
 
 def signup_cohort_retention_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of each monthly sign-up cohort still active at every later month end."""
     return history.signup_cohort_retention(change_feed(spark, source_dir))
 
 
 def risk_label_migration_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customers by churn risk label at 2025-01-01 and at 2026-01-01 (UTC)."""
     return history.risk_label_migration(change_feed(spark, source_dir), MIGRATION_START, MIGRATION_END)
 
 

@@ -25,6 +25,7 @@ from churnwise.sources.files import read_quality_rules, read_subscribers, table_
 
 
 def raw_subscribers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The raw subscriber extract of a folder with its declared schema."""
     return read_subscribers(spark, table_path(source_dir, "subscribers"))
 
 
@@ -45,6 +46,7 @@ def stored_dimension(spark: SparkSession, source_dir: str, target: str = "dev")
 
 
 def stored_fact(spark: SparkSession, source_dir: str, target: str = "dev") -> DataFrame:
+    """Build the churn fact from the stored dimension, overwrite its table, return it read back."""
     pub = Publisher(spark, target)
     dim = stored_dimension(spark, source_dir, target)
     return pub.publish("fct_churn_events", churn_events(dim))
@@ -84,18 +86,21 @@ def build_churn_events_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def churn_by_segment_report_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Overwrite the stacked segment report (six dimensions) and return it in report order."""
     dim = stored_dimension(spark, source_dir)
     table = Publisher(spark).publish("agg_churn_by_segment", churn_by_segment(dim))
     return rank_segments(table)
 
 
 def service_adoption_report_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Overwrite the service adoption report and return it ordered by churn difference."""
     dim = stored_dimension(spark, source_dir)
     table = Publisher(spark).publish("agg_service_adoption", service_adoption(dim))
     return rank_services(table)
 
 
 def revenue_summary_report_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Overwrite the one-row revenue KPI table and return it read back."""
     dim = stored_dimension(spark, source_dir)
     return Publisher(spark).publish("agg_revenue_summary", revenue_summary(dim))
 
@@ -114,12 +119,14 @@ def refresh_reports_from_dimension(spark: SparkSession, dimension_table: str, ta
 
 
 def refresh_reports_from_dimension_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Publish all marts, then rebuild the three reports from the stored dimension alone."""
     pub = Publisher(spark)
     publish_marts(raw_subscribers(spark, source_dir))
     return refresh_reports_from_dimension(spark, pub.qualified("dim_customers"))
 
 
 def segment_churn_job(spark: SparkSession, source_dir: str, dimension: str = "contract_type") -> DataFrame:
+    """Churn rate per value of one segment dimension (default contract type)."""
     return segment_churn(built_dimension(spark, source_dir), dimension)
 
 
@@ -144,38 +151,45 @@ def quality_relations(spark: SparkSession, source_dir: str) -> dict[str, DataFra
 
 
 def quality_report_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Evaluate every declared quality rule on the raw and built relations."""
     rules = read_quality_rules(spark, table_path(source_dir, "quality_rules"))
     return quality.quality_report(quality_relations(spark, source_dir), rules)
 
 
 def check_not_null_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Staged rows without a payment method (their customer ids)."""
     staged = stage_subscribers(raw_subscribers(spark, source_dir))
     return quality.check_not_null(staged, "payment_method").select("customer_id")
 
 
 def check_unique_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customer ids occurring more than once in the staged relation."""
     staged = stage_subscribers(raw_subscribers(spark, source_dir))
     return quality.check_unique(staged, "customer_id")
 
 
 def check_accepted_values_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Staged gender values outside 'male' and 'female', with counts."""
     staged = stage_subscribers(raw_subscribers(spark, source_dir))
     return quality.check_accepted_values(staged, "gender", ["male", "female"])
 
 
 def check_accepted_range_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Staged rows whose tenure lies outside 0-120 months."""
     staged = stage_subscribers(raw_subscribers(spark, source_dir))
     bad = quality.check_accepted_range(staged, "tenure_months", 0, 120)
     return bad.select("customer_id", F.col("tenure_months").cast("string").alias("value"))
 
 
 def check_relationship_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Churn events whose customer id has no dimension row."""
     dim = built_dimension(spark, source_dir)
     fact = churn_events(dim)
     return quality.check_relationship(fact, "customer_id", dim, "customer_id").select(F.col("customer_id").alias("value"))
 
 
 def service_flags_long_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Nine rows per dimension customer, one per service, with a 1/0 flag."""
     return service_flags_long(built_dimension(spark, source_dir))
 
 
@@ -186,4 +200,5 @@ def churn_risk_scores(staged: DataFrame, config: ChurnConfig = DEFAULT_CONFIG) -
 
 
 def churn_risk_scores_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rule-based churn risk score and label of every staged row, default thresholds."""
     return churn_risk_scores(stage_subscribers(raw_subscribers(spark, source_dir)))

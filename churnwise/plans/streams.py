@@ -44,12 +44,14 @@ def _paths(spark: SparkSession, name: str) -> StreamPaths:
 
 
 def stream_current_subscribers_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stream the feed into the current-subscriber table; return the maintained table."""
     query, sink = stream_current_subscribers(feed_stream(spark, source_dir), _paths(spark, "current"))
     query.awaitTermination()
     return sink.current_subscribers()
 
 
 def stream_segment_churn_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stream the feed into live churn counts by contract type; return them."""
     query, sink = stream_current_subscribers(
         feed_stream(spark, source_dir), _paths(spark, "segment_churn"), counts=True
     )
@@ -58,12 +60,14 @@ def stream_segment_churn_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def stream_churn_transitions_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stream the feed into churn alerts revised by late changes; return the events."""
     query, sink = stream_churn_transitions(feed_stream(spark, source_dir), _paths(spark, "churn_events"))
     query.awaitTermination()
     return sink.churn_events()
 
 
 def stream_daily_change_counts_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stream the feed into daily counts with a 35-day watermark; return all days."""
     query, sink = stream_daily_change_counts(feed_stream(spark, source_dir), _paths(spark, "daily_counts"))
     query.awaitTermination()
     return sink.daily_counts()

@@ -53,6 +53,7 @@ def reference_sql(name: str) -> str:
 
 
 def reference_names(include_unstamped: bool = False) -> list[str]:
+    """Names of the reference SQL files (stamped ones only when asked)."""
     names = []
     for entry in resources.files(__package__).iterdir():
         n = entry.name

@@ -209,6 +209,7 @@ class ChurnEventSink:
 
 
 def stream_churn_transitions(changes: DataFrame, paths: StreamPaths, available_now: bool = True) -> tuple[StreamingQuery, ChurnEventSink]:
+    """Start the churn-alert stream; its sink holds the events."""
     sink = ChurnEventSink(changes.sparkSession, paths.output)
     return _run(changes.writeStream.foreachBatch(sink), paths, available_now), sink
 
@@ -293,6 +294,7 @@ def daily_change_rows(changes: DataFrame, lateness: str = "35 days") -> DataFram
 def stream_daily_change_counts(
     changes: DataFrame, paths: StreamPaths, available_now: bool = True, lateness_days: int = 35
 ) -> tuple[StreamingQuery, DailyCountSink]:
+    """Start the daily-count stream; its sink holds the counts."""
     sink = DailyCountSink(changes.sparkSession, paths.output, lateness_days)
     rows = daily_change_rows(changes, f"{lateness_days} days")
     return _run(rows.writeStream.foreachBatch(sink), paths, available_now), sink
