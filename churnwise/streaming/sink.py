@@ -37,8 +37,18 @@ class VersionedTable:
             out[int(r["v"])] = r["value"]
         return out
 
+    def _marker(self, version: int) -> str | None:
+        """The folder committed for one version, reading only that version's marker."""
+        try:
+            rows = self.spark.read.schema(MARKER_SCHEMA).text(f"{self.root}/_commits/v={version}").collect()
+        except AnalysisException as exc:
+            if exc.getCondition() == "PATH_NOT_FOUND":
+                return None
+            raise
+        return rows[0]["value"] if rows else None
+
     def is_committed(self, version: int) -> bool:
-        return version in self.commits()
+        return self._marker(version) is not None
 
     def latest_version(self) -> int | None:
         c = self.commits()
@@ -46,14 +56,25 @@ class VersionedTable:
 
     def read(self, version: int | None = None) -> DataFrame:
         """A committed version (the newest by default); empty before the first commit."""
+        if version is not None:
+            path = self._marker(version)
+            if path is None:
+                raise ValueError(f"version {version} is not committed")
+            return self.spark.read.schema(self.schema).parquet(path)
         c = self.commits()
         if not c:
             return self.spark.createDataFrame([], self.schema)
-        v = max(c) if version is None else version
-        return self.spark.read.schema(self.schema).parquet(c[v])
+        return self.spark.read.schema(self.schema).parquet(c[max(c)])
 
     def read_before(self, version: int) -> DataFrame:
-        """The newest committed version older than ``version`` (what a batch builds on)."""
+        """The newest committed version older than ``version`` (what a batch builds on).
+
+        Micro-batch ids are consecutive, so the previous id's marker is read
+        directly; only when it is missing are all markers listed.
+        """
+        previous = self._marker(version - 1) if version > 0 else None
+        if previous is not None:
+            return self.spark.read.schema(self.schema).parquet(previous)
         older = [v for v in self.commits() if v < version]
         if not older:
             return self.spark.createDataFrame([], self.schema)
