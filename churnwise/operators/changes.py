@@ -84,16 +84,20 @@ def subscriber_history(changes: DataFrame, bucket: str = "hour") -> DataFrame:
     delete closes the version before it and opens none.
     """
     deduped = deduplicate_changes(changes)
+    # The lookup runs on a narrow projection; its result joins back on change_id,
+    # by which the deduplicated rows are already partitioned.
+    keys = deduped.select("change_id", "customerID", "changed_at")
     with_next = neighbour(
-        deduped,
+        keys,
         key="customerID",
         order=ORDER,
         bucket=time_bucket("changed_at", bucket),
         value=F.col("changed_at"),
         name="valid_to",
         direction="next",
-    )
-    return with_next.filter(F.col("op") != "delete").select(
+    ).select("change_id", "valid_to")
+    versions = deduped.filter(F.col("op") != "delete").join(with_next, "change_id", "left")
+    return versions.select(
         "change_id",
         "customerID",
         *RAW_ATTRIBUTES,
@@ -130,14 +134,16 @@ def with_previous_state(changes: DataFrame, bucket: str = "hour") -> DataFrame:
     """
     live = deduplicate_changes(changes).filter(F.col("op") != "delete")
     live = live.withColumn("churned", churned_flag()).withColumn("contract_norm", norm("Contract"))
-    out = neighbour(
-        live,
+    keys = live.select("change_id", "customerID", "changed_at", "churned", "contract_norm")
+    found = neighbour(
+        keys,
         key="customerID",
         order=ORDER,
         bucket=time_bucket("changed_at", bucket),
         value=F.struct(F.col("churned").alias("churned"), F.col("contract_norm").alias("contract")),
         name="_prev",
-    )
+    ).select("change_id", "_prev")
+    out = live.join(found, "change_id", "left")
     return (
         out.withColumn("prev_churned", F.col("_prev.churned"))
         .withColumn("prev_contract", F.col("_prev.contract"))
