@@ -179,10 +179,13 @@ def stream_current_subscribers(
 class ChurnEventSink:
     """Keeps the change history and the churn events, revising events of touched customers.
 
-    New changes (first deliveries not seen before) are appended to the history.
-    The events of customers touched by the batch are recomputed from their
-    whole history, so a late change that reorders a history adds or retracts
-    exactly the events it affects; other customers' events are kept as they are.
+    New changes, and earlier deliveries of known ones, are appended to the
+    history, which is read back deduplicated by first delivery.
+    For each customer the batch touches, only the stretch of history from its
+    last non-delete change before the batch's earliest new change onwards is
+    re-examined: a late change can add or retract events only there, and the
+    events before that point stay as they are.  So a busy customer costs the
+    tail of its history per batch, not all of it.
     """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
@@ -193,16 +196,35 @@ class ChurnEventSink:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         if self.events.is_committed(batch_id):
             return
-        known = self.history.read()
-        fresh = deduplicate_changes(batch).join(known.select("change_id"), "change_id", "left_anti")
         if not self.history.is_committed(batch_id):
+            # Keep a delivery if its change is new, or if it was received before the one
+            # stored (stored order is only roughly arrival order); the earliest wins on read.
+            known = self.history.read().groupBy("change_id").agg(F.min("received_at").alias("_known"))
+            cands = deduplicate_changes(batch).join(known, "change_id", "left")
+            fresh = cands.filter(F.col("_known").isNull() | (F.col("received_at") < F.col("_known"))).drop("_known")
             self.history.append(batch_id, fresh)
-        history = self.history.read()
-        touched = self.history.table.read(batch_id).select("customerID").distinct()
-        relevant = history.join(touched, "customerID", "left_semi")
-        revised = transitions_from(with_previous_state(relevant))
-        kept = self.events.read_before(batch_id).join(touched, "customerID", "left_anti")
-        self.events.commit(batch_id, self.events.write(batch_id, kept.unionByName(revised.select(*TRANSITION_COLUMNS))))
+        history = deduplicate_changes(self.history.read())
+        new = self.history.table.read(batch_id)
+        order = F.struct("changed_at", "change_id")
+        start = new.groupBy("customerID").agg(F.min(order).alias("t0"))
+        earlier = (
+            history.filter(F.col("op") != "delete")
+            .join(start, "customerID", "inner")
+            .filter(order < F.col("t0"))
+            .groupBy("customerID")
+            .agg(F.max(order).alias("p"))
+        )
+        bounds = start.join(earlier, "customerID", "left").select("customerID", "p")
+        region = history.join(bounds, "customerID", "inner").filter(F.col("p").isNull() | (order >= F.col("p")))
+        revised = transitions_from(with_previous_state(region.drop("p")))
+        old = self.events.read_before(batch_id).join(bounds, "customerID", "left")
+        kept = old.join(start.select("customerID"), "customerID", "left_anti").unionByName(
+            old.join(start.select("customerID"), "customerID", "left_semi").filter(
+                F.col("p").isNotNull() & (F.struct(F.col("churned_at").alias("changed_at"), "change_id") <= F.col("p"))
+            )
+        )
+        events = kept.select(*TRANSITION_COLUMNS).unionByName(revised.select(*TRANSITION_COLUMNS))
+        self.events.commit(batch_id, self.events.write(batch_id, events))
 
     def churn_events(self) -> DataFrame:
         return self.events.read()

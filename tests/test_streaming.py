@@ -1,5 +1,6 @@
 """Streaming jobs: many micro-batches, a stop and restart, and replayed batches."""
 
+import datetime as dt
 import os
 
 import pandas as pd
@@ -41,6 +42,10 @@ def same_rows(a, b):
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
 
+def feed_path_of(tables: str) -> str:
+    return table_path(data_dir(tables), "subscriber_changes")
+
+
 @pytest.fixture(scope="module")
 def feed_path():
     return table_path(data_dir("sf0.001"), "subscriber_changes")
@@ -127,3 +132,36 @@ def test_stream_job_reads_a_folder_of_parts(spark, scratch, feed_path):
     split_feed(feed_path, os.path.join(folder, "subscriber_changes.parquet"), 3)
     got = stream_current_subscribers_job(spark, folder)
     same_rows(got, current_subscribers(read_changes(spark, feed_path)))
+
+
+def test_churn_events_on_shuffled_invented_feed(spark, scratch):
+    from tests.test_changes import make_feed
+
+    from churnwise.schema import CHANGE_SCHEMA
+
+    rows = make_feed(seed=9, n_changes=900)
+    feed = spark.createDataFrame(rows, CHANGE_SCHEMA)
+    # Written with the Parquet schema of the given feed (UTC timestamps), in the shuffled order.
+    schema = pq.read_schema(feed_path_of("sf0.001"))
+    columns = list(zip(*rows))
+    table = pa.table(
+        [
+            pa.array([v.replace(tzinfo=dt.timezone.utc) if isinstance(v, dt.datetime) else v for v in col], type=field.type)
+            for col, field in zip(columns, schema)
+        ],
+        schema=schema,
+    )
+    single = os.path.join(scratch, "invented.parquet")
+    pq.write_table(table, single)
+    feed_dir = os.path.join(scratch, "feed")
+    os.makedirs(feed_dir)
+    split_feed(single, feed_dir, 12)
+    paths = StreamPaths(os.path.join(scratch, "ck"), os.path.join(scratch, "out"))
+    q, sink = stream_churn_transitions(change_stream(spark, feed_dir, max_files_per_trigger=1), paths)
+    q.awaitTermination()
+    same_rows(sink.churn_events(), churn_transitions(feed))
+    q, sink = stream_current_subscribers(
+        change_stream(spark, feed_dir, max_files_per_trigger=2), StreamPaths(os.path.join(scratch, "ck2"), os.path.join(scratch, "out2"))
+    )
+    q.awaitTermination()
+    same_rows(sink.current_subscribers(), current_subscribers(feed))
