@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from churnwise.operators import changes as ch
-from churnwise.operators.sequence import neighbour
+from churnwise.operators.sequence import neighbour, time_bucket
 from churnwise.schema import CHANGE_SCHEMA, RAW_ATTRIBUTES
 
 # Naive datetimes are read in the session time zone, which the tests pin to UTC.
@@ -198,3 +198,24 @@ def test_starter_filters(spark):
     df = spark.createDataFrame([(1,), (None,), (2,), (1,)], "id int")
     assert sorted(r.id for r in drop_null_keys(df, "id").collect()) == [1, 1, 2]
     assert [r.id for r in filter_by_key(df, "id", 1).collect()] == [1, 1]
+
+
+def test_a_third_of_the_feed_on_one_customer(spark):
+    """One customer with a third of all rows: window groups stay small and results exact."""
+    rnd = random.Random(21)
+    rows = []
+    for i in range(3000):
+        cust = "HOT-LINE" if i % 3 == 0 else f"C-{rnd.randrange(400):04d}"
+        changed = T0 + timedelta(minutes=rnd.randrange(0, 60 * 24 * 120))
+        attrs = {a: None for a in RAW_ATTRIBUTES}
+        attrs.update(Churn=rnd.choice(["Yes", "No"]), Contract=rnd.choice(["One year", "Two year"]))
+        rows.append(tuple([i, cust, "update", changed, changed + timedelta(seconds=5), "crm"] + [attrs[a] for a in RAW_ATTRIBUTES]))
+    feed = spark.createDataFrame(rows, CHANGE_SCHEMA)
+    groups = feed.groupBy("customerID", time_bucket("changed_at").alias("b")).count().agg(F.max("count")).first()[0]
+    assert groups <= 10  # the hot customer's 1,000 rows spread over its hours
+    want = set()
+    for seq in by_customer(first_deliveries(rows)).values():
+        for p, c in zip(seq, seq[1:]):
+            if c[-1] == "Yes" and p[-1] == "No":
+                want.add(c[0])
+    assert {r["change_id"] for r in ch.churn_transitions(feed).collect()} == want
