@@ -105,6 +105,8 @@ def lookalike_targets(dim: DataFrame, tenure_reach: int = 3, service_reach: int
     )
     active_pts = rows.filter(~F.col("has_churned")).select(T, S, M, ZT, ZM, ZS).dropDuplicates([T, S, M]).persist()
     near = _search(active_pts, churned_pts, tenure_reach, service_reach).persist()
+    # Materialize the first pass once; the certified, unsure and fallback parts all read it.
+    near.count()
     bound = min((tenure_reach + 1) / st if st else float("inf"), (service_reach + 1) / ss if ss else float("inf"))
     certain = near.filter(F.col("distance") <= F.lit(bound))
     unsure = active_pts.join(certain.select(T, S, M), [T, S, M], "left_anti")
