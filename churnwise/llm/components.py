@@ -32,7 +32,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     pairs = links.select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b")).where(F.col(a).isNotNull() & F.col(b).isNotNull() & (F.col(a) != F.col(b)))
     pairs = checkpointed(pairs.distinct())
     before = None
-    while (now := _state(pairs)) != before:
+    while (now := _state(pairs)) != before and now[0]:
         before = now
         both = pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b")))
         large = both.join(_nearest(both), "a").where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b"))
