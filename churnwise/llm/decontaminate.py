@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from churnwise.llm.frames import texts_of
 
-ERROR_SHARE = 0.08  # edits allowed for each character of an item
+ERROR_SHARE = 0.1  # edits allowed for each character of an item
 LEAST_CHARS = 24  # shorter items are searched for without edits
 ITEMS_PER_PASS = 20_000  # items whose pieces a task holds at once
 

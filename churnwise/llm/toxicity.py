@@ -9,10 +9,10 @@ from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnwise.llm.frames import map_texts, texts_of
+from churnwise.llm.frames import texts_of
 
 SAMPLE_ROWS = 8_000  # labelled documents the classifier and the character model learn from
 MODEL_WORDS = 50_000  # most common words of that sample that teach the character model
@@ -102,7 +102,7 @@ class ToxicityModel:
                 found = max((self.weights.get(key, 0.0), key) for w in restored for key in evidence_keys(w))
             return found
 
-        def score(text: str) -> tuple[float]:
+        def score(text: str) -> float:
             lowered = text.lower()
             words = set(lowered.split())
             words.update("".join(c for c in m.group() if c not in " .-_*") for m in SPACED.finditer(lowered))
@@ -116,7 +116,7 @@ class ToxicityModel:
                 if found[0]:
                     strong[found[1]] = found[0]
             total = self.prior + sum(sorted(strong.values(), reverse=True)[:STRONGEST])
-            return (1 / (1 + math.exp(-total)),)
+            return 1 / (1 + math.exp(-total))
 
         return score
 
@@ -156,9 +156,21 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE
     return ToxicityModel(weights, prior, NoisyChannel({r.key: r.toxic + r.rest for r in rows if r.key.isalpha()}))
 
 
+def toxicity_score(text: Column, model: ToxicityModel) -> Column:
+    """The chance that each whole text is toxic; null texts count as empty."""
+
+    @F.arrow_udf("double")
+    def scored(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        score = model.scorer()
+        for batch in batches:
+            yield pa.array([score(value.as_py()) for value in batch], pa.float64())
+
+    return scored(F.coalesce(text, F.lit("")))
+
+
 def score_toxicity(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """doc_id and ``score``, the chance that the whole text is toxic; null texts count as empty."""
-    return map_texts(texts_of(docs, id_col, text_col), {"score": "double"}, model.scorer)
+    """doc_id and score (see ``toxicity_score``), one row per input row."""
+    return docs.select(F.col(id_col).alias("doc_id"), toxicity_score(F.col(text_col), model).alias("score"))
 
 
 def held_out(column: str = "doc_id"):
