@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import ahocorasick
 import pyarrow as pa
@@ -62,15 +63,27 @@ class EditMatcher:
         return best if best <= budget else budget + 1
 
 
+@lru_cache(maxsize=100_000)
+def halves_around(pieces: int, piece: int) -> tuple[tuple[int, int], ...]:
+    """Ranges of pieces that hold ``piece`` when all are halved again and again, from the smallest to all of them."""
+    first, last, ranges = 0, pieces, []
+    while last - first > 1:
+        ranges.append((first, last))
+        middle = (first + last) // 2
+        first, last = (first, middle) if piece < middle else (middle, last)
+    return tuple(reversed(ranges))
+
+
 class ItemFinder:
     """All items of one pass, found through exact hits of their pieces."""
 
     def __init__(self, items: list[tuple[int, str]], error_share: float = ERROR_SHARE):
-        self.items = [(item_id, item, error_budget(item, error_share), EditMatcher(item)) for item_id, item in items]
-        pieces: dict[str, list[tuple[int, int]]] = {}
-        for number, (_, item, budget, _) in enumerate(self.items):
-            for offset, piece in cut(item, budget + 1):
-                pieces.setdefault(piece, []).append((number, offset))
+        self.items = [(item_id, item, error_budget(item, error_share)) for item_id, item in items]
+        self.matchers: dict[str, EditMatcher] = {}
+        pieces: dict[str, list[tuple[int, int, int]]] = {}
+        for number, (_, item, budget) in enumerate(self.items):
+            for nth, (offset, piece) in enumerate(cut(item, budget + 1)):
+                pieces.setdefault(piece, []).append((number, nth, offset))
         self.automaton = ahocorasick.Automaton()
         for piece, uses in pieces.items():
             self.automaton.add_word(piece, (len(piece), uses))
@@ -80,22 +93,40 @@ class ItemFinder:
         """Fewest edits of each item that occurs in the text within its budget."""
         text = plain(text)
         found: dict[int, int] = {}
-        tried: set[tuple[int, int]] = set()
         for end, (length, uses) in self.automaton.iter(text):
-            for number, offset in uses:
-                item_id, item, budget, matcher = self.items[number]
-                start = end + 1 - length - offset
-                if found.get(item_id) == 0 or (number, start) in tried:
+            for number, nth, offset in uses:
+                item_id, item, budget = self.items[number]
+                if found.get(item_id) == 0:
                     continue
-                tried.add((number, start))
+                start = end + 1 - length - offset
                 if start >= 0 and text.startswith(item, start):
                     found[item_id] = 0
                 elif budget:
-                    edits = matcher.distance(text[max(0, start - budget) : start + len(item) + budget], budget)
+                    edits = self._edits(text, start, item, budget, nth)
                     if edits <= budget:
                         found[item_id] = min(edits, found.get(item_id, edits))
         return found
 
+    def _edits(self, text: str, start: int, item: str, budget: int, nth: int) -> int:
+        """Edits of the item around an exact hit of its ``nth`` piece, or more than ``budget``.
+
+        The item is checked in growing parts.  Of n pieces with fewer than n edits
+        one half again has fewer edits than pieces, down to a single untouched
+        piece; so a hit whose surroundings break this rule can be left to another.
+        """
+        pieces = budget + 1
+        edits = pieces
+        for first, last in halves_around(pieces, nth):
+            a, b, most = len(item) * first // pieces, len(item) * last // pieces, last - first - 1
+            part = item[a:b]
+            matcher = self.matchers.get(part)
+            if matcher is None:
+                matcher = self.matchers[part] = EditMatcher(part)
+            edits = matcher.distance(text[max(0, start + a - most) : max(0, start + b + most)], most)
+            if edits > most:
+                return pieces
+        return edits
+
 
 def find_items(docs: DataFrame, items: DataFrame, error_share: float = ERROR_SHARE, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(doc_id, item_id, edits) for every item that a document contains within the item's budget.
