@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 COUNT_DECIMAL = T.DecimalType(20, 0)
+SUM_DECIMAL = T.DecimalType(20, 2)  # of money or whole numbers; a wider type would cost the quotient its places
 
 
 def _col(c: Column | str) -> Column:
@@ -41,4 +42,4 @@ def money_pct(part: Column | str, whole: Column | str, scale: int = 2) -> Column
 
 def mean_of(total: Column | str, count: Column | str, scale: int) -> Column:
     """Decimal mean from a sum and a count of non-NULL values, rounded once."""
-    return round_dec(ratio(_col(total), _col(count).cast(COUNT_DECIMAL)), scale)
+    return round_dec(ratio(_col(total).cast(SUM_DECIMAL), _col(count).cast(COUNT_DECIMAL)), scale)

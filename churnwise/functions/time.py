@@ -30,6 +30,11 @@ def utc_month(c: Column | str) -> Column:
     return F.trunc(utc_day(c), "month")
 
 
+def instant_literal(instant: datetime) -> Column:
+    """A Python datetime as a timestamp constant that filters can push into a scan; naive ones are taken as UTC."""
+    return F.timestamp_micros(F.lit(micros_of(instant)))
+
+
 def micros_of(instant: datetime) -> int:
     """Epoch microseconds of a Python datetime; naive datetimes are taken as UTC."""
     if instant.tzinfo is None:

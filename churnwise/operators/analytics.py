@@ -139,11 +139,10 @@ def raw_column_profile(raw: DataFrame) -> DataFrame:
     )
     is_text = F.col("column_name").isin(*sorted(text_cols))
     order = F.array_position(F.array(*[F.lit(c) for c in RAW_COLUMNS]), F.col("column_name"))
-    return per_column.select(
+    every = raw.sparkSession.createDataFrame([(c,) for c in RAW_COLUMNS], "column_name string")
+    return every.join(per_column, "column_name", "left").select(
         "column_name",
-        F.col("rows").cast("bigint").alias("rows"),
-        F.col("nulls").cast("bigint").alias("nulls"),
-        F.col("distinct_values").cast("bigint").alias("distinct_values"),
+        *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ("rows", "nulls", "distinct_values")],
         F.when(is_text, F.col("_len")).cast("int").alias("max_length"),
     ).orderBy(order)
 
@@ -199,9 +198,11 @@ def revenue_lost_by_segment(fact: DataFrame) -> DataFrame:
 def stratified_sample(dim: DataFrame, fraction: float = 0.01, seed: int = 42, stratum: str = "contract_type") -> DataFrame:
     """Keep each row independently with ``fraction`` (the same in every stratum).
 
-    With one fraction for all strata, stratified Bernoulli sampling is a per-row
-    coin flip; repeated rows are separate draws.  The flips are seeded per
-    partition, so the same input files and seed give the same rows.
+    Equal rows are counted and their copies numbered; a hash of the values, the
+    copy's number and the seed decides, so the same rows are kept however the
+    input is split into partitions.
     """
-    kept = dim.filter(F.rand(seed) < F.lit(fraction))
-    return kept.select("customer_id", "customer_sk", stratum, "churn_risk_label", "has_churned", "monthly_charges")
+    columns = ["customer_id", "customer_sk", stratum, "churn_risk_label", "has_churned", "monthly_charges"]
+    copies = dim.groupBy(*columns).count().withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("count"))))
+    drawn = F.pmod(F.xxhash64(*columns, "copy", F.lit(seed)), F.lit(1_000_000_007))
+    return copies.filter(drawn < F.lit(fraction * 1_000_000_007)).select(*columns)

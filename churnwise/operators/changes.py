@@ -10,13 +10,14 @@ use the bucketed neighbour lookup of :mod:`churnwise.operators.sequence`.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from churnwise.functions.text import is_malformed_number, norm, yes_flag
-from churnwise.functions.time import micros_of
+from churnwise.functions.time import instant_literal
 from churnwise.operators.sequence import neighbour, time_bucket
 from churnwise.schema import CHANGE_COLUMNS, RAW_ATTRIBUTES
 
@@ -24,33 +25,36 @@ ORDER = ("changed_at", "change_id")
 OPS = ("insert", "update", "delete")
 
 
-def deduplicate_changes(changes: DataFrame) -> DataFrame:
-    """One row per change_id: its first delivery (earliest ``received_at``).
+def deduplicate_changes(changes: DataFrame, columns: Sequence[str] = CHANGE_COLUMNS) -> DataFrame:
+    """One row per change_id: its first delivery (earliest ``received_at``), with the ``columns`` asked for.
 
     Deliveries of one change agree in every other column; taking the minimum
     of a struct led by ``received_at`` picks the first delivery whole and
     deterministically.  Grouping by change id shuffles no hot key.
     """
-    rest = [c for c in CHANGE_COLUMNS if c not in ("change_id", "received_at")]
+    rest = [c for c in CHANGE_COLUMNS if c in columns and c not in ("change_id", "received_at")]
     first = F.min(F.struct("received_at", *rest)).alias("d")
     grouped = changes.groupBy("change_id").agg(first)
-    return grouped.select("change_id", *[F.col(f"d.{c}").alias(c) for c in CHANGE_COLUMNS if c != "change_id"])
+    return grouped.select("change_id", *[F.col(f"d.{c}").alias(c) for c in CHANGE_COLUMNS if c in columns and c != "change_id"])
+
+
+def last_state() -> Column:
+    """Aggregate: the last change of a group, with the values of its first delivery."""
+    return F.max(F.struct(*ORDER, (-F.unix_micros("received_at")).alias("_earliest"), "op", *RAW_ATTRIBUTES))
 
 
 def latest_changes(changes: DataFrame, before: datetime | Column | None = None) -> DataFrame:
     """Each customer's last change (optionally among those strictly before an instant).
 
     Returns customerID, op, change_id, changed_at and the 20 attributes of the
-    change's first delivery.  Changes are deduplicated first, because a
-    redelivery may carry different values and the first delivery defines the
-    change; arrival order does not matter.
+    change's first delivery.  Deliveries of one change agree on its customer and
+    time, so one aggregate per customer finds both the last change and its first
+    delivery; arrival order does not matter.
     """
-    rows = deduplicate_changes(changes)
+    rows = changes
     if before is not None:
-        limit = F.lit(micros_of(before)) if isinstance(before, datetime) else before
-        rows = rows.filter(F.unix_micros("changed_at") < limit)
-    last = F.max(F.struct(*ORDER, "op", *RAW_ATTRIBUTES)).alias("s")
-    grouped = rows.groupBy("customerID").agg(last)
+        rows = rows.filter(F.col("changed_at") < (instant_literal(before) if isinstance(before, datetime) else before))
+    grouped = rows.groupBy("customerID").agg(last_state().alias("s"))
     return grouped.select(
         "customerID",
         F.col("s.op").alias("op"),

@@ -79,7 +79,7 @@ def late_change_report(changes: DataFrame, late_after_seconds: int = 3600) -> Da
 
 def change_counts(changes: DataFrame) -> DataFrame:
     """Per customer: distinct changes and first/last changed_at (first deliveries)."""
-    return deduplicate_changes(changes).groupBy("customerID").agg(
+    return deduplicate_changes(changes, ("customerID", "changed_at")).groupBy("customerID").agg(
         F.count(F.lit(1)).alias("changes"),
         F.min("changed_at").alias("first_changed_at"),
         F.max("changed_at").alias("last_changed_at"),

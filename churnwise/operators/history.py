@@ -175,7 +175,7 @@ def signup_cohort_retention(changes: DataFrame) -> DataFrame:
     span = month_span(changes)
     if span is None:
         return changes.sparkSession.createDataFrame([], "cohort_month date, months_since_signup int, cohort_size bigint, active_customers bigint, retention_pct decimal(20,2)")
-    first = deduplicate_changes(changes).groupBy("customerID").agg(F.min(F.struct(*ORDER, "op")).alias("f"))
+    first = deduplicate_changes(changes, ("customerID", "changed_at", "op")).groupBy("customerID").agg(F.min(F.struct(*ORDER, "op")).alias("f"))
     cohort = first.filter(F.col("f.op") == "insert").select("customerID", utc_month("f.changed_at").alias("cohort_month"))
     sizes = cohort.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_size"))
     states = monthly_states(changes).join(cohort, "customerID", "inner")

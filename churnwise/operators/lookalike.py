@@ -26,21 +26,15 @@ T, S, M = "tenure_months", "total_services_subscribed", "monthly_charges"
 ZT, ZM, ZS = f"z_{T}", f"z_{M}", f"z_{S}"
 
 
-def _offsets(tenure_reach: int, service_reach: int):
-    return F.array(
-        *[
-            F.struct(F.lit(dt).alias("dt"), F.lit(ds).alias("ds"))
-            for dt in range(-tenure_reach, tenure_reach + 1)
-            for ds in range(-service_reach, service_reach + 1)
-        ]
-    )
-
-
 def _search(active_pts: DataFrame, churned_pts: DataFrame, tenure_reach: int, service_reach: int) -> DataFrame:
     """Best churned point per active point among the probed cells: (t, s, m, distance, neighbour id)."""
-    probes = active_pts.select(T, S, M, ZT, ZM, ZS, F.inline(_offsets(tenure_reach, service_reach))).select(
-        (F.col(T) + F.col("dt")).alias("ct"),
-        (F.col(S) + F.col("ds")).alias("cs"),
+    around = active_pts.withColumn("dt", F.explode(F.sequence(F.lit(-tenure_reach), F.lit(tenure_reach))))
+    around = around.withColumn("ds", F.explode(F.sequence(F.lit(-service_reach), F.lit(service_reach))))
+    cells = churned_pts.select(F.col(T).alias("ct"), F.col(S).alias("cs")).distinct()
+    around = around.withColumns({"ct": F.col(T) + F.col("dt"), "cs": F.col(S) + F.col("ds")}).join(cells, ["ct", "cs"], "left_semi")
+    probes = around.select(
+        "ct",
+        "cs",
         F.col(M).alias("key_m"),
         F.lit(0).alias("kind"),
         F.xxhash64(T, S, M, "dt", "ds").alias("rid"),
@@ -84,36 +78,41 @@ def _search(active_pts: DataFrame, churned_pts: DataFrame, tenure_reach: int, se
     )
 
 
-def lookalike_targets(dim: DataFrame, tenure_reach: int = 3, service_reach: int = 1, wide_tenure_reach: int = 24, wide_service_reach: int = 3) -> DataFrame:
+def lookalike_targets(dim: DataFrame, tenure_reach: int = 3, service_reach: int = 1) -> DataFrame:
     """For each active customer in the feature space, the nearest churned customer and the distance.
 
-    The per-point result is written with a reliable checkpoint (below
-    ``spark.checkpoint.dir``) so the searches run once and the returned plan
-    does not carry their lineage; the inputs shared by the two passes are
-    cached only while the searches run.
+    Points whose best find is not yet certain are searched again with a wider
+    reach, until the reach spans all points.  Each round's finds are kept in the
+    shared checkpoint folder, so it runs once and the returned plan does not
+    carry its lineage.  Without churned customers there are no rows.
     """
     checkpoint_root(dim.sparkSession)
     rows, _ = standardized(dim, (T, M, S))
     rows = rows.persist()
-    stats = rows.agg(F.stddev_pop(F.col(T).cast("double")).alias("st"), F.stddev_pop(F.col(S).cast("double")).alias("ss")).first()
-    st, ss = (stats["st"] or 1.0), (stats["ss"] or 1.0)
+    spread = [F.stddev_pop(F.col(c).cast("double")) for c in (T, S)] + [F.max(c) - F.min(c) for c in (T, S)]
+    tenure_unit, service_unit, tenure_span, service_span = rows.agg(*spread).first()
     churned_pts = (
         rows.filter(F.col("has_churned"))
         .groupBy(T, S, M)
         .agg(F.min("customer_id").alias("nid"), F.first(ZT).alias(ZT), F.first(ZM).alias(ZM), F.first(ZS).alias(ZS))
         .persist()
     )
-    active_pts = rows.filter(~F.col("has_churned")).select(T, S, M, ZT, ZM, ZS).dropDuplicates([T, S, M]).persist()
-    near = _search(active_pts, churned_pts, tenure_reach, service_reach).persist()
-    # Materialize the first pass once; the certified, unsure and fallback parts all read it.
-    near.count()
-    bound = min((tenure_reach + 1) / st if st else float("inf"), (service_reach + 1) / ss if ss else float("inf"))
-    certain = near.filter(F.col("distance") <= F.lit(bound))
-    unsure = active_pts.join(certain.select(T, S, M), [T, S, M], "left_anti")
-    wider = _search(unsure, churned_pts, wide_tenure_reach, wide_service_reach)
-    fallback = near.join(wider.select(T, S, M), [T, S, M], "left_anti").join(certain.select(T, S, M), [T, S, M], "left_anti")
-    best = certain.unionByName(wider).unionByName(fallback).checkpoint(eager=True)
-    for cached in (near, active_pts, churned_pts, rows):
-        cached.unpersist()
+    remaining = rows.filter(~F.col("has_churned")).select(T, S, M, ZT, ZM, ZS).dropDuplicates([T, S, M])
+    best = None
+    while True:
+        found = _search(remaining, churned_pts, tenure_reach, service_reach).checkpoint()
+        # An unprobed cell is farther away than the reach in tenure or in services, where that leaves any.
+        bounds = [(tenure_reach + 1) / (tenure_unit or 1.0)] if tenure_reach < (tenure_span or 0) else []
+        bounds += [(service_reach + 1) / (service_unit or 1.0)] if service_reach < (service_span or 0) else []
+        certain = found.filter(F.col("distance") <= min(bounds)) if bounds else found
+        best = certain if best is None else best.unionByName(certain)
+        if not bounds or churned_pts.isEmpty():
+            break
+        remaining = remaining.join(certain.select(T, S, M), [T, S, M], "left_anti").checkpoint()
+        if remaining.isEmpty():
+            break
+        tenure_reach, service_reach = 4 * tenure_reach, 3 * service_reach
+    churned_pts.unpersist()
+    rows.unpersist()
     active = standardized(dim, (T, M, S))[0].filter(~F.col("has_churned"))
     return active.join(best, [T, S, M], "inner").select("customer_id", "neighbour_customer_id", "distance")

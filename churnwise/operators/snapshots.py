@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from churnwise.functions.text import yes_flag
 from churnwise.functions.time import utc_month
-from churnwise.operators.changes import ORDER, deduplicate_changes
+from churnwise.operators.changes import last_state
 from churnwise.schema import RAW_ATTRIBUTES
 
 
@@ -54,9 +54,7 @@ def monthly_states(changes: DataFrame) -> DataFrame:
     changed_at and the 20 raw attributes.  The state holds at the end of every
     month from ``month`` up to, not including, ``next_month``.
     """
-    per_month = deduplicate_changes(changes).groupBy("customerID", utc_month("changed_at").alias("month")).agg(
-        F.max(F.struct(*ORDER, "op", *RAW_ATTRIBUTES)).alias("s")
-    )
+    per_month = changes.groupBy("customerID", utc_month("changed_at").alias("month")).agg(last_state().alias("s"))
     w = Window.partitionBy("customerID").orderBy("month")
     return per_month.select(
         "customerID",

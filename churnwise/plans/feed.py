@@ -76,9 +76,10 @@ def late_change_report_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def validate_changes_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Write failing deliveries to a quarantine table; return it read back."""
-    out = ch.validate_changes(change_feed(spark, source_dir))
-    return Publisher(spark).publish_extra_table("staging", "quarantined_changes", out)
+    """Write valid deliveries to one table and the reasons against the others to a quarantine table; return that one."""
+    changes = change_feed(spark, source_dir)
+    Publisher(spark).publish_extra_table("staging", "valid_changes", ch.valid_changes(changes))
+    return Publisher(spark).publish_extra_table("staging", "quarantined_changes", ch.validate_changes(changes))
 
 
 def top_changing_customers_job(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -64,10 +64,10 @@ class LandingTable:
         run = marks[-1][0] + 1 if marks else 1
         last = marks[-1][1] if marks else None
         upper = micros_of(cutoff)
-        received = F.unix_micros("received_at")
-        window = received <= F.lit(upper)
+        received = F.col("received_at")
+        window = received <= F.timestamp_micros(F.lit(upper))
         if last is not None:
-            window = window & (received > F.lit(last))
+            window = window & (received > F.timestamp_micros(F.lit(last)))
         batch = deduplicate_changes(feed.filter(window))
         landed = self.read().select("change_id")
         new = batch.join(landed, "change_id", "left_anti").select(*CHANGE_COLUMNS)

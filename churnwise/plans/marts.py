@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -131,22 +133,19 @@ def segment_churn_job(spark: SparkSession, source_dir: str, dimension: str = "co
 
 
 def quality_relations(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
-    """The raw and built relations the quality rules name, marts read from their tables."""
+    """The raw and built relations the quality rules name, as lazy plans; a check publishes nothing."""
     raw = raw_subscribers(spark, source_dir)
-    pub = Publisher(spark)
     staged = stage_subscribers(raw)
     enriched = enrich_subscribers(staged)
-    dim = pub.publish("dim_customers", customer_dimension(enriched))
-    fact = pub.publish("fct_churn_events", churn_events(dim))
-    reports = publish_reports(pub, dim)
+    dim = customer_dimension(enriched)
     return {
         "raw": raw,
         "staged": staged,
         "enriched": enriched,
         "dimension": dim,
-        "fact": fact,
-        "segments": reports["agg_churn_by_segment"],
-        "services": reports["agg_service_adoption"],
+        "fact": churn_events(dim),
+        "segments": churn_by_segment(dim),
+        "services": service_adoption(dim),
     }
 
 
@@ -156,36 +155,54 @@ def quality_report_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.quality_report(quality_relations(spark, source_dir), rules)
 
 
-def check_not_null_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Staged rows without a payment method (their customer ids)."""
-    staged = stage_subscribers(raw_subscribers(spark, source_dir))
-    return quality.check_not_null(staged, "payment_method").select("customer_id")
+def built_relation(spark: SparkSession, source_dir: str, relation: str) -> DataFrame:
+    """One relation by the name that the quality rules use, as a lazy plan over the raw extract."""
+    return quality_relations(spark, source_dir)[relation]
 
 
-def check_unique_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Customer ids occurring more than once in the staged relation."""
-    staged = stage_subscribers(raw_subscribers(spark, source_dir))
-    return quality.check_unique(staged, "customer_id")
+def check_not_null_job(spark: SparkSession, source_dir: str, relation: str = "staged", column: str = "payment_method", key: str = "customer_id") -> DataFrame:
+    """Keys of the rows whose column is NULL."""
+    return quality.check_not_null(built_relation(spark, source_dir, relation), column).select(key)
 
 
-def check_accepted_values_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Staged gender values outside 'male' and 'female', with counts."""
-    staged = stage_subscribers(raw_subscribers(spark, source_dir))
-    return quality.check_accepted_values(staged, "gender", ["male", "female"])
+def check_unique_job(spark: SparkSession, source_dir: str, relation: str = "staged", column: str = "customer_id") -> DataFrame:
+    """Values of a column that occur more than once, with their counts."""
+    return quality.check_unique(built_relation(spark, source_dir, relation), column)
 
 
-def check_accepted_range_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Staged rows whose tenure lies outside 0-120 months."""
-    staged = stage_subscribers(raw_subscribers(spark, source_dir))
-    bad = quality.check_accepted_range(staged, "tenure_months", 0, 120)
-    return bad.select("customer_id", F.col("tenure_months").cast("string").alias("value"))
+def check_accepted_values_job(
+    spark: SparkSession, source_dir: str, relation: str = "staged", column: str = "gender", accepted: Sequence[str] = ("male", "female")
+) -> DataFrame:
+    """Values of a column outside the accepted ones, with their counts."""
+    return quality.check_accepted_values(built_relation(spark, source_dir, relation), column, list(accepted))
+
+
+def check_accepted_range_job(
+    spark: SparkSession,
+    source_dir: str,
+    relation: str = "staged",
+    column: str = "tenure_months",
+    low: int | None = 0,
+    high: int | None = 120,
+    key: str = "customer_id",
+) -> DataFrame:
+    """Keys and values of the rows whose column lies outside inclusive bounds."""
+    bad = quality.check_accepted_range(built_relation(spark, source_dir, relation), column, low, high)
+    return bad.select(key, F.col(column).cast("string").alias("value"))
 
 
-def check_relationship_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Churn events whose customer id has no dimension row."""
-    dim = built_dimension(spark, source_dir)
-    fact = churn_events(dim)
-    return quality.check_relationship(fact, "customer_id", dim, "customer_id").select(F.col("customer_id").alias("value"))
+def check_relationship_job(
+    spark: SparkSession,
+    source_dir: str,
+    relation: str = "fact",
+    column: str = "customer_id",
+    parent_relation: str = "dimension",
+    parent_column: str = "customer_id",
+) -> DataFrame:
+    """Values of a column that no row of the parent relation has."""
+    relations = quality_relations(spark, source_dir)
+    found = quality.check_relationship(relations[relation], column, relations[parent_relation], parent_column)
+    return found.select(F.col(column).alias("value"))
 
 
 def service_flags_long_job(spark: SparkSession, source_dir: str) -> DataFrame:

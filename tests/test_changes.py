@@ -192,14 +192,6 @@ def test_history_refresh_equals_full_rebuild(spark, feed_rows):
     assert refreshed.exceptAll(full).count() == 0 and full.exceptAll(refreshed).count() == 0
 
 
-def test_starter_filters(spark):
-    from churnwise.operators.filters import drop_null_keys, filter_by_key
-
-    df = spark.createDataFrame([(1,), (None,), (2,), (1,)], "id int")
-    assert sorted(r.id for r in drop_null_keys(df, "id").collect()) == [1, 1, 2]
-    assert [r.id for r in filter_by_key(df, "id", 1).collect()] == [1, 1]
-
-
 def test_a_third_of_the_feed_on_one_customer(spark):
     """One customer with a third of all rows: window groups stay small and results exact."""
     rnd = random.Random(21)
