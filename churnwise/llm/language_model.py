@@ -26,7 +26,8 @@ END = b"\n"  # the end of a text, and what stands before its first word; no word
 CONTEXT_SHARE = 2**-8  # share of all tokens that makes a word a context: at most 256 are
 DISH_SHARE = 2**-14  # that makes it a dish after every context: at most 16,384 are
 KNOWN_SHARE = 2**-18  # that sends its count to every task: at most 262,144 are
-HELD_WORDS = 500_000  # distinct words that a task counts before it hands them on
+HELD_WORDS = 250_000  # distinct words that a task counts before it hands them on
+HELD_ROWS = 50_000  # rows of rare words that a task holds as Python values
 BURN_IN, SWEEPS = 10, 20
 STRENGTH = 1.0
 EXACT_CUSTOMERS = 64  # customers of a dish whose tables are drawn from their exact distribution
@@ -230,9 +231,8 @@ def score_texts(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", t
         known, log_count, log_rare, dish, context, log_following = tables.value
         row = TaskContext.get().partitionId() << 40
         for batch in batches:
-            ids = batch.column(0)
-            rows, places, words, times, sums = [], [], [], [], []
-            for place, text in enumerate(batch.column(1)):
+            rows = []
+            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
                 row += 1
                 tokens = words_of(text.as_py())
                 found = np.fromiter(map(known.get, tokens, repeat(-1)), np.int64, len(tokens))
@@ -241,16 +241,17 @@ def score_texts(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", t
                 rare = Counter(tokens[n] for n in np.flatnonzero(found < 0))
                 total = log_following[before, served].sum() + log_rare[found].sum()
                 # The text's own row gets a key that is no word, so that these rows spread over all tasks.
-                rows += [row] * (len(rare) + 1)
-                places += [place] + [None] * len(rare)
-                words += [b" %d" % row, *rare]
-                times += [0, *rare.values()]
-                sums += [(len(tokens), int((found >= 0).sum()), log_count[found].sum(), total), *repeat((0, 0, 0.0, 0.0), len(rare))]
-            if rows:
-                n_tokens, n_known, base, scores = zip(*sums, strict=True)
-                arrays = [pa.array(rows, pa.int64()), ids.take(pa.array(places, pa.int64())), pa.array(words, pa.binary()), pa.array(times, pa.int64())]
-                arrays += [pa.array(n_tokens, pa.int64()), pa.array(n_known, pa.int64()), pa.array(base, pa.float64()), pa.array(scores, pa.float64())]
-                yield from pa.table(arrays, names=names).to_batches(20_000)
+                rows.append((row, doc_id, b" %d" % row, 0, len(tokens), int((found >= 0).sum()), log_count[found].sum(), total))
+                rows += [(row, None, word, n, 0, 0, 0.0, 0.0) for word, n in rare.items()]
+                if len(rows) > HELD_ROWS:
+                    yield table_of(rows, batch.schema.types[0])
+                    rows = []
+            yield table_of(rows, batch.schema.types[0])
+
+    def table_of(rows: list[tuple], id_kind: pa.DataType) -> pa.RecordBatch:
+        columns = zip(*rows, strict=True) if rows else repeat((), len(names))
+        types = [pa.int64(), id_kind, pa.binary(), pa.int64(), pa.int64(), pa.int64(), pa.float64(), pa.float64()]
+        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=False)], names=names)
 
     parts = texts.mapInArrow(score, f"row bigint, doc_id {id_type}, word binary, times bigint, n_tokens bigint, n_known bigint, base double, score double")
     joined = parts.join(model.counts.select("word", F.col("times").alias("count"), "rare"), "word", "left")
