@@ -12,7 +12,7 @@ from churnwise.operators import feed, history
 from churnwise.plans.incremental import LandingTable
 from churnwise.plans.marts import built_dimension, raw_subscribers, stored_dimension
 from churnwise.plans.merge import merge_changes_into_dimension
-from churnwise.plans.publish import Publisher
+from churnwise.plans.publish import Publisher, publish_table
 from churnwise.session import fresh_path
 from churnwise.sources.files import read_changes, table_path
 
@@ -44,20 +44,8 @@ def subscriber_history_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def refresh_subscriber_history(spark: SparkSession, database: str, table: str, landed: DataFrame, new_changes: DataFrame) -> DataFrame:
-    """Apply newly landed changes to a published history table; return it read back.
-
-    The refreshed rows go to a side table first and replace the old table only
-    once complete, as for the dimension merge.
-    """
-    target = f"`{database}`.`{table}`"
-    side = f"`{database}`.`{table}__refresh`"
-    if not spark.catalog.tableExists(table, database) and spark.catalog.tableExists(f"{table}__refresh", database):
-        spark.sql(f"ALTER TABLE {side} RENAME TO {target}")
-    refreshed = ch.refresh_history(spark.table(target), landed, new_changes)
-    refreshed.write.mode("overwrite").format("parquet").saveAsTable(side)
-    spark.sql(f"DROP TABLE IF EXISTS {target}")
-    spark.sql(f"ALTER TABLE {side} RENAME TO {target}")
-    return spark.table(target)
+    """Apply newly landed changes to a published history table; return it read back."""
+    return publish_table(ch.refresh_history(spark.table(f"`{database}`.`{table}`"), landed, new_changes), database, table)
 
 
 def churn_transitions_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -182,5 +170,3 @@ def incremental_change_loads_job(spark: SparkSession, source_dir: str) -> DataFr
     for cutoff in quarterly_cutoffs(feed_df):
         landing.load(feed_df, cutoff)
     return landing.read()
-
-

@@ -22,7 +22,7 @@ from churnwise.operators.reports import (
     service_adoption,
     service_flags_long,
 )
-from churnwise.plans.publish import Publisher, publication_summary, publish_marts, publish_reports
+from churnwise.plans.publish import Publisher, publication_summary, publish_marts, publish_reports, source_version, table_source
 from churnwise.sources.files import read_quality_rules, read_subscribers, table_path
 
 
@@ -41,17 +41,21 @@ def built_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
     return dimension_from(raw_subscribers(spark, source_dir))
 
 
-def stored_dimension(spark: SparkSession, source_dir: str, target: str = "dev") -> DataFrame:
-    """Build the dimension, overwrite its table and return the table read back."""
+def rebuilt_dimension(spark: SparkSession, source_dir: str, target: str = "dev") -> DataFrame:
+    """Build the dimension, replace its table and return the table read back."""
     pub = Publisher(spark, target)
-    return pub.publish("dim_customers", built_dimension(spark, source_dir))
+    dim = pub.publish("dim_customers", built_dimension(spark, source_dir), source_version(spark, table_path(source_dir, "subscribers")))
+    pub.publish_views()
+    return dim
 
 
-def stored_fact(spark: SparkSession, source_dir: str, target: str = "dev") -> DataFrame:
-    """Build the churn fact from the stored dimension, overwrite its table, return it read back."""
+def stored_dimension(spark: SparkSession, source_dir: str, target: str = "dev") -> DataFrame:
+    """The published dimension; built first unless it stems from the extract as it is now."""
     pub = Publisher(spark, target)
-    dim = stored_dimension(spark, source_dir, target)
-    return pub.publish("fct_churn_events", churn_events(dim))
+    if table_source(spark, pub.qualified("dim_customers")) != source_version(spark, table_path(source_dir, "subscribers")):
+        return rebuilt_dimension(spark, source_dir, target)
+    pub.publish_views()
+    return pub.table("dim_customers")
 
 
 # ------------------------------------------------------------------ jobs
@@ -59,10 +63,9 @@ def stored_fact(spark: SparkSession, source_dir: str, target: str = "dev") -> Da
 
 def stage_subscribers_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Publish the staged view and the quarantine table; return the staged rows."""
-    raw = raw_subscribers(spark, source_dir)
-    pub = Publisher(spark)
-    pub.publish_extra_table("staging", "quarantined_subscribers", quarantine_subscribers(raw))
-    return pub.publish("stg_customers", stage_subscribers(raw))
+    quarantined_subscribers_job(spark, source_dir)
+    stored_dimension(spark, source_dir)
+    return Publisher(spark).table("stg_customers")
 
 
 def quarantined_subscribers_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -72,19 +75,19 @@ def quarantined_subscribers_job(spark: SparkSession, source_dir: str) -> DataFra
 
 
 def enrich_subscribers_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Publish the enriched view over the staged subscribers."""
-    staged = stage_subscribers(raw_subscribers(spark, source_dir))
-    return Publisher(spark).publish("int_customers_enriched", enrich_subscribers(staged))
+    """Publish the enriched view; return its rows."""
+    stored_dimension(spark, source_dir)
+    return Publisher(spark).table("int_customers_enriched")
 
 
 def build_customer_dimension_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Overwrite the customer dimension table; return it read back."""
-    return stored_dimension(spark, source_dir)
+    """Replace the customer dimension table; return it read back."""
+    return rebuilt_dimension(spark, source_dir)
 
 
 def build_churn_events_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Overwrite the churn fact table, built from the stored dimension; return it read back."""
-    return stored_fact(spark, source_dir)
+    """Replace the churn fact table, built from the stored dimension; return it read back."""
+    return Publisher(spark).publish("fct_churn_events", churn_events(stored_dimension(spark, source_dir)))
 
 
 def churn_by_segment_report_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -109,7 +112,8 @@ def revenue_summary_report_job(spark: SparkSession, source_dir: str) -> DataFram
 
 def publish_marts_job(spark: SparkSession, source_dir: str, target: str = "dev", default_database: str = "analytics") -> DataFrame:
     """Build and publish every relation; one summary row per relation read back."""
-    published = publish_marts(raw_subscribers(spark, source_dir), target, default_database)
+    version = source_version(spark, table_path(source_dir, "subscribers"))
+    published = publish_marts(raw_subscribers(spark, source_dir), target, default_database, source=version)
     return publication_summary(Publisher(spark, target, default_database), published)
 
 
@@ -121,10 +125,9 @@ def refresh_reports_from_dimension(spark: SparkSession, dimension_table: str, ta
 
 
 def refresh_reports_from_dimension_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Publish all marts, then rebuild the three reports from the stored dimension alone."""
-    pub = Publisher(spark)
-    publish_marts(raw_subscribers(spark, source_dir))
-    return refresh_reports_from_dimension(spark, pub.qualified("dim_customers"))
+    """Rebuild the three reports from the stored dimension alone."""
+    stored_dimension(spark, source_dir)
+    return refresh_reports_from_dimension(spark, Publisher(spark).qualified("dim_customers"))
 
 
 def segment_churn_job(spark: SparkSession, source_dir: str, dimension: str = "contract_type") -> DataFrame:

@@ -11,6 +11,7 @@ from churnwise.operators.changes import current_subscribers
 from churnwise.operators.cleaning import stage_subscribers
 from churnwise.operators.dimension import DIMENSION_COLUMNS, customer_dimension
 from churnwise.operators.features import enrich_subscribers
+from churnwise.plans.publish import publish_table
 from churnwise.schema import RAW_ATTRIBUTES
 
 CONTENT = [c for c in DIMENSION_COLUMNS if c != "updated_at"]
@@ -51,17 +52,8 @@ def merge_changes_into_dimension(
 ) -> DataFrame:
     """Apply the feed to a published dimension table and return the table read back.
 
-    The merged rows are written to a side table first; only when that write has
-    finished is the old table dropped and the side table renamed into its place.
-    A run stopped before the swap leaves the old table intact; one stopped
-    between drop and rename is completed by the next run.
+    Readers see the old rows until all merged rows are written.  The table no
+    longer names the extract as its source, so reports on the extract alone
+    build their own dimension again.
     """
-    target = f"`{database}`.`{table}`"
-    side = f"`{database}`.`{table}__merge`"
-    if not spark.catalog.tableExists(table, database) and spark.catalog.tableExists(f"{table}__merge", database):
-        spark.sql(f"ALTER TABLE {side} RENAME TO {target}")
-    merged = merged_dimension(spark.table(target), changes, as_of)
-    merged.write.mode("overwrite").format("parquet").saveAsTable(side)
-    spark.sql(f"DROP TABLE IF EXISTS {target}")
-    spark.sql(f"ALTER TABLE {side} RENAME TO {target}")
-    return spark.table(target)
+    return publish_table(merged_dimension(spark.table(f"`{database}`.`{table}`"), changes, as_of), database, table)

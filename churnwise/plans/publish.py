@@ -1,23 +1,30 @@
 """Publishing relations to layer databases.
 
-Staging and intermediate relations are published as views (computed on read);
-marts are stored as tables, rebuilt by full overwrite.  The database of a layer
+Marts are stored as tables.  Every write goes to a fresh folder, and the table is
+pointed at it once it is complete, so readers never find a missing or half-written
+table and a stopped run leaves the old one in place.  Folders of earlier versions
+stay for the queries that still read them, until the store's retention rule ends them.
+
+The staged and the enriched relation are views of the customer dimension, which
+carries all their columns, one row for each of theirs.  The database of a layer
 depends on the target: ``prod`` uses the layer name itself, any other target
 ``<default database>_<layer>``.
 """
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from churnwise.config import DEFAULT_CONFIG, ChurnConfig
-from churnwise.operators.cleaning import quarantine_subscribers, stage_subscribers
+from churnwise.operators.cleaning import STAGED_COLUMNS, quarantine_subscribers, stage_subscribers
 from churnwise.operators.dimension import customer_dimension
 from churnwise.operators.events import churn_events
-from churnwise.operators.features import enrich_subscribers
+from churnwise.operators.features import FEATURE_COLUMNS, enrich_subscribers
 from churnwise.operators.reports import churn_by_segment, revenue_summary, service_adoption
 from churnwise.session import work_path
 
@@ -52,6 +59,10 @@ RELATIONS = (
     Relation("agg_revenue_summary", "marts", "table"),
 )
 RELATION_BY_NAME = {r.name: r for r in RELATIONS}
+VIEWS = {
+    "stg_customers": (*STAGED_COLUMNS, "updated_at AS _loaded_at"),
+    "int_customers_enriched": (*STAGED_COLUMNS, *FEATURE_COLUMNS),
+}
 
 
 def layer_database(layer: str | None, target: str = "dev", default_database: str = "analytics") -> str:
@@ -69,16 +80,38 @@ def ensure_database(spark: SparkSession, name: str, location_root: str | None =
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{name}`{location}")
 
 
-def publish_view(df: DataFrame, name: str) -> DataFrame:
-    """Expose a relation by name without storing it (a session view)."""
-    df.createOrReplaceTempView(name)
-    return df.sparkSession.table(name)
-
+def publish_table(df: DataFrame, database: str, table: str, source: str = "") -> DataFrame:
+    """Replace a catalog table by ``df``, which may read that table, and return it read back.
 
-def publish_table(df: DataFrame, qualified_name: str) -> DataFrame:
-    """Store a relation as a catalog table by full overwrite and return it read back."""
-    df.write.mode("overwrite").format("parquet").saveAsTable(qualified_name)
-    return df.sparkSession.table(qualified_name)
+    ``source`` names the input that the rows were built from (see ``table_source``).
+    It is part of the folder's name, so rows and source change in one step.
+    """
+    spark = df.sparkSession
+    name = f"`{database}`.`{table}`"
+    path = f"{spark.catalog.getDatabase(database).locationUri}/{table}/source={source}/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    if spark.catalog.tableExists(name) and spark.table(name).dtypes == df.dtypes:
+        spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
+        spark.catalog.refreshTable(name)
+    else:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+        spark.catalog.createTable(name, path=path, source="parquet")
+    return spark.table(name)
+
+
+def table_source(spark: SparkSession, name: str) -> str:
+    """The source that a published table was built from; empty if there is no such table or it names none."""
+    if not spark.catalog.tableExists(name):
+        return ""
+    location = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Location'").first()["data_type"]
+    return location.rpartition("/source=")[2].split("/")[0]
+
+
+def source_version(spark: SparkSession, path: str) -> str:
+    """A short text that changes whenever the files of a path do; their contents aren't read."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    mixed = F.xxhash64("path", "modificationTime", "length").cast("decimal(38,0)")
+    return str(files.agg(F.sum(mixed)).first()[0])
 
 
 class Publisher:
@@ -102,22 +135,24 @@ class Publisher:
     def qualified(self, relation: str) -> str:
         return f"`{self.database(relation)}`.`{relation}`"
 
-    def publish(self, relation: str, df: DataFrame) -> DataFrame:
-        rel = RELATION_BY_NAME[relation]
-        ensure_database(self.spark, self.database(relation), self.location_root)
-        if rel.kind == "view":
-            return publish_view(df, relation)
-        return publish_table(df, self.qualified(relation))
+    def publish(self, relation: str, df: DataFrame, source: str = "") -> DataFrame:
+        """Store one of the marts."""
+        return self.publish_extra_table(RELATION_BY_NAME[relation].layer, relation, df, source)
 
-    def publish_extra_table(self, layer: str, name: str, df: DataFrame) -> DataFrame:
+    def publish_extra_table(self, layer: str, name: str, df: DataFrame, source: str = "") -> DataFrame:
         """Store a relation outside the fixed list (e.g. a quarantine table) in a layer."""
         db = layer_database(layer, self.target, self.default_database)
         ensure_database(self.spark, db, self.location_root)
-        return publish_table(df, f"`{db}`.`{name}`")
+        return publish_table(df, db, name, source)
+
+    def publish_views(self) -> None:
+        """Define the staged and the enriched view over the stored dimension."""
+        for relation, columns in VIEWS.items():
+            ensure_database(self.spark, self.database(relation), self.location_root)
+            self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(relation)} AS SELECT {', '.join(columns)} FROM {self.qualified('dim_customers')}")
 
     def table(self, relation: str) -> DataFrame:
-        rel = RELATION_BY_NAME[relation]
-        return self.spark.table(relation if rel.kind == "view" else self.qualified(relation))
+        return self.spark.table(self.qualified(relation))
 
 
 def publish_reports(publisher: Publisher, dim: DataFrame, as_of: datetime | None = None) -> dict[str, DataFrame]:
@@ -136,6 +171,7 @@ def publish_marts(
     config: ChurnConfig = DEFAULT_CONFIG,
     as_of: datetime | None = None,
     location_root: str | None = None,
+    source: str = "",
 ) -> dict[str, DataFrame]:
     """Build every relation from the raw subscribers and publish each to its layer.
 
@@ -143,15 +179,11 @@ def publish_marts(
     so the staging work runs once.  Each rerun replaces every relation in full.
     Rows that staging cannot type go to a quarantine table in the staging layer.
     """
-    spark = raw.sparkSession
-    pub = Publisher(spark, target, default_database, location_root)
-    out: dict[str, DataFrame] = {}
+    pub = Publisher(raw.sparkSession, target, default_database, location_root)
     pub.publish_extra_table("staging", "quarantined_subscribers", quarantine_subscribers(raw))
-    staged = pub.publish("stg_customers", stage_subscribers(raw, as_of))
-    enriched = pub.publish("int_customers_enriched", enrich_subscribers(staged, config))
-    out["stg_customers"], out["int_customers_enriched"] = staged, enriched
-    dim = pub.publish("dim_customers", customer_dimension(enriched, as_of))
-    out["dim_customers"] = dim
+    dim = pub.publish("dim_customers", customer_dimension(enrich_subscribers(stage_subscribers(raw, as_of), config), as_of), source)
+    pub.publish_views()
+    out = {name: pub.table(name) for name in VIEWS} | {"dim_customers": dim}
     out["fct_churn_events"] = pub.publish("fct_churn_events", churn_events(dim, as_of))
     out.update(publish_reports(pub, dim, as_of))
     return out
