@@ -6,8 +6,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from churnwise.functions.time import MICROS_PER_SECOND, utc_day, utc_month
+from churnwise.functions.numeric import pct
+from churnwise.functions.time import MICROS_PER_DAY, MICROS_PER_SECOND, utc_day, utc_month
 from churnwise.operators.changes import (
+    ORDER,
+    churned_flag,
     contract_switches_from,
     deduplicate_changes,
     latest_changes,
@@ -16,6 +19,7 @@ from churnwise.operators.changes import (
     transitions_from,
     with_previous_state,
 )
+from churnwise.operators.sequence import neighbour, time_bucket
 from churnwise.operators.snapshots import month_span, month_spine
 from churnwise.schema import RAW_ATTRIBUTES
 
@@ -162,3 +166,25 @@ def contract_switches(changes: DataFrame, bucket: str = "hour") -> DataFrame:
         F.col("prev_contract").alias("from_contract"),
         F.col("contract_norm").alias("to_contract"),
     ).agg(F.count(F.lit(1)).alias("switches"))
+
+
+def churn_after_price_change(changes: DataFrame, days: int = 90, bucket: str = "hour") -> DataFrame:
+    """Churn within ``days`` after a customer's charge rose, fell or stayed, per direction.
+
+    Counted are changes of customers who haven't churned before or with them, made
+    at least ``days`` before the feed's end, so that the outcome is known.  From such
+    a change on, the next churned one is where the flag turns.
+    """
+    end = changes.agg(F.max(F.unix_micros("changed_at"))).first()[0]
+    window = days * MICROS_PER_DAY
+    live = deduplicate_changes(changes, ("customerID", "op", "changed_at", "MonthlyCharges", "Churn")).filter(F.col("op") != "delete")
+    live = live.select("change_id", "customerID", "changed_at", F.col("MonthlyCharges").alias("charge"), churned_flag().alias("churned"))
+    keys = {"key": "customerID", "order": ORDER, "bucket": time_bucket("changed_at", bucket)}
+    rows = neighbour(live, value=F.struct("charge", "churned"), name="before", **keys)
+    rows = neighbour(rows, value=F.unix_micros("changed_at"), name="churn_at", candidate=F.col("churned"), direction="next", **keys)
+    at, old, new = F.unix_micros("changed_at"), F.col("before.charge"), F.col("charge")
+    counted = rows.filter(~F.col("churned") & ~F.col("before.churned") & old.isNotNull() & new.isNotNull() & (at <= F.lit(end) - window))
+    direction = F.when(new > old, "increase").when(new < old, "decrease").otherwise("unchanged")
+    left = f"churned_within_{days}_days"
+    counts = counted.groupBy(direction.alias("direction")).agg(F.count(F.lit(1)).alias("changes"), F.count_if(F.col("churn_at") - at <= window).alias(left))
+    return counts.select("direction", "changes", left, pct(left, "changes").alias("churn_rate_pct"))

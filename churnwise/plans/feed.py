@@ -95,6 +95,11 @@ def contract_switches_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return feed.contract_switches(change_feed(spark, source_dir))
 
 
+def churn_after_price_change_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Churn within 90 days after a rise, a cut or no change of the monthly charge."""
+    return feed.churn_after_price_change(change_feed(spark, source_dir))
+
+
 def dimension_as_of_job(spark: SparkSession, source_dir: str, instant: datetime = DEFAULT_AS_OF) -> DataFrame:
     """The customer dimension as it would have been built at an instant (default 2025-07-01 UTC)."""
     return history.dimension_as_of(change_feed(spark, source_dir), instant)

@@ -23,7 +23,7 @@ from churnwise.operators.reports import (
     service_flags_long,
 )
 from churnwise.plans.publish import Publisher, publication_summary, publish_marts, publish_reports, source_version, table_source
-from churnwise.sources.files import read_quality_rules, read_subscribers, table_path
+from churnwise.sources.files import in_parts, read_quality_rules, read_subscribers, table_path
 
 
 def raw_subscribers(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -61,6 +61,11 @@ def stored_dimension(spark: SparkSession, source_dir: str, target: str = "dev")
 # ------------------------------------------------------------------ jobs
 
 
+def import_subscribers_job(spark: SparkSession, source_dir: str, conditions: Sequence[str] = ()) -> DataFrame:
+    """Replace the raw layer's subscriber table by the source's, loaded in parts; return it read back."""
+    return Publisher(spark).publish_extra_table("raw", "subscribers", in_parts(raw_subscribers(spark, source_dir), conditions))
+
+
 def stage_subscribers_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Publish the staged view and the quarantine table; return the staged rows."""
     quarantined_subscribers_job(spark, source_dir)

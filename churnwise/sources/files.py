@@ -6,6 +6,9 @@ and lets Parquet prune columns and push filters into the scan.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
 from churnwise.schema import CHANGE_SCHEMA, QUALITY_RULE_SCHEMA, SUBSCRIBER_SCHEMA
@@ -37,35 +40,32 @@ def read_subscribers_csv(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def read_subscribers_jdbc(
-    spark: SparkSession,
-    url: str,
-    table: str,
-    properties: dict[str, str] | None = None,
-    num_partitions: int | None = None,
-    partition_column: str | None = None,
-    lower_bound: int | None = None,
-    upper_bound: int | None = None,
-) -> DataFrame:
-    """The raw subscriber table from a database over JDBC.
-
-    Give a numeric ``partition_column`` with bounds to read in parallel ranges;
-    without it the table is read by one task.
+def part_filters(conditions: Sequence[str]) -> list[str]:
+    """SQL filters that cut a table into one part per condition and one for the rest.
+
+    Every row meets exactly one of them, also where conditions overlap or are
+    neither true nor false.
+    """
+    if not conditions:
+        return ["1 = 1"]
+    part = "CASE " + " ".join(f"WHEN ({c}) THEN {i}" for i, c in enumerate(conditions, 1)) + " ELSE 0 END"
+    return [f"{part} = 0", *(f"({c}) AND {part} = {i}" for i, c in enumerate(conditions, 1))]
+
+
+def read_subscribers_jdbc(spark: SparkSession, url: str, table: str, properties: dict[str, str] | None = None, conditions: Sequence[str] = ()) -> DataFrame:
+    """The raw subscriber table from a database over JDBC, one task for each condition and one for the rest.
+
+    Conditions such as ``customerID < '5000'`` let many tasks read a table whose key is text.
     """
-    reader = spark.read.format("jdbc").option("url", url).option("dbtable", table)
-    for k, v in (properties or {}).items():
-        reader = reader.option(k, v)
-    if partition_column is not None:
-        reader = (
-            reader.option("partitionColumn", partition_column)
-            .option("lowerBound", str(lower_bound))
-            .option("upperBound", str(upper_bound))
-            .option("numPartitions", str(num_partitions or 1))
-        )
-    df = reader.load()
+    df = spark.read.jdbc(url, table, predicates=part_filters(conditions), properties=properties or {})
     return df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in SUBSCRIBER_SCHEMA.fields])
 
 
+def in_parts(rows: DataFrame, conditions: Sequence[str]) -> DataFrame:
+    """The same rows, read part by part (see ``part_filters``)."""
+    return reduce(DataFrame.unionByName, [rows.where(part) for part in part_filters(conditions)])
+
+
 def read_changes(spark: SparkSession, path: str) -> DataFrame:
     """The subscriber change feed (every delivery, as received)."""
     return spark.read.schema(CHANGE_SCHEMA).parquet(path)
