@@ -1,10 +1,9 @@
 """Text scores under a hierarchical Pitman-Yor language model and an add-one unigram model.
 
-The model has three kinds of restaurants.  Words that make up a fair share of the
-corpus are dishes of their own; all others share one dish there.  Each very common
-word is a context with a restaurant for what follows it, and all these restaurants
-share one parent.  What hides behind the shared dish is served by a restaurant of
-rare words that seats every other word of the corpus.
+Every word is a context with a restaurant for what follows it, and every word is a
+dish of its own.  All these restaurants share one parent, whose customers are their
+tables.  Pairs of neighbouring words are counted, seated and looked up as tables of
+the cluster, so what the model knows grows with the texts it learns from.
 """
 
 from __future__ import annotations
@@ -16,6 +15,7 @@ from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,15 +23,15 @@ from pyspark.sql import functions as F
 from churnwise.llm.frames import checkpointed, texts_of
 
 END = b"\n"  # the end of a text, and what stands before its first word; no word is like it
-CONTEXT_SHARE = 2**-8  # share of all tokens that makes a word a context: at most 256 are
-DISH_SHARE = 2**-14  # that makes it a dish after every context: at most 16,384 are
-KNOWN_SHARE = 2**-18  # that sends its count to every task: at most 262,144 are
-HELD_WORDS = 250_000  # distinct words that a task counts before it hands them on
-HELD_ROWS = 50_000  # rows of rare words that a task holds as Python values
+KNOWN_SHARE = 2**-18  # share of all tokens that sends a word's values to every task: at most 262,144 are
+HELD_WORDS = 250_000  # distinct words that a task counts, or whose keys it remembers, at once
+HELD_ROWS = 200_000  # pairs of words that a task holds before it hands them on
+ALONE, OWN = -1, -2  # stand in place of the word before: for a word's own values, and for a text's own row
 BURN_IN, SWEEPS = 10, 20
+EXCHANGES = 2  # times that the parent takes in the tables of all contexts before the last seating
+PARENT_PASSES = 3  # passes over the parent's dishes, each from the last one's total of tables
 STRENGTH = 1.0
 EXACT_CUSTOMERS = 64  # customers of a dish whose tables are drawn from their exact distribution
-REPLICAS = 64  # rare words of equal count that are seated in place of all of them
 
 
 def words_of(text: str) -> list[bytes]:
@@ -63,13 +63,16 @@ class Seating:
         Up to ``EXACT_CUSTOMERS`` the full conditional is used; further customers
         join in growing groups, each with the chance of a new table at that point.
         """
-        tables = np.empty(len(customers))
-        for start in range(0, len(customers), 1 << 14):
-            part = slice(start, start + (1 << 14))
-            few = np.minimum(customers[part], EXACT_CUSTOMERS).astype(int)
-            opening = np.log(STRENGTH + self.discount * (other_tables[part, None] + np.arange(EXACT_CUSTOMERS))) + np.log(base[part, None])
-            scores = self.weights[few, 1:] + np.cumsum(opening, axis=1) + self.rng.gumbel(size=(len(few), EXACT_CUSTOMERS))
-            tables[part] = np.where(few > 0, scores.argmax(axis=1) + 1, 0)
+        tables = (customers > 0).astype(float)
+        few, most = np.minimum(customers, EXACT_CUSTOMERS).astype(int), 1
+        while most < EXACT_CUSTOMERS:
+            least, most = most, min(2 * most, EXACT_CUSTOMERS)
+            alike = np.flatnonzero((few > least) & (few <= most))
+            for start in range(0, len(alike), 1 << 14):
+                part = alike[start : start + (1 << 14)]
+                opening = np.log((STRENGTH + self.discount * (other_tables[part, None] + np.arange(most))) * base[part, None])
+                scores = self.weights[few[part], 1 : most + 1] + np.cumsum(opening, axis=1) + self.rng.gumbel(size=(len(part), most))
+                tables[part] = scores.argmax(axis=1) + 1
         seated = EXACT_CUSTOMERS
         while (more := np.flatnonzero(customers > seated)).size:
             group = np.minimum(customers[more] - seated, max(1, seated // 8)).astype(int)
@@ -79,65 +82,114 @@ class Seating:
         return tables
 
 
-def context_probabilities(cells: np.ndarray, base: np.ndarray, discount: float, seed: int = 7) -> np.ndarray:
-    """P[context, dish], averaged over the sweeps after burn-in; the last row is for contexts never seen.
-
-    ``cells`` counts each dish after each context.  In a sweep all restaurants
-    are seated side by side from the last sweep's totals; their tables are the
-    customers of the parent, which falls back on ``base``.
+def whole_contexts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Rows sorted by their first column, in tables that never part the rows of one value."""
+    waiting: list[pa.RecordBatch] = []
+    for batch in batches:
+        if batch.num_rows:
+            before = batch.column(0).to_numpy()
+            last = int(np.searchsorted(before, before[-1]))
+            if waiting and (last or waiting[-1].column(0)[-1].as_py() != before[0]):
+                yield pa.Table.from_batches([*waiting, batch.slice(0, last)])
+                waiting = []
+            elif last:
+                yield pa.Table.from_batches([batch.slice(0, last)])
+            waiting.append(batch.slice(last))
+    if waiting:
+        yield pa.Table.from_batches(waiting)
+
+
+def seat_contexts(pairs: DataFrame, discount: float, sweeps: int) -> DataFrame:
+    """Seat the restaurants of all contexts (``pairs``: before, word, times, chance under the parent).
+
+    A row without a word stands for as many words that followed the context once:
+    each has its one table.  Columns: before, word, tables (of the last sweep), and
+    as means over ``sweeps`` after burn-in the log10 of what the pair adds to the
+    chance that the context hands down (gain) and of the share it hands down (rest).
     """
-    seating = Seating(discount, np.random.default_rng(seed))
-    context, dish = np.nonzero(cells)
-    customers = cells[context, dish].astype(float)
-    tables, parent = np.ones(len(customers)), base.copy()
-    total = cells.sum(axis=1, dtype=float)[:, None]
-    upper_tables = np.zeros(len(base))
-    average = np.zeros((cells.shape[0] + 1, cells.shape[1]))
-    for sweep in range(BURN_IN + SWEEPS):
-        in_room = np.bincount(context, tables, cells.shape[0])
-        tables = seating.draw(customers, in_room[context] - tables, parent[dish])
-        in_room = np.bincount(context, tables, cells.shape[0])[:, None]
-        upper = np.bincount(dish, tables, len(base))
-        upper_tables = seating.draw(upper, upper_tables.sum() - upper_tables, base)
-        parent = (upper - discount * upper_tables + (STRENGTH + discount * upper_tables.sum()) * base) / (STRENGTH + upper.sum())
-        if sweep >= BURN_IN:
-            held = np.zeros(cells.shape)
-            held[context, dish] = customers - discount * tables
-            average[:-1] += (held + (STRENGTH + discount * in_room) * parent) / (STRENGTH + total)
-            average[-1] += parent
-    return average / SWEEPS
-
-
-def rare_probabilities(counts: np.ndarray, words: np.ndarray, discount: float, seed: int = 7) -> np.ndarray:
-    """Probability of one rare word by its count, for counts[i] held by words[i] words; the last entry is for unknown words."""
-    base = 1.0 / (words.sum() + 1)
-    copies = np.minimum(words, REPLICAS).astype(int)
-    customers, share = np.repeat(counts, copies).astype(float), np.repeat(words / np.maximum(copies, 1), copies)
-    group = np.repeat(np.arange(len(counts)), copies)
-    seating, tables = Seating(discount, np.random.default_rng(seed)), np.ones(len(customers))
-    total, average = float((counts * words).sum()), np.zeros(len(counts) + 1)
-    for sweep in range(BURN_IN + SWEEPS):
-        tables = seating.draw(customers, np.maximum(0, (tables * share).sum() - tables), np.full(len(customers), base))
-        if sweep >= BURN_IN:
-            new = (STRENGTH + discount * (tables * share).sum()) * base
-            held = np.bincount(group, customers - discount * tables, len(counts)) / np.maximum(copies, 1)
-            average += (np.r_[held, 0.0] + new) / (STRENGTH + total)
-    return average / SWEEPS
+
+    def seat(batches: Iterator[pa.RecordBatch]) -> Iterable[pa.RecordBatch]:
+        for rows in whole_contexts(batches):
+            before, times = rows["before"].to_numpy(), rows["times"].to_numpy().astype(float)
+            several = rows["word"].is_valid().to_numpy()
+            chance = rows["chance"].fill_null(1.0).to_numpy()
+            seating = Seating(discount, np.random.default_rng([7, int(before[0]) & (2**63 - 1)]))
+            context = np.cumsum(np.r_[0, before[1:] != before[:-1]])
+            tables = np.where(several, 1.0, times)
+            free = np.flatnonzero(several & (times > 1))
+            mean = np.zeros(len(tables))
+            for sweep in range(BURN_IN + sweeps):
+                if free.size:
+                    others = np.bincount(context, tables)[context[free]] - tables[free]
+                    tables[free] = seating.draw(times[free], others, chance[free])
+                if sweep >= BURN_IN:
+                    mean += tables / sweeps
+            handed = STRENGTH + discount * np.bincount(context, mean)[context]
+            gain = np.log10(1 + (times - discount * mean) / (handed * chance))
+            rest = np.log10(handed / (STRENGTH + np.bincount(context, times)[context]))
+            columns = [rows["before"], rows["word"], pa.array(tables.astype(np.int64)), pa.array(gain), pa.array(rest)]
+            yield from pa.table(columns, names=["before", "word", "tables", "gain", "rest"]).to_batches(50_000)
+
+    dealt = pairs.select("before", "word", "times", "chance").repartition("before").sortWithinPartitions("before", "word")
+    return dealt.mapInArrow(seat, "before bigint, word bigint, tables bigint, gain double, rest double")
+
+
+def seat_parent(tables: DataFrame, distinct: int, discount: float) -> tuple[DataFrame, float]:
+    """The chance of each word under the parent, and of an unknown one, from the tables (word, tables) of all contexts."""
+    customers = checkpointed(tables.groupBy("word").agg(F.sum("tables").alias("customers")))
+    served = float(customers.agg(F.coalesce(F.sum("customers"), F.lit(0))).first()[0])
+    base, total = 1.0 / (distinct + 1), float(distinct)
+
+    def seated_from(total: float) -> DataFrame:
+        def seat(batches: Iterator[pa.RecordBatch]) -> Iterable[pa.RecordBatch]:
+            for batch in batches:
+                if batch.num_rows:
+                    held = batch.column(1).to_numpy().astype(float)
+                    seating = Seating(discount, np.random.default_rng([7, batch.column(0)[0].as_py() & (2**63 - 1)]))
+                    own, mean = np.minimum(held, 1.0), np.zeros(len(held))
+                    for _ in range(BURN_IN):
+                        own = seating.draw(held, np.maximum(0.0, total - own), np.full(len(held), base))
+                        mean += own / BURN_IN
+                    yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(mean)], names=["word", "customers", "tables"])
+
+        return customers.mapInArrow(seat, "word bigint, customers bigint, tables double")
+
+    for _ in range(PARENT_PASSES):
+        seated = checkpointed(seated_from(total))
+        total = float(seated.agg(F.coalesce(F.sum("tables"), F.lit(0.0))).first()[0])
+    new = (STRENGTH + discount * total) * base
+    chance = (F.col("customers") - discount * F.col("tables") + new) / (STRENGTH + served)
+    return seated.select("word", chance.alias("chance")), new / (STRENGTH + served)
+
+
+class WordKeys(dict):
+    """Keys of words: their place among the known ones, else a hash that is remembered for a while."""
+
+    def __init__(self, known: dict[bytes, int]):
+        super().__init__(known)
+        self.known = known
+
+    def __missing__(self, word: bytes) -> int:
+        if len(self) > len(self.known) + HELD_WORDS:
+            self.clear()
+            self.update(self.known)
+        key = self[word] = int.from_bytes(xxhash.xxh64_digest(word, 42), "big", signed=True)  # as Spark's xxhash64
+        return key
+
+    def of(self, words: list[bytes]) -> np.ndarray:
+        return np.fromiter(map(self.__getitem__, words), np.int64, len(words))
 
 
 @dataclass
 class LanguageModel:
-    """What scoring needs: bounded tables for every task, and the count of each word as a table of the cluster."""
+    """What scoring needs: bounded tables for every task, all else as a table of the cluster."""
 
-    counts: DataFrame  # word, times, rare (log10 probability among rare words)
+    values: DataFrame  # before, word, count, value: gains of pairs, and with ALONE before them the words' own values
     tokens: int
     distinct: int
-    known: dict[bytes, int]  # position of a word in the arrays below, which end with an entry for all other words
+    known: dict[bytes, int]  # position of a word in the arrays below
     log_count: np.ndarray
-    log_rare: np.ndarray
-    dish: np.ndarray
-    context: np.ndarray  # by dish
-    log_following: np.ndarray  # by context and dish
+    log_alone: np.ndarray  # log10 of a word's chance under the parent times the share it hands down as a context
     log_unknown: float
 
 
@@ -160,52 +212,47 @@ def learn_language_model(docs: DataFrame, text_col: str = "text") -> LanguageMod
     """Count every word of every text, and seat the customers of all restaurants."""
     texts = docs.select(F.coalesce(text_col, F.lit("")).alias("text"))
     counts = checkpointed(texts.mapInArrow(_count_words, "word binary, times bigint").groupBy("word").agg(F.sum("times").alias("times")))
-    tokens, distinct = counts.agg(F.coalesce(F.sum("times"), F.lit(0)), F.count("word")).first()
+    total = [F.coalesce(F.sum(c), F.lit(0)) for c in (F.col("times"), F.lit(1), (F.col("times") == 1).cast("int"), (F.col("times") == 2).cast("int"))]
+    tokens, distinct, once, twice = counts.agg(*total).first()
+    discount = min(0.95, max(0.05, once / (once + 2 * twice))) if once else 0.5
     common = counts.where(F.col("times") >= KNOWN_SHARE * tokens).orderBy(F.desc("times"), "word").toPandas()
-    times = common["times"].to_numpy(dtype=float)
-    dishes, contexts = int((times >= DISH_SHARE * tokens).sum()), int((times >= CONTEXT_SHARE * tokens).sum())
     known = {bytes(word): place for place, word in enumerate(common["word"])}
-    dish = np.r_[np.minimum(np.arange(len(times)), dishes), dishes]
-    context = np.minimum(np.arange(dishes + 1), contexts)
-
-    dish_of = spark_broadcast(docs, {word: place for word, place in known.items() if place < dishes})
-    width = dishes + 1
+    sent = spark_broadcast(docs, known)
 
     def follow(batches: Iterator[pa.RecordBatch]) -> Iterable[pa.RecordBatch]:
-        cells: Counter[int] = Counter()
-        lookup = dish_of.value.get
+        keys = WordKeys(sent.value)
         for batch in batches:
             for text in batch.column(0):
-                served = np.fromiter(map(lookup, [END, *words_of(text.as_py())], repeat(dishes)), np.int64)
-                cell, times = np.unique(context[served[:-1]] * width + served[1:], return_counts=True)
-                for c, n in zip(cell.tolist(), times.tolist(), strict=True):
-                    cells[c] += n
-        yield from pa.table({"cell": pa.array(cells.keys(), pa.int64()), "times": pa.array(cells.values(), pa.int64())}).to_batches(50_000)
-
-    followed = texts.mapInArrow(follow, "cell bigint, times bigint").groupBy("cell").agg(F.sum("times").alias("times")).toPandas()
-    cells = np.zeros((contexts + 1, width), np.int64)
-    cells.flat[followed["cell"].to_numpy(dtype=np.int64)] = followed["times"].to_numpy(dtype=np.int64)
-
-    rare = counts.where(F.col("times") < DISH_SHARE * tokens).groupBy("times").count().orderBy("times").toPandas()
-    rare_times, rare_words = rare["times"].to_numpy(dtype=np.int64), rare["count"].to_numpy(dtype=np.int64)
-    by_times = dict(zip(rare_times.tolist(), rare_words.tolist(), strict=True))
-    once, twice = by_times.get(1, 0), by_times.get(2, 0)
-    discount = min(0.95, max(0.05, once / (once + 2 * twice))) if once else 0.5
-    base = np.r_[np.full(dishes, 1.0), rare_words.sum() + 1.0] / (distinct + 1)
-    log_of_times = np.log10(rare_probabilities(rare_times, rare_words, discount))
-    rare_of = dict(zip(rare_times.tolist(), log_of_times[:-1].tolist(), strict=True))
-    scores = docs.sparkSession.createDataFrame(list(rare_of.items()), "times bigint, rare double")
+                served = keys.of([END, *words_of(text.as_py())])
+                yield pa.RecordBatch.from_arrays([pa.array(served[:-1]), pa.array(served[1:])], names=["before", "word"])
+
+    pairs = checkpointed(texts.mapInArrow(follow, "before bigint, word bigint").groupBy("before", "word").agg(F.count("*").alias("times")))
+    single = pairs.where("times = 1")
+    followed_once = single.groupBy("before").agg(F.lit(None).cast("bigint").alias("word"), F.count("*").alias("times"))
+    several = checkpointed(pairs.where("times > 1").unionByName(followed_once))
+    single_tables = checkpointed(single.groupBy("word").agg(F.count("*").alias("tables")))
+    parent, unknown = seat_parent(pairs.select("word", F.lit(1).alias("tables")), distinct, discount)
+    for _ in range(EXCHANGES):
+        seated = seat_contexts(several.join(parent, "word", "left"), discount, 1)
+        parent, unknown = seat_parent(seated.where("word is not null").select("word", "tables").unionByName(single_tables), distinct, discount)
+
+    seated = checkpointed(seat_contexts(pairs.join(parent, "word"), discount, SWEEPS).drop("tables"))
+    rests = seated.groupBy(F.col("before").alias("word")).agg(F.first("rest").alias("rest"))
+    alone = checkpointed(parent.join(rests, "word").select("word", (F.log10("chance") + F.col("rest")).alias("value")))
+    log_alone = np.zeros(len(known))
+    for word, value in alone.where(F.col("word").between(0, len(known) - 1)).collect():
+        log_alone[word] = value
+    rare = counts.where(F.col("times") < KNOWN_SHARE * tokens).select(F.xxhash64("word").alias("word"), F.col("times").alias("count"))
+    words = rare.join(alone, "word").select(F.lit(ALONE).cast("bigint").alias("before"), "word", "count", "value")
+    gains = seated.select("before", "word", F.lit(None).cast("bigint").alias("count"), F.col("gain").alias("value"))
     return LanguageModel(
-        counts=counts.where(F.col("times") < KNOWN_SHARE * tokens).join(F.broadcast(scores), "times"),  # at most the root of twice the tokens
+        values=words.unionByName(gains),
         tokens=tokens,
         distinct=distinct,
         known=known,
-        log_count=np.r_[np.log10(times + 1), 0.0],
-        log_rare=np.r_[np.zeros(dishes), [rare_of[int(t)] for t in times[dishes:]], 0.0],
-        dish=dish,
-        context=context,
-        log_following=np.log10(context_probabilities(cells, base, discount)),
-        log_unknown=float(log_of_times[-1]),
+        log_count=np.log10(common["times"].to_numpy(dtype=float) + 1),
+        log_alone=log_alone,
+        log_unknown=float(np.log10(unknown)),
     )
 
 
@@ -219,48 +266,55 @@ def score_texts(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", t
 
     Columns: doc_id, n_tokens (words and the end), n_known (tokens seen in
     training), base_score (add-one unigrams) and score (the Pitman-Yor model).
-    Words that every task knows are scored at once; the others are looked up in
-    the table of counts by a join.  A null text counts as empty: one token, its end.
+    Words that every task knows are scored at once; the others and all pairs of
+    neighbours are looked up by a join.  A null text counts as empty: one token, its end.
     """
-    tables = spark_broadcast(docs, (model.known, model.log_count, model.log_rare, model.dish, model.context, model.log_following))
+    tables = spark_broadcast(docs, (model.known, model.log_count, model.log_alone))
     texts = texts_of(docs, id_col, text_col)
     id_type = texts.schema["doc_id"].dataType.simpleString()
-    names = ["row", "doc_id", "word", "times", "n_tokens", "n_known", "base", "score"]
+    names = ["row", "doc_id", "before", "word", "times", "n_tokens", "n_known", "base", "score"]
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterable[pa.RecordBatch]:
-        known, log_count, log_rare, dish, context, log_following = tables.value
+        known, log_count, log_alone = tables.value
+        keys = WordKeys(known)
         row = TaskContext.get().partitionId() << 40
         for batch in batches:
-            rows = []
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
+            own, sought, held = [], [], 0
+            for text in batch.column(1):
                 row += 1
-                tokens = words_of(text.as_py())
-                found = np.fromiter(map(known.get, tokens, repeat(-1)), np.int64, len(tokens))
-                served = dish[found]
-                before = context[np.r_[dish[known.get(END, -1)], served[:-1]]]
-                rare = Counter(tokens[n] for n in np.flatnonzero(found < 0))
-                total = log_following[before, served].sum() + log_rare[found].sum()
-                # The text's own row gets a key that is no word, so that these rows spread over all tasks.
-                rows.append((row, doc_id, b" %d" % row, 0, len(tokens), int((found >= 0).sum()), log_count[found].sum(), total))
-                rows += [(row, None, word, n, 0, 0, 0.0, 0.0) for word, n in rare.items()]
-                if len(rows) > HELD_ROWS:
-                    yield table_of(rows, batch.schema.types[0])
-                    rows = []
-            yield table_of(rows, batch.schema.types[0])
-
-    def table_of(rows: list[tuple], id_kind: pa.DataType) -> pa.RecordBatch:
-        columns = zip(*rows, strict=True) if rows else repeat((), len(names))
-        types = [pa.int64(), id_kind, pa.binary(), pa.int64(), pa.int64(), pa.int64(), pa.float64(), pa.float64()]
-        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=False)], names=names)
-
-    parts = texts.mapInArrow(score, f"row bigint, doc_id {id_type}, word binary, times bigint, n_tokens bigint, n_known bigint, base double, score double")
-    joined = parts.join(model.counts.select("word", F.col("times").alias("count"), "rare"), "word", "left")
+                served = keys.of([END, *words_of(text.as_py())])
+                words, place = np.unique(served, return_inverse=True)
+                cells, times = np.unique(place[:-1] * len(words) + place[1:], return_counts=True)
+                tokens = served[1:]
+                found = tokens[(tokens >= 0) & (tokens < len(known))]
+                rare, rare_times = np.unique(tokens[(tokens < 0) | (tokens >= len(known))], return_counts=True)
+                # The text's own row has a key that is no pair, so that these rows spread over all tasks.
+                own.append((row, OWN, row, 0, len(tokens), len(found), log_count[found].sum(), log_alone[found].sum()))
+                before = np.r_[words[cells // len(words)], np.full(len(rare), ALONE)]
+                sought.append((np.full(len(before), row), before, np.r_[words[cells % len(words)], rare], np.r_[times, rare_times]))
+                held += len(before)
+                if held > HELD_ROWS:
+                    yield looked_up(sought, batch.schema.types[0])
+                    sought, held = [], 0
+            if own:
+                yield looked_up(sought, batch.schema.types[0])
+                first, *others = (pa.array(column) for column in zip(*own, strict=True))
+                yield pa.RecordBatch.from_arrays([first, batch.column(0), *others], names=names)
+
+    def looked_up(sought: list[tuple], id_kind: pa.DataType) -> pa.RecordBatch:
+        row, *others = (np.concatenate([np.empty(0, np.int64), *column]) for column in (zip(*sought, strict=True) if sought else [()] * 4))
+        none, zero = np.zeros(len(row), np.int64), np.zeros(len(row))
+        return pa.RecordBatch.from_arrays([pa.array(row), pa.nulls(len(row), id_kind), *map(pa.array, (*others, none, none, zero, zero))], names=names)
+
+    parts = texts.mapInArrow(score, f"row bigint, doc_id {id_type}, before bigint, word bigint, times bigint, n_tokens bigint, n_known bigint, base double, score double")
+    joined = parts.join(model.values, ["before", "word"], "left")
+    missed = F.when(F.col("before") == ALONE, model.log_unknown).otherwise(0.0)
     sums = joined.groupBy("row").agg(
         F.max("doc_id").alias("doc_id"),
         F.sum("n_tokens").alias("n_tokens"),
         F.sum(F.col("n_known") + F.when(F.col("count").isNotNull(), F.col("times")).otherwise(0)).alias("n_known"),
         F.sum(F.col("base") + F.col("times") * F.log10(F.coalesce("count", F.lit(0)) + 1)).alias("base"),
-        F.sum(F.col("score") + F.col("times") * F.coalesce("rare", F.lit(model.log_unknown))).alias("score"),
+        F.sum(F.col("score") + F.col("times") * F.coalesce("value", missed)).alias("score"),
     )
     each = float(np.log10(model.tokens + model.distinct + 1))
     return sums.select("doc_id", "n_tokens", "n_known", (F.col("base") - F.col("n_tokens") * each).alias("base_score"), "score")

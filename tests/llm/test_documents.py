@@ -156,8 +156,6 @@ def test_toxicity_learns_and_restores(spark, docs):
 
 def test_language_model(spark, docs, monkeypatch):
     monkeypatch.setattr(lm, "KNOWN_SHARE", 2**-6)  # so that most words go through the join
-    monkeypatch.setattr(lm, "DISH_SHARE", 2**-5)
-    monkeypatch.setattr(lm, "CONTEXT_SHARE", 2**-4)
     rng = random.Random(8)
     vocabulary = [f"w{n}" for n in range(200)]
     texts = [" ".join(rng.choices(vocabulary, [1 / (n + 1) for n in range(200)], k=40)) for _ in range(150)]
@@ -170,18 +168,36 @@ def test_language_model(spark, docs, monkeypatch):
         words = lm.words_of(text or "")
         assert scored[doc_id].n_tokens == len(words) and scored[doc_id].n_known == sum(w in counts for w in words)
         assert math.isclose(scored[doc_id].base_score, sum(math.log10((counts[w] + 1) / (total + distinct + 1)) for w in words))
-    # After any text, the chances of all known words and of one unknown word add up to one.
-    rare = {bytes(r.word): r.rare for r in model.counts.collect()}
-    follow = 10 ** model.log_following
-    assert np.allclose(follow.sum(axis=1), 1, atol=1e-6)
-    places = {w: model.known.get(w) for w in counts}
-    shared = sum(10 ** (rare[w] if p is None else model.log_rare[p]) for w, p in places.items() if p is None or model.dish[p] == model.dish[-1])
-    assert math.isclose(shared + 10**model.log_unknown, 1, abs_tol=0.02)
     assert len(lm.score_texts(docs, model).collect()) == len(ROWS)
     empty = lm.learn_language_model(docs.limit(0))
     assert all(r.n_known == 0 for r in lm.score_texts(docs, empty).collect())
 
 
+def test_chances_after_any_word_add_up_to_one(spark):
+    rng = random.Random(9)
+    counts = Counter((min(int(rng.expovariate(0.1)), 60), min(int(rng.expovariate(0.05)), 90)) for _ in range(4_000))
+    pairs = spark.createDataFrame([(a, b, n) for (a, b), n in counts.items()], "before long, word long, times long")
+    distinct = len({b for _, b in counts})
+    parent, unknown = lm.seat_parent(pairs.selectExpr("word", "1L as tables"), distinct, 0.6)
+    chance = {r.word: r.chance for r in parent.collect()}
+    assert len(chance) == distinct and math.isclose(sum(chance.values()) + unknown, 1)
+    after, handed = Counter(), {}
+    for r in lm.seat_contexts(pairs.join(parent, "word"), 0.6, 20).collect():
+        assert 1 <= r.tables <= counts[r.before, r.word]
+        handed[r.before] = 10**r.rest
+        after[r.before] += 10**r.rest * chance[r.word] * (10**r.gain - 1)  # what the pair has beyond the parent's share
+    assert all(math.isclose(after[c] + handed[c], 1) for c in handed)
+
+
+def test_rare_neighbours_are_learned(spark):
+    filler = "the of and to in " * 40
+    texts = [filler + f"left{n} right{n} " + filler for n in range(300) for _ in range(3)]
+    model = lm.learn_language_model(spark.createDataFrame([(t,) for t in texts], "text string"))
+    rows = [(0, "left7 right7"), (1, "left7 right8")]
+    met, never = (r.score for r in lm.score_texts(spark.createDataFrame(rows, "doc_id long, text string"), model).orderBy("doc_id").collect())
+    assert met > never + 1
+
+
 def test_tables_are_drawn_from_their_exact_distribution():
     discount, base, customers = 0.6, 0.2, 6
     weight = np.exp(lm.log_seatings(discount)[customers, 1 : customers + 1])
