@@ -31,18 +31,22 @@ DISGUISES = {
 COST_SIGN = 1.0  # of reading a digit or sign as a letter, in nats
 COST_DROP = 1.0  # of taking a letter that repeats the last one for noise
 COST_SKIP = 3.0  # of taking a sign or digit between letters for noise
+COST_NEW = 3.0  # of a word that was never met
+READINGS = 3  # spellings kept for each pair of last letters
+LONGEST = 24  # letters of a word whose letters stand apart
 EDGES = "".join(chr(c) for c in range(33, 127) if not chr(c).isalnum()) + "«»“”„‘’…¿–—"
-SPACED = re.compile(r"(?<!\S)(?:[^\W_]|[@$!|+])(?:[ .\-_*]{1,2}(?:[^\W_]|[@$!|+])){3,}(?!\S)")
-DISGUISED = re.compile(r"[^\W\d_].*[^\w'’\-]|[^\w'’\-].*[^\W\d_]|[^\W\d_].*\d|\d.*[^\W\d_]|([^\W\d_])\1\1|[^\W\d_][\-_'].*[\-_']")
+SPACED = re.compile(r"(?<!\w)(?:[^\W_]|[@$!|+])(?:[ .\-_*]{1,2}(?:[^\W_]|[@$!|+])){3,}(?!\w)")
+DISGUISED = re.compile(r"[^\W\d_].*[^\w'’\-]|[^\w'’\-].*[^\W\d_]|[^\W\d_].*\d|\d.*[^\W\d_]|([^\W\d_])\1|[^\W\d_][\-_'].*[\-_']")
 
 
 class NoisyChannel:
-    """Restores the likeliest spelling of a disguised word.
+    """Restores the likeliest spelling of disguised words.
 
     Every character opens a set of readings: itself, the letters that it can
-    stand for, or nothing when it repeats the letter before it or is a sign.
-    A Viterbi search finds the cheapest way through them under a model of letter
-    triples learned from common words.
+    stand for, or nothing when it repeats the letter before it or is a sign.  A gap
+    between single letters is either a word border or nothing.  A Viterbi search finds
+    the cheapest way through them under a model of letter triples and of whole words,
+    both learned from common words.
     """
 
     def __init__(self, words: dict[str, int]):
@@ -53,27 +57,62 @@ class NoisyChannel:
             for i in range(len(padded) - 2):
                 self.triples[padded[i : i + 3]] += count
                 self.pairs[padded[i : i + 2]] += count
-
-    def _cost(self, before: str, letter: str) -> float:
-        return -math.log((self.triples[before + letter] + 0.05) / (self.pairs[before] + 2.0))
+        total = sum(words.values())
+        self.words = {word: math.log(total / count) for word, count in words.items()}
+        self.costs: dict[str, float] = {}
+
+    def _cost(self, triple: str) -> float:
+        cost = self.costs.get(triple)
+        if cost is None:
+            cost = -math.log((self.triples[triple] + 0.05) / (self.pairs[triple[:2]] + 2.0))
+            if len(self.costs) < KEPT_WORDS:
+                self.costs[triple] = cost
+        return cost
+
+    def _extend(self, ways: dict[str, list[tuple[float, float, str]]], char: str) -> dict[str, list[tuple[float, float, str]]]:
+        """Ways (cost, the part of it that is noise, letters) by their last two letters, after one more character."""
+        after: dict[str, list[tuple[float, float, str]]] = {}
+        readings = [(letter, COST_SIGN) for letter in DISGUISES.get(char, "")]
+        if char.isalpha():
+            readings.append((char, 0.0))
+        for state, found in ways.items():
+            for letter, price in readings:
+                step = price + self._cost(state + letter)
+                after.setdefault(state[1] + letter, []).extend([(cost + step, noise + price, text + letter) for cost, noise, text in found])
+            repeats = state[1] in [letter for letter, _ in readings]
+            if repeats or not char.isalpha():
+                price = COST_DROP if repeats else COST_SKIP
+                after.setdefault(state, []).extend([(cost + price, noise + price, text) for cost, noise, text in found])
+        return {state: found if len(found) == 1 else sorted(set(found))[:READINGS] for state, found in after.items()}
+
+    def _word(self, ways: dict[str, list[tuple[float, float, str]]]) -> tuple[float, str]:
+        """The cheapest word that ends here."""
+        ended = []
+        for state, found in ways.items():
+            end = COST_NEW + self._cost(state + " ")
+            ended += [(min(cost + end, noise + self.words.get(text, math.inf)), text) for cost, noise, text in found]
+        return min(ended, default=(math.inf, ""))
 
     def restore(self, word: str) -> str:
-        best: dict[str, tuple[float, str]] = {"  ": (0.0, "")}
+        ways = {"  ": [(0.0, 0.0, "")]}
         for char in word:
-            after: dict[str, tuple[float, str]] = {}
-            readings = [(letter, COST_SIGN) for letter in DISGUISES.get(char, "")]
-            if char.isalpha():
-                readings.append((char, 0.0))
-            for state, (cost, text) in best.items():
-                for letter, price in readings:
-                    found = (cost + price + self._cost(state, letter), text + letter)
-                    after[state[1] + letter] = min(found, after.get(state[1] + letter, found))
-                repeats = state[1] in [letter for letter, _ in readings]
-                if repeats or not char.isalpha():
-                    found = (cost + (COST_DROP if repeats else COST_SKIP), text)
-                    after[state] = min(found, after.get(state, found))
-            best = after
-        return min((cost + self._cost(state, " "), text) for state, (cost, text) in best.items())[1] if best else word
+            ways = self._extend(ways, char)
+        return self._word(ways)[1] if ways else word
+
+    def restore_spaced(self, letters: str) -> list[str]:
+        """The words that single letters with gaps between them spell."""
+        best: list[tuple[float, int, str]] = [(0.0, 0, "")] + [(math.inf, 0, "")] * len(letters)
+        for start in range(len(letters)):
+            ways = {"  ": [(0.0, 0.0, "")]}
+            for end in range(start + 1, min(start + LONGEST, len(letters)) + 1):
+                ways = self._extend(ways, letters[end - 1])
+                cost, word = self._word(ways)
+                best[end] = min(best[end], (best[start][0] + cost, start, word))
+        words, end = [], len(letters)
+        while end:
+            _, end, word = best[end]
+            words.append(word)
+        return words[::-1]
 
 
 def evidence_keys(word: str) -> list[str]:
@@ -105,7 +144,8 @@ class ToxicityModel:
         def score(text: str) -> float:
             lowered = text.lower()
             words = set(lowered.split())
-            words.update("".join(c for c in m.group() if c not in " .-_*") for m in SPACED.finditer(lowered))
+            for spaced in {"".join(c for c in m.group() if c not in " .-_*") for m in SPACED.finditer(lowered)}:
+                words.update(self.channel.restore_spaced(spaced))
             if len(judged) > KEPT_WORDS:
                 judged.clear()
             strong = {}

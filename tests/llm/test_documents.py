@@ -154,6 +154,18 @@ def test_toxicity_learns_and_restores(spark, docs):
     assert nothing.scorer()("blorkhead") <= 0.5
 
 
+def test_toxicity_finds_where_spaced_words_begin_and_which_letters_stay():
+    # Invented word counts; the insults are those that the model has to restore.
+    common = "you are a an such the man is i and of to in it that was for on with door moor poor floor book amore look soon wood vacuum continuum"
+    words = dict.fromkeys(common.split(), 400) | {"a": 4_000, "i": 3_000} | dict.fromkeys(["moron", "loser", "stupid", "scum"], 60)
+    model = toxicity.ToxicityModel(dict.fromkeys(["moron", "loser", "stupid", "scum"], 6.0), -2.0, toxicity.NoisyChannel(words))
+    score = model.scorer()
+    for text in ("you are a m o r o n", "such a l o s e r!", "a s.t.u.p.i.d man", "y o u m o r o n", "a m 0 r o n", "mooron", "stuupid", "scuum"):
+        assert score(text) > 0.5, text
+    for text in ("a b c d e f", "poor man on the moor", "soon the vacuum", "i a m a m a n", "1 2 3 4 5 6 7", "a book on wood", "b o o k"):
+        assert score(text) < 0.5, text
+
+
 def test_language_model(spark, docs, monkeypatch):
     monkeypatch.setattr(lm, "KNOWN_SHARE", 2**-6)  # so that most words go through the join
     rng = random.Random(8)
