@@ -20,7 +20,8 @@ WINDOW = 4096
 END_ID = 2
 BLOCK_TOKENS = 4_000_000  # tokens that a task packs at once
 CHUNK_CHARS = 100_000  # text that is tokenized at once
-KNOWN_WORDS = 400_000  # words whose ids a worker remembers
+KNOWN_WORDS = 1_000_000  # words whose ids a worker remembers
+MARKS = ".,;:!?"
 SMALLEST_PIECE = 16  # documents aren't cut to fill a gap smaller than this
 
 Piece = tuple[object, int, int, np.ndarray]  # document id, tokens of the document, start, token ids
@@ -132,12 +133,15 @@ class WordEncoder:
         self._known: dict[str, bytes] = {}
 
     def _learn(self, words: list[str]) -> None:
-        """Encode words side by side and part their ids by where each word begins."""
-        encoding = self._tokenizer.encode(" ".join(words), add_special_tokens=False)
+        """Remember new words: one that ends a clause has the ids of the word without the mark, then those of the mark."""
+        parts = [(word, *_parts(word)) for word in words]
+        new = list({part for _, *pair in parts for part in pair}.difference(self._known))
+        encoding = self._tokenizer.encode(" ".join(new), add_special_tokens=False)
         ids = np.array(encoding.ids, "<u4").tobytes()
-        begins = np.cumsum([0, *(len(w) + 1 for w in words)])
-        cuts = 4 * np.searchsorted(np.array([start for start, _ in encoding.offsets]), begins)
-        self._known.update((w, ids[a:b]) for w, a, b in zip(words, cuts[:-1].tolist(), cuts[1:].tolist(), strict=True))
+        begins = np.cumsum([0, *(len(w) + 1 for w in new)])
+        cuts = (4 * np.searchsorted(np.array([start for start, _ in encoding.offsets]), begins)).tolist()
+        self._known.update((w, ids[a:b]) for w, a, b in zip(new, cuts[:-1], cuts[1:], strict=True))
+        self._known.update((word, self._known[stem] + self._known[marks]) for word, stem, marks in parts)
 
     def encode(self, text: str) -> np.ndarray:
         """The ids of a whole text, little-endian and four bytes each."""
@@ -152,6 +156,14 @@ class WordEncoder:
         return np.frombuffer(b"".join(parts), "<u4")
 
 
+def _parts(word: str) -> tuple[str, str]:
+    """The word without case and closing marks, and these marks; whole where that could change its tokens."""
+    stem = word.rstrip(MARKS)
+    if not stem or not stem[-1].isalnum():
+        stem = word
+    return stem.lower() if stem.isascii() else stem, word[len(stem) :]
+
+
 @lru_cache(maxsize=1)
 def _encoder(tokenizer_file: str) -> WordEncoder:
     """The encoder that the tasks of one worker process share."""
