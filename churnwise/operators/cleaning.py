@@ -52,7 +52,7 @@ ADDON_SOURCES = (
     ("StreamingMovies", "has_streaming_movies"),
 )
 
-QUARANTINE_REASON = "malformed_total_charges"
+MALFORMED_TOTAL, TOO_LARGE_TOTAL = "malformed_total_charges", "total_charges_too_large"
 
 
 def stamp(as_of: datetime | None) -> Column:
@@ -70,22 +70,22 @@ def parse_money(c: Column | str) -> Column:
     """Space-trimmed text as a two-place decimal; blank text is NULL.
 
     The cast is strict (ANSI), so text that is not a number must be quarantined
-    first; ``malformed_total_charges`` finds it.
+    first; ``quarantine_reason`` finds it.
     """
     t = F.trim(F.col(c) if isinstance(c, str) else c)
     return F.nullif(t, F.lit("")).cast(MONEY)
 
 
-def malformed_total_charges(raw: DataFrame) -> Column:
-    """Whether a raw row's total-charges text is malformed."""
-    return is_malformed_number(raw["TotalCharges"])
+def quarantine_reason(raw: DataFrame) -> Column:
+    """Why a raw row's total charges can't be typed; NULL if they can."""
+    text = F.trim(raw["TotalCharges"])
+    too_large = (text != "") & text.try_cast(MONEY).isNull()
+    return F.when(is_malformed_number(raw["TotalCharges"]), MALFORMED_TOTAL).when(too_large, TOO_LARGE_TOTAL)
 
 
 def quarantine_subscribers(raw: DataFrame) -> DataFrame:
     """Raw rows that staging cannot type, with the reason; repeats kept."""
-    return raw.filter(malformed_total_charges(raw)).select(
-        "customerID", "TotalCharges", F.lit(QUARANTINE_REASON).alias("reason")
-    )
+    return raw.select("customerID", "TotalCharges", quarantine_reason(raw).alias("reason")).where("reason IS NOT NULL")
 
 
 def internet_service_type(c: Column | str) -> Column:
@@ -137,6 +137,6 @@ def stage_subscribers(raw: DataFrame, as_of: datetime | None = None, keep: tuple
 
     Columns named in ``keep`` are carried through after the staged columns.
     """
-    return raw.filter(~malformed_total_charges(raw)).select(
+    return raw.filter(quarantine_reason(raw).isNull()).select(
         *stage_columns(raw), stamp(as_of).alias("_loaded_at"), *keep
     )

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from churnwise.operators import changes as ch
 from churnwise.operators import feed, history
 from churnwise.plans.incremental import LandingTable
-from churnwise.plans.marts import built_dimension, raw_subscribers, stored_dimension
+from churnwise.plans.marts import built_dimension, raw_subscribers
 from churnwise.plans.merge import merge_changes_into_dimension
-from churnwise.plans.publish import Publisher, publish_table
+from churnwise.plans.publish import FEED_DATABASE, Publisher, publish_table, source_version, table_source
 from churnwise.session import fresh_path
 from churnwise.sources.files import read_changes, table_path
 
@@ -141,11 +141,16 @@ def risk_label_migration_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def merge_changes_into_dimension_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Publish the dimension from the extract, then upsert the whole feed into it."""
-    pub = Publisher(spark)
-    stored_dimension(spark, source_dir)
-    database = pub.database("dim_customers")
-    return merge_changes_into_dimension(spark, database, "dim_customers", change_feed(spark, source_dir))
+    """Upsert the whole feed into the dimension of the marts that follow the feed.
+
+    That dimension begins as the extract's.  Later runs go on from the merged table.
+    """
+    pub = Publisher(spark, default_database=FEED_DATABASE)
+    version = source_version(spark, table_path(source_dir, "subscribers"))
+    if table_source(spark, pub.qualified("dim_customers")) != version:
+        pub.publish("dim_customers", built_dimension(spark, source_dir), version)
+        pub.publish_views()
+    return merge_changes_into_dimension(spark, pub.database("dim_customers"), "dim_customers", change_feed(spark, source_dir))
 
 
 def quarterly_cutoffs(feed_df: DataFrame) -> list[datetime]:

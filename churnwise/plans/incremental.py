@@ -74,5 +74,6 @@ class LandingTable:
         path = f"{self.root}/runs/run={run}/{uuid.uuid4().hex}"
         new.write.parquet(path)
         mark = self.spark.createDataFrame([(run, upper, path)], MARK_SCHEMA)
-        mark.coalesce(1).write.json(f"{self.root}/marks/run={run}")
+        # A run that stopped while it wrote its mark may have left this folder behind, without a mark in it.
+        mark.coalesce(1).write.mode("append").json(f"{self.root}/marks/run={run}")
         return run

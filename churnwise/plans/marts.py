@@ -22,8 +22,19 @@ from churnwise.operators.reports import (
     service_adoption,
     service_flags_long,
 )
-from churnwise.plans.publish import Publisher, publication_summary, publish_marts, publish_reports, source_version, table_source
-from churnwise.sources.files import in_parts, read_quality_rules, read_subscribers, table_path
+from churnwise.plans.publish import (
+    RELATIONS,
+    Publisher,
+    publication_summary,
+    publish_marts,
+    publish_reports,
+    remove_old_versions,
+    source_id,
+    source_version,
+    stored_versions,
+    table_source,
+)
+from churnwise.sources.files import in_parts, read_quality_rules, read_subscribers, read_subscribers_jdbc, table_path
 
 
 def raw_subscribers(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -61,8 +72,19 @@ def stored_dimension(spark: SparkSession, source_dir: str, target: str = "dev")
 # ------------------------------------------------------------------ jobs
 
 
+def import_subscribers_from_database(
+    spark: SparkSession, url: str, table: str, conditions: Sequence[str] = (), properties: dict[str, str] | None = None
+) -> DataFrame:
+    """Replace the raw layer's subscriber table by a database's, read over JDBC in parts; return it read back.
+
+    Each condition, such as ``customerID < '5000'``, makes a part that one task
+    reads, and the rows that meet none make another.
+    """
+    return Publisher(spark).publish_extra_table("raw", "subscribers", read_subscribers_jdbc(spark, url, table, properties, conditions))
+
+
 def import_subscribers_job(spark: SparkSession, source_dir: str, conditions: Sequence[str] = ()) -> DataFrame:
-    """Replace the raw layer's subscriber table by the source's, loaded in parts; return it read back."""
+    """Replace the raw layer's subscriber table by the source's files, loaded in parts; return it read back."""
     return Publisher(spark).publish_extra_table("raw", "subscribers", in_parts(raw_subscribers(spark, source_dir), conditions))
 
 
@@ -115,6 +137,17 @@ def revenue_summary_report_job(spark: SparkSession, source_dir: str) -> DataFram
     return Publisher(spark).publish("agg_revenue_summary", revenue_summary(dim))
 
 
+def remove_old_table_versions_job(spark: SparkSession, source_dir: str, keep: int = 0) -> DataFrame:
+    """Remove replaced versions of all published tables from disk; rows and versions left of each mart."""
+    pub = Publisher(spark)
+    marts = [r.name for r in RELATIONS if r.kind == "table"]
+    if not all(spark.catalog.tableExists(pub.qualified(name)) for name in marts):
+        publish_marts_job(spark, source_dir)
+    remove_old_versions(spark, keep)
+    rows = [(name, pub.table(name).count(), stored_versions(spark, pub.qualified(name))) for name in marts]
+    return spark.createDataFrame(rows, "relation string, row_count bigint, stored_versions bigint")
+
+
 def publish_marts_job(spark: SparkSession, source_dir: str, target: str = "dev", default_database: str = "analytics") -> DataFrame:
     """Build and publish every relation; one summary row per relation read back."""
     version = source_version(spark, table_path(source_dir, "subscribers"))
@@ -130,8 +163,9 @@ def refresh_reports_from_dimension(spark: SparkSession, dimension_table: str, ta
 
 
 def refresh_reports_from_dimension_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Rebuild the three reports from the stored dimension alone."""
-    stored_dimension(spark, source_dir)
+    """Rebuild the three reports from the stored dimension alone, as old as it may be; one is built only if there is none."""
+    if not table_source(spark, Publisher(spark).qualified("dim_customers")).startswith(source_id(table_path(source_dir, "subscribers"))):
+        rebuilt_dimension(spark, source_dir)
     return refresh_reports_from_dimension(spark, Publisher(spark).qualified("dim_customers"))
 
 

@@ -11,7 +11,7 @@ from churnwise.operators.changes import current_subscribers
 from churnwise.operators.cleaning import stage_subscribers
 from churnwise.operators.dimension import DIMENSION_COLUMNS, customer_dimension
 from churnwise.operators.features import enrich_subscribers
-from churnwise.plans.publish import publish_table
+from churnwise.plans.publish import publish_table, table_source
 from churnwise.schema import RAW_ATTRIBUTES
 
 CONTENT = [c for c in DIMENSION_COLUMNS if c != "updated_at"]
@@ -52,8 +52,8 @@ def merge_changes_into_dimension(
 ) -> DataFrame:
     """Apply the feed to a published dimension table and return the table read back.
 
-    Readers see the old rows until all merged rows are written.  The table no
-    longer names the extract as its source, so reports on the extract alone
-    build their own dimension again.
+    Readers see the old rows until all merged rows are written.  The table still
+    names the extract that it began with as its source.
     """
-    return publish_table(merged_dimension(spark.table(f"`{database}`.`{table}`"), changes, as_of), database, table)
+    name = f"`{database}`.`{table}`"
+    return publish_table(merged_dimension(spark.table(name), changes, as_of), database, table, table_source(spark, name))

@@ -14,9 +14,10 @@ from churnwise.operators.events import churn_events
 from churnwise.plans.feed import change_feed
 from churnwise.plans.marts import built_dimension
 from churnwise.plans.merge import merged_dimension
-from churnwise.plans.publish import Publisher, publish_reports, table_source
+from churnwise.plans.publish import FEED_DATABASE, Publisher, publish_reports, source_version, table_source
 from churnwise.schema import RAW_ATTRIBUTES
 from churnwise.session import fresh_path
+from churnwise.sources.files import table_path
 
 
 def last_deliveries(deliveries: DataFrame) -> DataFrame:
@@ -48,8 +49,9 @@ def nightly_update(spark: SparkSession, source_dir: str, cutoff: datetime, publi
     last_deliveries(valid).write.parquet(path)
     latest = spark.read.parquet(path)
 
+    version = source_version(spark, table_path(source_dir, "subscribers"))
     publisher.publish_extra_table("marts", rejected, reasons)
-    dim = publisher.publish("dim_customers", merged_dimension(built_dimension(spark, source_dir), latest))
+    dim = publisher.publish("dim_customers", merged_dimension(built_dimension(spark, source_dir), latest), version)
     publisher.publish_views()
     publisher.publish("fct_churn_events", churn_events(dim))
     summary = publish_reports(publisher, dim)["agg_revenue_summary"]
@@ -59,4 +61,4 @@ def nightly_update(spark: SparkSession, source_dir: str, cutoff: datetime, publi
 
 def nightly_update_job(spark: SparkSession, source_dir: str, cutoff: datetime | None = None) -> DataFrame:
     """Bring the published relations up to ``cutoff`` (default: now) and return the revenue summary."""
-    return nightly_update(spark, source_dir, cutoff or datetime.now().astimezone(), Publisher(spark))
+    return nightly_update(spark, source_dir, cutoff or datetime.now().astimezone(), Publisher(spark, default_database=FEED_DATABASE))

@@ -3,7 +3,8 @@
 Marts are stored as tables.  Every write goes to a fresh folder, and the table is
 pointed at it once it is complete, so readers never find a missing or half-written
 table and a stopped run leaves the old one in place.  Folders of earlier versions
-stay for the queries that still read them, until the store's retention rule ends them.
+stay for the queries that still read them.  ``remove_old_versions`` removes those that
+this run of the application has written; the store's retention rule ends all others.
 
 The staged and the enriched relation are views of the customer dimension, which
 carries all their columns, one row for each of theirs.  The database of a layer
@@ -13,6 +14,7 @@ depends on the target: ``prod`` uses the layer name itself, any other target
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 from dataclasses import dataclass
 from datetime import datetime
@@ -58,6 +60,8 @@ RELATIONS = (
     Relation("agg_service_adoption", "marts", "table"),
     Relation("agg_revenue_summary", "marts", "table"),
 )
+FEED_DATABASE = "live"  # default database of the marts that follow the change feed; reports on the extract leave them alone
+_written: dict[str, list[str]] = {}  # table name -> folders that this run of the application wrote for it, oldest first
 RELATION_BY_NAME = {r.name: r for r in RELATIONS}
 VIEWS = {
     "stg_customers": (*STAGED_COLUMNS, "updated_at AS _loaded_at"),
@@ -89,6 +93,7 @@ def publish_table(df: DataFrame, database: str, table: str, source: str = "") ->
     spark = df.sparkSession
     name = f"`{database}`.`{table}`"
     path = f"{spark.catalog.getDatabase(database).locationUri}/{table}/source={source}/{uuid.uuid4().hex}"
+    _written.setdefault(name, []).append(path)
     df.write.parquet(path)
     if spark.catalog.tableExists(name) and spark.table(name).dtypes == df.dtypes:
         spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
@@ -99,19 +104,58 @@ def publish_table(df: DataFrame, database: str, table: str, source: str = "") ->
     return spark.table(name)
 
 
-def table_source(spark: SparkSession, name: str) -> str:
-    """The source that a published table was built from; empty if there is no such table or it names none."""
+def _location(spark: SparkSession, name: str) -> str:
+    """The folder that a published table reads; empty if there is no such table."""
     if not spark.catalog.tableExists(name):
         return ""
-    location = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Location'").first()["data_type"]
-    return location.rpartition("/source=")[2].split("/")[0]
+    return spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Location'").first()["data_type"]
+
+
+def table_source(spark: SparkSession, name: str) -> str:
+    """The source that a published table was built from; empty if there is no such table or it names none."""
+    return _location(spark, name).rpartition("/source=")[2].split("/")[0]
+
+
+def source_id(path: str) -> str:
+    """A short text that stands for a path, with which every ``source_version`` of it begins."""
+    return hashlib.md5(path.encode()).hexdigest()[:12]
 
 
 def source_version(spark: SparkSession, path: str) -> str:
     """A short text that changes whenever the files of a path do; their contents aren't read."""
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
     mixed = F.xxhash64("path", "modificationTime", "length").cast("decimal(38,0)")
-    return str(files.agg(F.sum(mixed)).first()[0])
+    return f"{source_id(path)}.{files.agg(F.sum(mixed)).first()[0]}"
+
+
+def _on_disk(spark: SparkSession, path: str) -> tuple:
+    """The file system of a path and the path as it takes it."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
+
+
+def stored_versions(spark: SparkSession, name: str) -> int:
+    """How many versions of a published table are on disk, the current one included."""
+    files, versions = _on_disk(spark, _location(spark, name).rpartition("/source=")[0] + "/source=*/*")
+    return len(files.globStatus(versions))
+
+
+def remove_old_versions(spark: SparkSession, keep: int = 0) -> None:
+    """Remove replaced versions of published tables from disk.
+
+    Only folders that this run of the application wrote go, leftovers of stopped
+    writes among them.  A table's current version always stays, and so do its
+    ``keep`` newest old ones, for queries that still read them.
+    """
+    for name, paths in _written.items():
+        current = _location(spark, name)
+        old = [p for p in paths if not current.endswith(p.split(":", 1)[-1])]
+        whole = [p for p in old for files, mark in [_on_disk(spark, f"{p}/_SUCCESS")] if files.exists(mark)]
+        spared = whole[len(whole) - keep :] if keep else []
+        for path in set(old) - set(spared):
+            files, folder = _on_disk(spark, path)
+            files.delete(folder, True)
+        _written[name] = [p for p in paths if p not in old or p in spared]
 
 
 class Publisher:
