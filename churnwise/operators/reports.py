@@ -99,11 +99,16 @@ def churn_by_segment(
             F.count(services).alias("services_n"),
         )
     )
+    return segment_rates(agg, as_of)
+
+
+def segment_rates(agg: DataFrame, as_of: datetime | None = None, keep: tuple[str, ...] = ()) -> DataFrame:
+    """The segment report's columns from the counts and sums of each value, carrying ``keep``."""
     value = F.when(
         (F.col("segment_dimension") == "internet_service_type") & F.col("raw_value").isNull(), F.lit("none")
     ).otherwise(F.col("raw_value"))
     rate = pct("churned_customers", "total_customers")
-    out = agg.select(
+    return agg.select(
         surrogate_key("segment_dimension", value).alias("segment_sk"),
         "segment_dimension",
         value.alias("segment_value"),
@@ -116,8 +121,8 @@ def churn_by_segment(
         mean_of("tenure_sum", "tenure_n", 1).alias("avg_tenure_months"),
         mean_of("services_sum", "services_n", 2).alias("avg_services"),
         stamp(as_of).alias("updated_at"),
+        *keep,
     )
-    return out
 
 
 def rank_segments(segments: DataFrame) -> DataFrame:
@@ -138,12 +143,12 @@ def service_flag(flag: str) -> Column:
     return F.coalesce(v, F.lit(0)) if flag in ADDON_FLAGS else v
 
 
-def service_flags_long(dim: DataFrame) -> DataFrame:
-    """Nine rows per dimension row, one per service, with a 1/0 ``has_service`` flag."""
+def service_flags_long(dim: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Nine rows per dimension row, one per service, with a 1/0 ``has_service`` flag, carrying ``keep``."""
     rows = F.array(
         *[F.struct(F.lit(name).alias("service_name"), service_flag(flag).alias("has_service")) for name, flag in SERVICES]
     )
-    return dim.select("customer_id", "has_churned", "monthly_charges", F.inline(rows))
+    return dim.select("customer_id", "has_churned", "monthly_charges", F.inline(rows), *keep)
 
 
 SERVICE_REPORT_COLUMNS = (
@@ -183,6 +188,11 @@ def service_adoption(dim: DataFrame, as_of: datetime | None = None) -> DataFrame
             F.count(F.when(without, charge)).alias("charge_without_n"),
         )
     )
+    return service_rates(agg, as_of)
+
+
+def service_rates(agg: DataFrame, as_of: datetime | None = None, keep: tuple[str, ...] = ()) -> DataFrame:
+    """The service report's columns from the counts and sums of each service, carrying ``keep``."""
     rate_with = pct("churned_with", "customers_with_service")
     rate_without = pct("churned_without", "customers_without_service")
     return agg.select(
@@ -196,6 +206,7 @@ def service_adoption(dim: DataFrame, as_of: datetime | None = None) -> DataFrame
         mean_of("charge_with_sum", "charge_with_n", 2).alias("avg_monthly_charges_with_service"),
         mean_of("charge_without_sum", "charge_without_n", 2).alias("avg_monthly_charges_without_service"),
         stamp(as_of).alias("updated_at"),
+        *keep,
     )
 
 

@@ -9,12 +9,14 @@ from pyspark.sql import functions as F
 
 from churnwise.operators import changes as ch
 from churnwise.operators import feed, history
+from churnwise.operators.quality_history import quality_history, relations_over_time
+from churnwise.operators.snapshots import month_span, monthly_states
 from churnwise.plans.incremental import LandingTable
 from churnwise.plans.marts import built_dimension, raw_subscribers
 from churnwise.plans.merge import merge_changes_into_dimension
 from churnwise.plans.publish import FEED_DATABASE, Publisher, publish_table, source_version, table_source
 from churnwise.session import fresh_path
-from churnwise.sources.files import read_changes, table_path
+from churnwise.sources.files import read_changes, read_quality_rules, table_path
 
 DEFAULT_AS_OF = datetime(2025, 7, 1, tzinfo=timezone.utc)
 MIGRATION_START = datetime(2025, 1, 1, tzinfo=timezone.utc)
@@ -130,6 +132,16 @@ def segment_churn_trend_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return history.segment_churn_trend(change_feed(spark, source_dir))
 
 
+def data_quality_history_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Failures of every declared quality rule at each month end, from the state rebuilt from the feed."""
+    changes = change_feed(spark, source_dir)
+    rules = read_quality_rules(spark, table_path(source_dir, "quality_rules"))
+    span = month_span(changes)
+    path = fresh_path(spark, "monthly_states")
+    monthly_states(changes).write.parquet(path)  # read once for each relation
+    return quality_history(relations_over_time(spark.read.parquet(path), span[1]) if span else {}, rules, span)
+
+
 def signup_cohort_retention_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Share of each monthly sign-up cohort still active at every later month end."""
     return history.signup_cohort_retention(change_feed(spark, source_dir))
