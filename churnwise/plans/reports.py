@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from churnwise.operators import analytics, approx
+from churnwise.operators import activity, analytics, approx, segment_analysis
 from churnwise.operators.events import churn_events
 from churnwise.operators.reports import revenue_summary_by
 from churnwise.plans.feed import change_feed
-from churnwise.plans.marts import built_dimension, raw_subscribers
+from churnwise.plans.marts import built_dimension, raw_subscribers, stored_dimension
+from churnwise.plans.publish import Publisher, layer_database, source_id, table_source
+from churnwise.sources.files import table_path
 
 
 def churn_by_segment_pairs_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -99,3 +102,38 @@ def approx_delivery_delay_percentiles_job(spark: SparkSession, source_dir: str)
 def approx_heavy_change_customers_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Subscribers holding at least 1% of all feed rows, with their counts."""
     return approx.approx_heavy_change_customers(change_feed(spark, source_dir))
+
+
+def segment_churn_intervals_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Churn rate of every segment value with its 95% confidence interval."""
+    return segment_analysis.segment_churn_intervals(stored_dimension(spark, source_dir))
+
+
+def service_effect_on_churn_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Churn with and without each service among otherwise comparable customers."""
+    return segment_analysis.service_effect_on_churn(stored_dimension(spark, source_dir))
+
+
+def worst_churn_segments_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Large segments of any depth in which every condition makes churn worse."""
+    return segment_analysis.worst_churn_segments(stored_dimension(spark, source_dir))
+
+
+def rolling_active_subscribers_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct subscribers with changes over the 7, 30 and 90 days up to each day.
+
+    The stored daily sketches take in only deliveries received since the last run.
+    """
+    publisher, name = Publisher(spark), "daily_customer_sketches"
+    stored = f"`{layer_database('marts')}`.`{name}`"
+    changes, feed = change_feed(spark, source_dir), source_id(table_path(source_dir, "subscriber_changes"))
+    known, _, since = table_source(spark, stored).partition(".")
+    newest = changes.agg(F.max(F.unix_micros("received_at"))).first()[0] or 0
+    if known != feed:
+        sketches = activity.daily_sketches(changes)
+    elif int(since) < newest:
+        new = changes.where(F.col("received_at") > F.timestamp_micros(F.lit(int(since))))
+        sketches = activity.merged_sketches(spark.table(stored), activity.daily_sketches(new))
+    else:
+        return activity.rolling_active_subscribers(spark.table(stored))
+    return activity.rolling_active_subscribers(publisher.publish_extra_table("marts", name, sketches, f"{feed}.{newest}"))
