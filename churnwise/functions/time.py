@@ -30,6 +30,11 @@ def utc_month(c: Column | str) -> Column:
     return F.trunc(utc_day(c), "month")
 
 
+def utc_week(c: Column | str) -> Column:
+    """The Monday of the UTC week of a timestamp, as a date."""
+    return F.trunc(utc_day(c), "week")
+
+
 def instant_literal(instant: datetime) -> Column:
     """A Python datetime as a timestamp constant that filters can push into a scan; naive ones are taken as UTC."""
     return F.timestamp_micros(F.lit(micros_of(instant)))

@@ -50,16 +50,25 @@ def month_spine(spark: SparkSession, span: tuple[date, date] | None) -> DataFram
 def monthly_states(changes: DataFrame) -> DataFrame:
     """Per customer and month with changes: the month's last change and the next such month.
 
-    Columns: customerID, month, next_month (NULL for the latest), op, change_id,
-    changed_at and the 20 raw attributes.  The state holds at the end of every
-    month from ``month`` up to, not including, ``next_month``.
+    The state holds at the end of every month from ``month`` up to, not including,
+    ``next_month``.  Columns as in ``period_states``.
     """
-    per_month = changes.groupBy("customerID", utc_month("changed_at").alias("month")).agg(last_state().alias("s"))
-    w = Window.partitionBy("customerID").orderBy("month")
-    return per_month.select(
+    return period_states(changes, "month", utc_month("changed_at"))
+
+
+def period_states(changes: DataFrame, period: str, start: Column) -> DataFrame:
+    """Per customer and period with changes: the period's last change and the next such period.
+
+    ``start`` is the first day of the period that a change falls into.  Columns:
+    customerID, the period and ``next_`` period (NULL for the latest), op,
+    change_id, changed_at and the 20 raw attributes.
+    """
+    per_period = changes.groupBy("customerID", start.alias(period)).agg(last_state().alias("s"))
+    w = Window.partitionBy("customerID").orderBy(period)
+    return per_period.select(
         "customerID",
-        "month",
-        F.lead("month").over(w).alias("next_month"),
+        period,
+        F.lead(period).over(w).alias(f"next_{period}"),
         F.col("s.op").alias("op"),
         F.col("s.change_id").alias("change_id"),
         F.col("s.changed_at").alias("changed_at"),

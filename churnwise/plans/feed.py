@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from churnwise.operators import changes as ch
 from churnwise.operators import feed, history
+from churnwise.operators.change_dates import churn_change_dates
 from churnwise.operators.quality_history import quality_history, relations_over_time
 from churnwise.operators.snapshots import month_span, monthly_states
 from churnwise.plans.incremental import LandingTable
@@ -132,6 +133,11 @@ def segment_churn_trend_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return history.segment_churn_trend(change_feed(spark, source_dir))
 
 
+def churn_change_dates_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Runs of weeks in which each segment's churn rate kept one level."""
+    return churn_change_dates(change_feed(spark, source_dir))
+
+
 def data_quality_history_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Failures of every declared quality rule at each month end, from the state rebuilt from the feed."""
     changes = change_feed(spark, source_dir)

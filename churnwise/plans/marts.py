@@ -34,6 +34,7 @@ from churnwise.plans.publish import (
     stored_versions,
     table_source,
 )
+from churnwise.session import fresh_path
 from churnwise.sources.files import in_parts, read_quality_rules, read_subscribers, read_subscribers_jdbc, table_path
 
 
@@ -191,10 +192,23 @@ def quality_relations(spark: SparkSession, source_dir: str) -> dict[str, DataFra
     }
 
 
+def relations_of(raw: DataFrame, dim: DataFrame) -> dict[str, DataFrame]:
+    """The relations that quality rules name, all but the raw one taken from the dimension."""
+    staged = dim.withColumn("_loaded_at", F.col("updated_at"))
+    built = {"staged": staged, "enriched": staged, "dimension": dim, "fact": churn_events(dim)}
+    return {"raw": raw, **built, "segments": churn_by_segment(dim), "services": service_adoption(dim)}
+
+
 def quality_report_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Evaluate every declared quality rule on the raw and built relations."""
+    """Evaluate every declared quality rule on the raw and built relations.
+
+    The dimension, which has the staged and the enriched columns too, is built and
+    written once; the other relations are read from it.
+    """
     rules = read_quality_rules(spark, table_path(source_dir, "quality_rules"))
-    return quality.quality_report(quality_relations(spark, source_dir), rules)
+    path = fresh_path(spark, "checked_dimension")
+    built_dimension(spark, source_dir).write.parquet(path)
+    return quality.quality_report(relations_of(raw_subscribers(spark, source_dir), spark.read.parquet(path)), rules)
 
 
 def built_relation(spark: SparkSession, source_dir: str, relation: str) -> DataFrame:
