@@ -205,16 +205,20 @@ def change_rule_failures(changes: DataFrame) -> list[tuple[str, Column]]:
     ]
 
 
+def invalid_changes(changes: DataFrame) -> DataFrame:
+    """Deliveries that fail a rule, whole and without exact repeats, with their ``reasons``."""
+    reasons = F.array_compact(F.array(*[F.when(cond, F.lit(reason)) for reason, cond in change_rule_failures(changes)]))
+    return changes.withColumn("reasons", reasons).where(F.size("reasons") > 0).distinct()
+
+
 def validate_changes(changes: DataFrame) -> DataFrame:
     """One row per distinct (change_id, received_at, reason) for each failed delivery rule."""
-    reasons = F.filter(
-        F.array(*[F.when(cond, F.lit(reason)) for reason, cond in change_rule_failures(changes)]),
-        lambda x: x.isNotNull(),
-    )
-    return (
-        changes.select("change_id", "received_at", F.explode(reasons).alias("reason"))
-        .dropDuplicates(["change_id", "received_at", "reason"])
-    )
+    return reasons_of(invalid_changes(changes))
+
+
+def reasons_of(invalid: DataFrame) -> DataFrame:
+    """One row per distinct (change_id, received_at, reason) of invalid deliveries."""
+    return invalid.select("change_id", "received_at", F.explode("reasons").alias("reason")).distinct()
 
 
 def valid_changes(changes: DataFrame) -> DataFrame:

@@ -112,6 +112,18 @@ def load_rules(rules: DataFrame) -> list[Rule]:
     return out
 
 
+def breaks_rule(rule: Rule) -> Column:
+    """Whether a row breaks a rule that concerns no other row; never NULL."""
+    column = F.col(rule.column_name)
+    if rule.kind == "not_null":
+        return column.isNull()
+    if rule.kind == "accepted_range":
+        return out_of_range(column, rule.min_value, rule.max_value)
+    if rule.kind == "accepted_values":
+        return F.coalesce(~_as_text(column).isin(*_accepted(rule.accepted_values or ())), F.lit(False))
+    raise ValueError(f"rule kind {rule.kind!r} concerns other rows too")
+
+
 def violations(relations: Mapping[str, DataFrame], rule: Rule) -> DataFrame:
     """The violating rows (or values) of one rule."""
     df = relations[rule.relation]

@@ -67,10 +67,10 @@ def late_change_report_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def validate_changes_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Write valid deliveries to one table and the reasons against the others to a quarantine table; return that one."""
-    changes = change_feed(spark, source_dir)
-    Publisher(spark).publish_extra_table("staging", "valid_changes", ch.valid_changes(changes))
-    return Publisher(spark).publish_extra_table("staging", "quarantined_changes", ch.validate_changes(changes))
+    """Write valid deliveries to one table and the others, with the reasons, to a quarantine table; return one row per reason."""
+    changes, pub = change_feed(spark, source_dir), Publisher(spark)
+    pub.publish_extra_table("staging", "valid_changes", ch.valid_changes(changes))
+    return ch.reasons_of(pub.publish_extra_table("staging", "quarantined_changes", ch.invalid_changes(changes)))
 
 
 def top_changing_customers_job(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnwise.functions.time import instant_literal, micros_of
-from churnwise.operators.changes import last_state, valid_changes, validate_changes
+from churnwise.operators.changes import invalid_changes, last_state, valid_changes
 from churnwise.operators.events import churn_events
 from churnwise.plans.feed import change_feed
 from churnwise.plans.marts import built_dimension
@@ -40,17 +40,17 @@ def nightly_update(spark: SparkSession, source_dir: str, cutoff: datetime, publi
     state, rejected = f"last_changes_{feed_id}", f"rejected_changes_{feed_id}"
     since = table_source(spark, f"`{database}`.`{state}`")
     new = change_feed(spark, source_dir).where(F.col("received_at") <= instant_literal(cutoff))
-    reasons, valid = validate_changes(new), valid_changes(new).select("customerID", "change_id", "changed_at", "received_at", "op", *RAW_ATTRIBUTES)
+    invalid, valid = invalid_changes(new), valid_changes(new).select("customerID", "change_id", "changed_at", "received_at", "op", *RAW_ATTRIBUTES)
     if since:
         after = F.col("received_at") > F.timestamp_micros(F.lit(int(since)))
-        reasons = reasons.where(after).unionByName(spark.table(f"`{database}`.`{rejected}`")).distinct()
+        invalid = invalid.where(after).unionByName(spark.table(f"`{database}`.`{rejected}`")).distinct()
         valid = valid.where(after).unionByName(spark.table(f"`{database}`.`{state}`"))
     path = fresh_path(spark, "nightly")
     last_deliveries(valid).write.parquet(path)
     latest = spark.read.parquet(path)
 
     version = source_version(spark, table_path(source_dir, "subscribers"))
-    publisher.publish_extra_table("marts", rejected, reasons)
+    publisher.publish_extra_table("marts", rejected, invalid)
     dim = publisher.publish("dim_customers", merged_dimension(built_dimension(spark, source_dir), latest), version)
     publisher.publish_views()
     publisher.publish("fct_churn_events", churn_events(dim))

@@ -4,25 +4,46 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnwise.operators.cleaning import quarantine_subscribers, stage_subscribers
+from churnwise.operators.cleaning import quarantine_reason, stage_subscribers
 from churnwise.operators.dimension import DIMENSION_COLUMNS, customer_dimension
 from churnwise.operators.features import enrich_subscribers
-from churnwise.operators.quality import load_rules, violations
+from churnwise.operators.quality import Rule, breaks_rule, load_rules, violations
 from churnwise.plans.marts import quality_relations, raw_subscribers
 from churnwise.plans.publish import Publisher
+from churnwise.session import fresh_path
 from churnwise.sources.files import read_quality_rules, table_path
 
-JUDGED = ("raw", "staged", "enriched", "dimension")
+BUILT = ("staged", "enriched", "dimension")
 
 
-def with_raw_row(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The distinct raw rows and their dimension rows, each with the whole raw row in ``source_row``."""
-    rows = raw.distinct().withColumn("source_row", F.struct(*raw.columns))
+def dimension_with_raw_row(rows: DataFrame) -> DataFrame:
+    """The dimension rows of raw rows that carry themselves in ``source_row``."""
     keep = ("source_row",)
-    return rows, customer_dimension(enrich_subscribers(stage_subscribers(rows, keep=keep), keep=keep), keep=keep)
+    return customer_dimension(enrich_subscribers(stage_subscribers(rows, keep=keep), keep=keep), keep=keep)
+
+
+def _broken_by(judged: DataFrame, rules: list[Rule], others: dict[str, DataFrame]) -> list[DataFrame]:
+    """Rows of one relation with the rules they break: one pass for each row's own values, one aggregate for all unique ones."""
+
+    def named(rule: Rule) -> list[Column]:
+        return [F.lit(rule.rule_id).cast("bigint").alias("rule_id"), F.lit(f"{rule.kind} {rule.column_name}").alias("reason")]
+
+    own = [F.when(breaks_rule(r), F.struct(*named(r))) for r in rules if r.kind not in ("unique", "relationship")]
+    unique = [F.struct(*named(r), F.col(r.column_name).cast("string").alias("value")) for r in rules if r.kind == "unique"]
+    found = []
+    if own:
+        found.append(judged.select("source_row", F.explode(F.array_compact(F.array(*own))).alias("rule")).select("source_row", "rule.*"))
+    if unique:
+        values = judged.select("source_row", F.inline(F.array(*unique))).where("value IS NOT NULL")
+        repeated = values.groupBy("rule_id", "value").count().where("count > 1").select("rule_id", "value")
+        found.append(values.join(repeated, ["rule_id", "value"], "left_semi").select("source_row", "rule_id", "reason"))
+    for rule in rules:
+        if rule.kind == "relationship":
+            found.append(violations({**others, rule.relation: judged}, rule).select("source_row", *named(rule)))
+    return found
 
 
 def broken_rules(rows: DataFrame, dim: DataFrame, others: dict[str, DataFrame], rules: DataFrame) -> DataFrame:
@@ -32,25 +53,19 @@ def broken_rules(rows: DataFrame, dim: DataFrame, others: dict[str, DataFrame],
     those relations too.  ``others`` are the relations that rules may refer to.
     Rows that can't be staged have no rule_id, but the reason.
     """
-    own = {"raw": rows, **dict.fromkeys(JUDGED[1:], dim.withColumn("_loaded_at", F.col("updated_at")))}
-    bad = quarantine_subscribers(rows).select("customerID", "TotalCharges", "reason").distinct()
-    same = rows["customerID"].eqNullSafe(bad["customerID"]) & (rows["TotalCharges"] == bad["TotalCharges"])
-    found = [rows.join(bad, same).select("source_row", F.lit(None).cast("bigint").alias("rule_id"), "reason")]
-    for rule in load_rules(rules):
-        if rule.relation not in own:
-            continue
-        judged = own[rule.relation]
-        failing = violations({**others, rule.relation: judged}, rule)
-        if rule.kind in ("unique", "accepted_values"):
-            failing = judged.join(failing.select("value"), F.col(rule.column_name).cast("string") == F.col("value"), "left_semi")
-        found.append(failing.select("source_row", F.lit(rule.rule_id).cast("bigint").alias("rule_id"), F.lit(f"{rule.kind} {rule.column_name}").alias("reason")))
-    return reduce(DataFrame.unionByName, found)
+    unstaged = rows.select("source_row", F.lit(None).cast("bigint").alias("rule_id"), quarantine_reason(rows).alias("reason"))
+    declared = load_rules(rules)
+    found = [unstaged.where("reason IS NOT NULL"), *_broken_by(rows, [r for r in declared if r.relation == "raw"], others)]
+    built = dim.withColumn("_loaded_at", F.col("updated_at"))
+    return reduce(DataFrame.unionByName, found + _broken_by(built, [r for r in declared if r.relation in BUILT], others))
 
 
 def publish_trusted_customers_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write the raw rows set aside, with each rule broken, and the dimension of the rest; return that one."""
-    pub = Publisher(spark)
-    rows, dim = with_raw_row(raw_subscribers(spark, source_dir))
+    pub, raw, path = Publisher(spark), raw_subscribers(spark, source_dir), fresh_path(spark, "distinct_subscribers")
+    raw.distinct().withColumn("source_row", F.struct(*raw.columns)).write.parquet(path)
+    rows = spark.read.parquet(path)
+    dim = dimension_with_raw_row(rows)
     rules = read_quality_rules(spark, table_path(source_dir, "quality_rules"))
     broken = broken_rules(rows, dim, quality_relations(spark, source_dir), rules)
     aside = pub.publish_extra_table("marts", "untrusted_subscribers", broken)
