@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from churnwise.operators import changes as ch
 from churnwise.operators import feed, history
+from churnwise.operators.extract_changes import as_changes, compared_customers
 from churnwise.operators.change_dates import churn_change_dates
 from churnwise.operators.quality_history import quality_history, relations_over_time
 from churnwise.operators.snapshots import month_span, monthly_states
@@ -16,6 +17,7 @@ from churnwise.plans.incremental import LandingTable
 from churnwise.plans.marts import built_dimension, raw_subscribers
 from churnwise.plans.merge import merge_changes_into_dimension
 from churnwise.plans.publish import FEED_DATABASE, Publisher, publish_table, source_version, table_source
+from churnwise.schema import RAW_ATTRIBUTES
 from churnwise.session import fresh_path
 from churnwise.sources.files import read_changes, read_quality_rules, table_path
 
@@ -133,6 +135,19 @@ def segment_churn_trend_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return history.segment_churn_trend(change_feed(spark, source_dir))
 
 
+def changes_from_extract_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write what changed between the feed's state and the extract as change records; return customer, op and attributes.
+
+    Customers set aside go to a table of their own, with the reason.
+    """
+    changes, pub, path = change_feed(spark, source_dir), Publisher(spark), fresh_path(spark, "compared_customers")
+    compared_customers(raw_subscribers(spark, source_dir), changes).write.parquet(path)
+    found = spark.read.parquet(path)
+    last_id = changes.agg(F.max("change_id")).first()[0] or 0
+    pub.publish_extra_table("staging", "extract_set_aside", found.where("reason IS NOT NULL").select("customerID", "reason"))
+    return pub.publish_extra_table("staging", "extract_changes", as_changes(found, last_id)).select("customerID", "op", *RAW_ATTRIBUTES)
+
+
 def churn_change_dates_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Runs of weeks in which each segment's churn rate kept one level."""
     return churn_change_dates(change_feed(spark, source_dir))

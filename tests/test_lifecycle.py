@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, DataFrameReader
 
 from churnwise.operators.changes import deduplicate_changes
 from churnwise.operators.cleaning import quarantine_subscribers, stage_subscribers
+from churnwise.operators.extract_changes import compared_customers
 from churnwise.plans import feed, marts, nightly
 from churnwise.plans.incremental import LandingTable
 from churnwise.plans.publish import Publisher, remove_old_versions, stored_versions
@@ -77,3 +78,14 @@ def test_total_charges_too_large_to_type_are_set_aside(spark):
     raw = raw_frame(spark, [base, variant(base, customerID="G0", TotalCharges="123456789012.5")])
     assert [tuple(r) for r in quarantine_subscribers(raw).collect()] == [("G0", "123456789012.5", "total_charges_too_large")]
     assert stage_subscribers(raw).count() == 1
+
+
+def test_extract_changes_lead_to_the_extract(spark):
+    folder = data_dir("odd")
+    changes, raw = feed.change_feed(spark, folder), marts.raw_subscribers(spark, folder)
+    feed.changes_from_extract_job(spark, folder)
+    found, aside = spark.table("analytics_staging.extract_changes"), spark.table("analytics_staging.extract_set_aside")
+    after = changes.unionByName(found)
+    left = compared_customers(raw, after)
+    assert found.count() > 0 and left.where("op IS NOT NULL").isEmpty()
+    assert same_rows(left.where("reason IS NOT NULL").select("customerID", "reason"), aside)

@@ -46,6 +46,7 @@ JOBS = {
     "signup_cohort_retention": feed.signup_cohort_retention_job,
     "segment_churn_trend": feed.segment_churn_trend_job,
     "risk_label_migration": feed.risk_label_migration_job,
+    "changes_from_extract": feed.changes_from_extract_job,
     "churn_by_segment_pairs": reports.churn_by_segment_pairs_job,
     "churn_cube": reports.churn_cube_job,
     "revenue_summary_by_contract": reports.revenue_summary_by_contract_job,
