@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from churnwise.operators import changes as ch
 from churnwise.operators import feed, history
+from churnwise.functions.time import MICROS_PER_DAY, month_end_micros
+from churnwise.operators.month_close import month_close_restatements, month_closes
 from churnwise.operators.extract_changes import as_changes, compared_customers
 from churnwise.operators.change_dates import churn_change_dates
 from churnwise.operators.quality_history import quality_history, relations_over_time
@@ -16,7 +18,7 @@ from churnwise.operators.snapshots import month_span, monthly_states
 from churnwise.plans.incremental import LandingTable
 from churnwise.plans.marts import built_dimension, raw_subscribers
 from churnwise.plans.merge import merge_changes_into_dimension
-from churnwise.plans.publish import FEED_DATABASE, Publisher, publish_table, source_version, table_source
+from churnwise.plans.publish import FEED_DATABASE, Publisher, layer_database, publish_table, source_id, source_version, table_source
 from churnwise.schema import RAW_ATTRIBUTES
 from churnwise.session import fresh_path
 from churnwise.sources.files import read_changes, read_quality_rules, table_path
@@ -148,6 +150,25 @@ def changes_from_extract_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return pub.publish_extra_table("staging", "extract_changes", as_changes(found, last_id)).select("customerID", "op", *RAW_ATTRIBUTES)
 
 
+def month_close_restatements_job(spark: SparkSession, source_dir: str, grace_days: int = 0) -> DataFrame:
+    """Close each month's recurring revenue once and compare it with what all changes give now.
+
+    A month is stored when deliveries from after its closing have arrived; later
+    runs add months and leave the stored ones as they are.
+    """
+    changes, pub = change_feed(spark, source_dir), Publisher(spark)
+    name = f"month_closes_{source_id(table_path(source_dir, 'subscriber_changes'))}_{grace_days}"
+    table = f"`{layer_database('marts')}`.`{name}`"
+    closes = month_closes(changes, grace_days)
+    newest = changes.agg(F.max(F.unix_micros("received_at"))).first()[0] or 0
+    closed = closes.where(month_end_micros("month") + grace_days * MICROS_PER_DAY <= newest)
+    if spark.catalog.tableExists(table):
+        stored = spark.table(table)
+        closed = stored.unionByName(closed.join(stored, "month", "left_anti"))
+    stored = pub.publish_extra_table("marts", name, closed)
+    return month_close_restatements(changes, stored.unionByName(closes.join(stored, "month", "left_anti")), grace_days)
+
+
 def churn_change_dates_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Runs of weeks in which each segment's churn rate kept one level."""
     return churn_change_dates(change_feed(spark, source_dir))
