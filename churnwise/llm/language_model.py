@@ -1,35 +1,41 @@
 """Text scores under a hierarchical Pitman-Yor language model and an add-one unigram model.
 
-Every word is a context with a restaurant for what follows it, and every word is a
-dish of its own.  All these restaurants share one parent, whose customers are their
-tables.  Pairs of neighbouring words are counted, seated and looked up as tables of
-the cluster, so what the model knows grows with the texts it learns from.
+Every word is a context with a restaurant for what follows it.  All these restaurants
+share one parent, whose customers are their tables.  In the parent a common word is a
+dish of its own; rarer words of about the same count share a dish in equal parts.
+
+Texts are read once, in chunks.  A chunk sends each of its distinct words, and later
+each distinct pair of neighbours, to the bucket that adds up all chunks' counts, and
+gets back what the bucket knows of them.  These exchanges carry compressed arrays, so a
+word or pair costs each chunk one entry however often it occurs there.
 """
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Iterable, Iterator
+import re
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from itertools import repeat
+from itertools import batched, groupby
 
 import numpy as np
 import pyarrow as pa
 import xxhash
+import zstandard
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnwise.llm.frames import checkpointed, texts_of
+from churnwise.llm.frames import checkpointed
 
 END = b"\n"  # the end of a text, and what stands before its first word; no word is like it
+SPACE = re.compile(rb"[ \t-\r]")
+PIECE_BYTES = 1 << 20  # text that is split into words at once
+CHUNK_TOKENS = 1_000_000  # a chunk ends with the text that reaches this
+BUCKET_TOKENS = 2_000_000
+LEAST_BUCKETS = 32
 KNOWN_SHARE = 2**-18  # share of all tokens that sends a word's values to every task: at most 262,144 are
-HELD_WORDS = 250_000  # distinct words that a task counts, or whose keys it remembers, at once
-HELD_ROWS = 200_000  # pairs of words that a task holds before it hands them on
-ALONE, OWN = -1, -2  # stand in place of the word before: for a word's own values, and for a text's own row
+CLASSES = 512  # classes of word counts: each count below 16, then eight for each doubling
 BURN_IN, SWEEPS = 10, 20
-EXCHANGES = 2  # times that the parent takes in the tables of all contexts before the last seating
-PARENT_PASSES = 3  # passes over the parent's dishes, each from the last one's total of tables
 STRENGTH = 1.0
 EXACT_CUSTOMERS = 64  # customers of a dish whose tables are drawn from their exact distribution
 
@@ -82,255 +88,386 @@ class Seating:
         return tables
 
 
-def whole_contexts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
-    """Rows sorted by their first column, in tables that never part the rows of one value."""
-    waiting: list[pa.RecordBatch] = []
-    for batch in batches:
-        if batch.num_rows:
-            before = batch.column(0).to_numpy()
-            last = int(np.searchsorted(before, before[-1]))
-            if waiting and (last or waiting[-1].column(0)[-1].as_py() != before[0]):
-                yield pa.Table.from_batches([*waiting, batch.slice(0, last)])
-                waiting = []
-            elif last:
-                yield pa.Table.from_batches([batch.slice(0, last)])
-            waiting.append(batch.slice(last))
-    if waiting:
-        yield pa.Table.from_batches(waiting)
-
-
-def seat_contexts(pairs: DataFrame, discount: float, sweeps: int) -> DataFrame:
-    """Seat the restaurants of all contexts (``pairs``: before, word, times, chance under the parent).
-
-    A row without a word stands for as many words that followed the context once:
-    each has its one table.  Columns: before, word, tables (of the last sweep), and
-    as means over ``sweeps`` after burn-in the log10 of what the pair adds to the
-    chance that the context hands down (gain) and of the share it hands down (rest).
-    """
+def pack(values: np.ndarray) -> bytes:
+    """A compressed array: all first bytes of its values, then all second ones, and so on."""
+    return zstandard.compress(np.ascontiguousarray(values.view(np.uint8).reshape(len(values), values.itemsize).T).tobytes(), 1)
 
-    def seat(batches: Iterator[pa.RecordBatch]) -> Iterable[pa.RecordBatch]:
-        for rows in whole_contexts(batches):
-            before, times = rows["before"].to_numpy(), rows["times"].to_numpy().astype(float)
-            several = rows["word"].is_valid().to_numpy()
-            chance = rows["chance"].fill_null(1.0).to_numpy()
-            seating = Seating(discount, np.random.default_rng([7, int(before[0]) & (2**63 - 1)]))
-            context = np.cumsum(np.r_[0, before[1:] != before[:-1]])
-            tables = np.where(several, 1.0, times)
-            free = np.flatnonzero(several & (times > 1))
-            mean = np.zeros(len(tables))
-            for sweep in range(BURN_IN + sweeps):
-                if free.size:
-                    others = np.bincount(context, tables)[context[free]] - tables[free]
-                    tables[free] = seating.draw(times[free], others, chance[free])
-                if sweep >= BURN_IN:
-                    mean += tables / sweeps
-            handed = STRENGTH + discount * np.bincount(context, mean)[context]
-            gain = np.log10(1 + (times - discount * mean) / (handed * chance))
-            rest = np.log10(handed / (STRENGTH + np.bincount(context, times)[context]))
-            columns = [rows["before"], rows["word"], pa.array(tables.astype(np.int64)), pa.array(gain), pa.array(rest)]
-            yield from pa.table(columns, names=["before", "word", "tables", "gain", "rest"]).to_batches(50_000)
-
-    dealt = pairs.select("before", "word", "times", "chance").repartition("before").sortWithinPartitions("before", "word")
-    return dealt.mapInArrow(seat, "before bigint, word bigint, tables bigint, gain double, rest double")
-
-
-def seat_parent(tables: DataFrame, distinct: int, discount: float) -> tuple[DataFrame, float]:
-    """The chance of each word under the parent, and of an unknown one, from the tables (word, tables) of all contexts."""
-    customers = checkpointed(tables.groupBy("word").agg(F.sum("tables").alias("customers")))
-    served = float(customers.agg(F.coalesce(F.sum("customers"), F.lit(0))).first()[0])
-    base, total = 1.0 / (distinct + 1), float(distinct)
-
-    def seated_from(total: float) -> DataFrame:
-        def seat(batches: Iterator[pa.RecordBatch]) -> Iterable[pa.RecordBatch]:
-            for batch in batches:
-                if batch.num_rows:
-                    held = batch.column(1).to_numpy().astype(float)
-                    seating = Seating(discount, np.random.default_rng([7, batch.column(0)[0].as_py() & (2**63 - 1)]))
-                    own, mean = np.minimum(held, 1.0), np.zeros(len(held))
-                    for _ in range(BURN_IN):
-                        own = seating.draw(held, np.maximum(0.0, total - own), np.full(len(held), base))
-                        mean += own / BURN_IN
-                    yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(mean)], names=["word", "customers", "tables"])
-
-        return customers.mapInArrow(seat, "word bigint, customers bigint, tables double")
-
-    for _ in range(PARENT_PASSES):
-        seated = checkpointed(seated_from(total))
-        total = float(seated.agg(F.coalesce(F.sum("tables"), F.lit(0.0))).first()[0])
-    new = (STRENGTH + discount * total) * base
-    chance = (F.col("customers") - discount * F.col("tables") + new) / (STRENGTH + served)
-    return seated.select("word", chance.alias("chance")), new / (STRENGTH + served)
-
-
-class WordKeys(dict):
-    """Keys of words: their place among the known ones, else a hash that is remembered for a while."""
-
-    def __init__(self, known: dict[bytes, int]):
-        super().__init__(known)
-        self.known = known
 
-    def __missing__(self, word: bytes) -> int:
-        if len(self) > len(self.known) + HELD_WORDS:
-            self.clear()
-            self.update(self.known)
-        key = self[word] = int.from_bytes(xxhash.xxh64_digest(word, 42), "big", signed=True)  # as Spark's xxhash64
-        return key
+def unpack(data: bytes, kind: type) -> np.ndarray:
+    size = np.dtype(kind).itemsize
+    planes = np.frombuffer(zstandard.decompress(data), np.uint8).reshape(size, -1)
+    return np.ascontiguousarray(planes.T).reshape(-1).view(kind)
 
-    def of(self, words: list[bytes]) -> np.ndarray:
-        return np.fromiter(map(self.__getitem__, words), np.int64, len(words))
 
+def pack_sorted(values: np.ndarray) -> bytes:
+    """Like ``pack``, for sorted integers: only their steps are kept."""
+    return pack(np.diff(values, prepend=values.dtype.type(0)))
 
-@dataclass
-class LanguageModel:
-    """What scoring needs: bounded tables for every task, all else as a table of the cluster."""
 
-    values: DataFrame  # before, word, count, value: gains of pairs, and with ALONE before them the words' own values
-    tokens: int
-    distinct: int
-    known: dict[bytes, int]  # position of a word in the arrays below
-    log_count: np.ndarray
-    log_alone: np.ndarray  # log10 of a word's chance under the parent times the share it hands down as a context
-    log_unknown: float
+def unpack_sorted(data: bytes) -> np.ndarray:
+    return np.cumsum(unpack(data, np.int64))
 
 
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterable[pa.RecordBatch]:
-    counter: Counter[bytes] = Counter()
+def rows_of(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+    """Rows as Python values, one at a time; lists stay Arrow arrays."""
+    for batch in batches:
+        for row in zip(*batch.columns, strict=True):
+            yield tuple(value.values if isinstance(value, pa.ListScalar) else value.as_py() for value in row)
 
-    def handed_on():
-        return pa.table({"word": pa.array(counter.keys(), pa.binary()), "times": pa.array(counter.values(), pa.int64())}).to_batches(50_000)
 
-    for batch in batches:
-        for text in batch.column(0):
-            counter.update(words_of(text.as_py()))
-            if len(counter) > HELD_WORDS:
-                yield from handed_on()
-                counter.clear()
-    yield from handed_on()
-
-
-def learn_language_model(docs: DataFrame, text_col: str = "text") -> LanguageModel:
-    """Count every word of every text, and seat the customers of all restaurants."""
-    texts = docs.select(F.coalesce(text_col, F.lit("")).alias("text"))
-    counts = checkpointed(texts.mapInArrow(_count_words, "word binary, times bigint").groupBy("word").agg(F.sum("times").alias("times")))
-    total = [F.coalesce(F.sum(c), F.lit(0)) for c in (F.col("times"), F.lit(1), (F.col("times") == 1).cast("int"), (F.col("times") == 2).cast("int"))]
-    tokens, distinct, once, twice = counts.agg(*total).first()
-    discount = min(0.95, max(0.05, once / (once + 2 * twice))) if once else 0.5
-    common = counts.where(F.col("times") >= KNOWN_SHARE * tokens).orderBy(F.desc("times"), "word").toPandas()
-    known = {bytes(word): place for place, word in enumerate(common["word"])}
-    sent = spark_broadcast(docs, known)
-
-    def follow(batches: Iterator[pa.RecordBatch]) -> Iterable[pa.RecordBatch]:
-        keys = WordKeys(sent.value)
+def batches_of(rows: Iterable[tuple], columns: dict[str, pa.DataType]) -> Iterator[pa.RecordBatch]:
+    for some in batched(rows, 64):
+        arrays = [pa.array(column, kind) for column, kind in zip(zip(*some, strict=True), columns.values(), strict=True)]
+        yield pa.RecordBatch.from_arrays(arrays, names=list(columns))
+
+
+class Numbers(dict):
+    """Numbers words in the order in which they are first met."""
+
+    def __missing__(self, word: bytes) -> int:
+        number = self[word] = len(self)
+        return number
+
+    def of(self, text: str) -> np.ndarray:
+        data, start, parts = text.encode().lower(), 0, []
+        while start < len(data):
+            border = SPACE.search(data, start + PIECE_BYTES)
+            end = border.start() if border else len(data)
+            parts.append(np.fromiter(map(self.__getitem__, data[start:end].split()), np.int32))
+            start = end
+        return np.concatenate([*parts, np.zeros(1, np.int32)])  # the end has number 0
+
+
+def read_chunks(texts: DataFrame) -> DataFrame:
+    """Texts (doc_id, text, learn) as chunks of numbered words; every text is whole in one chunk."""
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterable[pa.RecordBatch]:
+        chunk, held, numbers, docs = TaskContext.get().partitionId() << 32, 0, Numbers({END: 0}), []
+
+        def finished() -> pa.RecordBatch:
+            ids, learn, tokens = zip(*docs, strict=True)
+            lengths, learn = np.array([len(t) for t in tokens]), np.array(learn)
+            words = np.fromiter(map(xxhash.xxh64_intdigest, numbers), np.uint64, len(numbers)).view(np.int64)
+            row = [chunk, -1, list(ids), pack(learn), pack(lengths), pack(words), pack(np.concatenate(tokens)), int(lengths[learn].sum()), int(lengths.sum())]
+            kinds = [pa.int64(), pa.int32(), pa.list_(id_kind), *[pa.binary()] * 4, pa.int64(), pa.int64()]
+            names = ["chunk", "part", "ids", "learn", "lengths", "words", "tokens", "trained", "size"]
+            return pa.RecordBatch.from_arrays([pa.array([v], k) for v, k in zip(row, kinds, strict=True)], names=names)
+
         for batch in batches:
-            for text in batch.column(0):
-                served = keys.of([END, *words_of(text.as_py())])
-                yield pa.RecordBatch.from_arrays([pa.array(served[:-1]), pa.array(served[1:])], names=["before", "word"])
-
-    pairs = checkpointed(texts.mapInArrow(follow, "before bigint, word bigint").groupBy("before", "word").agg(F.count("*").alias("times")))
-    single = pairs.where("times = 1")
-    followed_once = single.groupBy("before").agg(F.lit(None).cast("bigint").alias("word"), F.count("*").alias("times"))
-    several = checkpointed(pairs.where("times > 1").unionByName(followed_once))
-    single_tables = checkpointed(single.groupBy("word").agg(F.count("*").alias("tables")))
-    parent, unknown = seat_parent(pairs.select("word", F.lit(1).alias("tables")), distinct, discount)
-    for _ in range(EXCHANGES):
-        seated = seat_contexts(several.join(parent, "word", "left"), discount, 1)
-        parent, unknown = seat_parent(seated.where("word is not null").select("word", "tables").unionByName(single_tables), distinct, discount)
-
-    seated = checkpointed(seat_contexts(pairs.join(parent, "word"), discount, SWEEPS).drop("tables"))
-    rests = seated.groupBy(F.col("before").alias("word")).agg(F.first("rest").alias("rest"))
-    alone = checkpointed(parent.join(rests, "word").select("word", (F.log10("chance") + F.col("rest")).alias("value")))
-    log_alone = np.zeros(len(known))
-    for word, value in alone.where(F.col("word").between(0, len(known) - 1)).collect():
-        log_alone[word] = value
-    rare = counts.where(F.col("times") < KNOWN_SHARE * tokens).select(F.xxhash64("word").alias("word"), F.col("times").alias("count"))
-    words = rare.join(alone, "word").select(F.lit(ALONE).cast("bigint").alias("before"), "word", "count", "value")
-    gains = seated.select("before", "word", F.lit(None).cast("bigint").alias("count"), F.col("gain").alias("value"))
-    return LanguageModel(
-        values=words.unionByName(gains),
-        tokens=tokens,
-        distinct=distinct,
-        known=known,
-        log_count=np.log10(common["times"].to_numpy(dtype=float) + 1),
-        log_alone=log_alone,
-        log_unknown=float(np.log10(unknown)),
+            id_kind = batch.schema.types[0]
+            for doc_id, text, learn in zip(*batch.columns, strict=True):
+                docs.append((doc_id.as_py(), learn.as_py(), numbers.of(text.as_py())))
+                held += len(docs[-1][2])
+                if held >= CHUNK_TOKENS:
+                    yield finished()
+                    chunk, held, numbers, docs = chunk + 1, 0, Numbers({END: 0}), []
+        if docs:
+            yield finished()
+
+    id_type = texts.schema["doc_id"].dataType.simpleString()
+    return texts.mapInArrow(
+        read, f"chunk bigint, part int, ids array<{id_type}>, learn binary, lengths binary, words binary, tokens binary, trained bigint, size bigint"
     )
 
 
-def spark_broadcast(df: DataFrame, value: object):
-    """Send a value of bounded size to every executor once."""
-    return df.sparkSession.sparkContext.broadcast(value)
+def count_classes(counts: np.ndarray) -> np.ndarray:
+    """The class of each word count: itself below 16, then eight classes for each doubling."""
+    return np.where(counts < 16, counts, 16 + (8 * np.log2(np.maximum(counts, 16) / 16)).astype(np.int64))
 
 
-def score_texts(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """log10 probabilities of every whole text, one row per input row.
+def bucket_of(keys: np.ndarray, buckets: int) -> np.ndarray:
+    return (keys.view(np.uint64) % np.uint64(buckets)).astype(np.int64)
 
-    Columns: doc_id, n_tokens (words and the end), n_known (tokens seen in
-    training), base_score (add-one unigrams) and score (the Pitman-Yor model).
-    Words that every task knows are scored at once; the others and all pairs of
-    neighbours are looked up by a join.  A null text counts as empty: one token, its end.
-    """
-    tables = spark_broadcast(docs, (model.known, model.log_count, model.log_alone))
-    texts = texts_of(docs, id_col, text_col)
-    id_type = texts.schema["doc_id"].dataType.simpleString()
-    names = ["row", "doc_id", "before", "word", "times", "n_tokens", "n_known", "base", "score"]
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterable[pa.RecordBatch]:
-        known, log_count, log_alone = tables.value
-        keys = WordKeys(known)
-        row = TaskContext.get().partitionId() << 40
-        for batch in batches:
-            own, sought, held = [], [], 0
-            for text in batch.column(1):
-                row += 1
-                served = keys.of([END, *words_of(text.as_py())])
-                words, place = np.unique(served, return_inverse=True)
-                cells, times = np.unique(place[:-1] * len(words) + place[1:], return_counts=True)
-                tokens = served[1:]
-                found = tokens[(tokens >= 0) & (tokens < len(known))]
-                rare, rare_times = np.unique(tokens[(tokens < 0) | (tokens >= len(known))], return_counts=True)
-                # The text's own row has a key that is no pair, so that these rows spread over all tasks.
-                own.append((row, OWN, row, 0, len(tokens), len(found), log_count[found].sum(), log_alone[found].sum()))
-                before = np.r_[words[cells // len(words)], np.full(len(rare), ALONE)]
-                sought.append((np.full(len(before), row), before, np.r_[words[cells % len(words)], rare], np.r_[times, rare_times]))
-                held += len(before)
-                if held > HELD_ROWS:
-                    yield looked_up(sought, batch.schema.types[0])
-                    sought, held = [], 0
-            if own:
-                yield looked_up(sought, batch.schema.types[0])
-                first, *others = (pa.array(column) for column in zip(*own, strict=True))
-                yield pa.RecordBatch.from_arrays([first, batch.column(0), *others], names=names)
-
-    def looked_up(sought: list[tuple], id_kind: pa.DataType) -> pa.RecordBatch:
-        row, *others = (np.concatenate([np.empty(0, np.int64), *column]) for column in (zip(*sought, strict=True) if sought else [()] * 4))
-        none, zero = np.zeros(len(row), np.int64), np.zeros(len(row))
-        return pa.RecordBatch.from_arrays([pa.array(row), pa.nulls(len(row), id_kind), *map(pa.array, (*others, none, none, zero, zero))], names=names)
-
-    parts = texts.mapInArrow(score, f"row bigint, doc_id {id_type}, before bigint, word bigint, times bigint, n_tokens bigint, n_known bigint, base double, score double")
-    joined = parts.join(model.values, ["before", "word"], "left")
-    missed = F.when(F.col("before") == ALONE, model.log_unknown).otherwise(0.0)
-    sums = joined.groupBy("row").agg(
-        F.max("doc_id").alias("doc_id"),
-        F.sum("n_tokens").alias("n_tokens"),
-        F.sum(F.col("n_known") + F.when(F.col("count").isNotNull(), F.col("times")).otherwise(0)).alias("n_known"),
-        F.sum(F.col("base") + F.col("times") * F.log10(F.coalesce("count", F.lit(0)) + 1)).alias("base"),
-        F.sum(F.col("score") + F.col("times") * F.coalesce("value", missed)).alias("score"),
+def blocks(bucket: np.ndarray) -> Iterator[tuple[int, slice]]:
+    """Each value of a sorted array with the slice that holds it."""
+    starts = np.flatnonzero(np.diff(bucket, prepend=-1))
+    for start, end in zip(starts, [*starts[1:], len(bucket)], strict=True):
+        yield int(bucket[start]), slice(start, end)
+
+
+@dataclass
+class Words:
+    """What every task knows of the words; its size is bounded."""
+
+    buckets: int
+    tokens: int
+    distinct: int
+    known: np.ndarray  # sorted keys of common words; dishes below len(known) are theirs, the others classes of counts
+    times: np.ndarray  # their counts
+    dish_words: np.ndarray  # words that share each dish; the class of count 0 stands for one unknown word
+
+
+@dataclass
+class Parent:
+    """The shared restaurant as the contexts see it."""
+
+    chance: np.ndarray  # of one word of each dish
+    tables: np.ndarray  # of the restaurants of common words
+
+
+class Chunk:
+    """A chunk's distinct words and pairs of neighbours in the order in which buckets answer."""
+
+    def __init__(self, row: tuple, buckets: int):
+        self.ids, self.learn, self.lengths = row[2], unpack(row[3], bool), unpack(row[4], np.int64)
+        self.words, self.tokens = unpack(row[5], np.int64), unpack(row[6], np.int32)
+        self.learned = np.repeat(self.learn, self.lengths)
+        self.word_bucket = bucket_of(self.words, buckets)
+        self.word_order = np.lexsort((self.words, self.word_bucket))
+
+    def set_counts(self, answers: list[bytes], words: Words) -> None:
+        self.counts = np.empty(len(self.words), np.int64)
+        self.counts[self.word_order] = np.concatenate([unpack(a, np.int64) for a in answers])
+        place = np.minimum(np.searchsorted(words.known, self.words), max(0, len(words.known) - 1))
+        is_known = words.known[place] == self.words if len(words.known) else np.zeros(len(self.words), bool)
+        self.dish = np.where(is_known, place, len(words.known) + count_classes(self.counts))
+        self.key = np.where(is_known, place, self.words)
+
+    def set_pairs(self, words: Words) -> None:
+        """Pairs of a common context are dealt over all buckets; those of a rarer one meet in one."""
+        cells, self.cell = np.unique(np.r_[0, self.tokens[:-1]].astype(np.int64) * len(self.words) + self.tokens, return_inverse=True)
+        self.before, self.after = np.divmod(cells, len(self.words))
+        before, after = self.words[self.before], self.words[self.after]
+        with np.errstate(over="ignore"):
+            dealt = np.where(self.dish[self.before] < len(words.known), before * np.int64(0x9E3779B97F4A7C1) + after, before)
+        self.pair_bucket = bucket_of(dealt, words.buckets)
+        self.pair_order = np.lexsort((self.key[self.after], self.key[self.before], self.pair_bucket))
+
+
+def learn_words(chunks: DataFrame, buckets: int, tokens: int) -> tuple[DataFrame, Words]:
+    """Count every word; returns each chunk's counts (chunk, part, answer) and what all tasks need."""
+    least = max(1.0, KNOWN_SHARE * tokens)
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterable[pa.RecordBatch]:
+        def rows():
+            for row in rows_of(batches):
+                chunk = Chunk(row, buckets)
+                times = np.bincount(chunk.tokens[chunk.learned], minlength=len(chunk.words))[chunk.word_order]
+                keys = chunk.words[chunk.word_order]
+                for bucket, part in blocks(chunk.word_bucket[chunk.word_order]):
+                    yield bucket, row[0], pack_sorted(keys[part]), pack(times[part])
+
+        return batches_of(rows(), {"part": pa.int32(), "chunk": pa.int64(), "word": pa.binary(), "times": pa.binary()})
+
+    def answer(batches: Iterator[pa.RecordBatch]) -> Iterable[pa.RecordBatch]:
+        def rows():
+            for bucket, asked in groupby(rows_of(batches), lambda row: row[0]):
+                _, chunk, keys, times = zip(*asked, strict=True)
+                keys = [unpack_sorted(k) for k in keys]
+                distinct, place = np.unique(np.concatenate(keys), return_inverse=True)
+                totals = np.bincount(place, np.concatenate([unpack(t, np.int64) for t in times])).astype(np.int64)
+                for c, part in zip(chunk, np.split(totals[place], np.cumsum([len(k) for k in keys])[:-1]), strict=True):
+                    yield c, bucket, pack(part), None, None, None
+                common = totals >= least
+                yield None, bucket, None, np.bincount(count_classes(totals[(totals > 0) & ~common]), minlength=CLASSES), distinct[common], totals[common]
+
+        numbers = pa.list_(pa.int64())
+        return batches_of(rows(), {"chunk": pa.int64(), "part": pa.int32(), "answer": pa.binary(), "classes": numbers, "known": numbers, "times": numbers})
+
+    asked = chunks.drop("trained", "size").mapInArrow(ask, "part int, chunk bigint, word binary, times binary")
+    counted = checkpointed(
+        asked.repartition("part")
+        .sortWithinPartitions("part", "chunk")
+        .mapInArrow(answer, "chunk bigint, part int, answer binary, classes array<bigint>, known array<bigint>, times array<bigint>")
     )
-    each = float(np.log10(model.tokens + model.distinct + 1))
-    return sums.select("doc_id", "n_tokens", "n_known", (F.col("base") - F.col("n_tokens") * each).alias("base_score"), "score")
+    facts = counted.where("chunk is null")
+    sizes = np.zeros(CLASSES, np.int64)
+    for place, size in facts.select(F.posexplode("classes")).groupBy("pos").agg(F.sum("col")).collect():
+        sizes[place] = size
+    known = facts.select(F.explode(F.arrays_zip("known", "times")).alias("w")).select("w.known", "w.times").orderBy("known").toArrow()
+    distinct = int(sizes.sum()) + known.num_rows
+    sizes[0] = 1
+    words = Words(buckets, tokens, distinct, known["known"].to_numpy(), known["times"].to_numpy(), np.r_[np.ones(known.num_rows, np.int64), sizes])
+    return counted.where("chunk is not null").select("chunk", "part", "answer"), words
+
+
+def with_answers(chunks: DataFrame, *answers: DataFrame) -> DataFrame:
+    """Each chunk followed by the answers to it, in the order of their parts."""
+    rows = chunks.drop("trained", "size")
+    for answer in answers:
+        rows = rows.unionByName(answer, allowMissingColumns=True)
+    return rows.repartition("chunk").sortWithinPartitions("chunk", "part")
+
+
+def ask_pairs(chunks: DataFrame, counts: DataFrame, sent) -> DataFrame:
+    """Every chunk's distinct pairs of neighbours, sent to their buckets."""
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterable[pa.RecordBatch]:
+        words = sent.value
+
+        def rows():
+            for _, (row, *answers) in groupby(rows_of(batches), lambda row: row[0]):
+                chunk = Chunk(row, words.buckets)
+                chunk.set_counts([a[7] for a in answers], words)
+                chunk.set_pairs(words)
+                order = chunk.pair_order
+                before, after = chunk.key[chunk.before[order]], chunk.after[order]
+                dish, key = chunk.dish[after].astype(np.int32), chunk.key[after]
+                times = np.bincount(chunk.cell[chunk.learned], minlength=len(order))[order].astype(np.int32)
+                for bucket, part in blocks(chunk.pair_bucket[order]):
+                    rare = key[part][dish[part] >= len(words.known)]
+                    yield bucket, row[0], pack_sorted(before[part]), pack(dish[part]), pack(rare), pack(times[part])
+
+        return batches_of(rows(), {"part": pa.int32(), "chunk": pa.int64(), **dict.fromkeys(["before", "dish", "rare", "times"], pa.binary())})
+
+    asked = with_answers(chunks, counts).mapInArrow(ask, "part int, chunk bigint, before binary, dish binary, rare binary, times binary")
+    return checkpointed(asked.repartition("part").sortWithinPartitions("part", "chunk"))
+
+
+def seat_contexts(context: np.ndarray, times: np.ndarray, chance: np.ndarray, elsewhere: np.ndarray, discount: float, sweeps: int, seed: int) -> np.ndarray:
+    """Mean tables of each pair (context, a word's times and chance) over Gibbs sweeps after burn-in; one each without sweeps.
+
+    ``elsewhere`` is the number of tables of a context whose pairs lie in several
+    buckets, as the last seating left it, and negative for the others.
+    """
+    tables = (times > 0).astype(float)
+    free = np.flatnonzero(times > 1)
+    if not sweeps or not free.size:
+        return tables
+    seating, mean = Seating(discount, np.random.default_rng([7, seed])), np.zeros(len(free))
+    for sweep in range(BURN_IN + sweeps):
+        here = np.bincount(context, tables)[context[free]]
+        others = np.where(elsewhere[free] >= 0, elsewhere[free], here) - tables[free]
+        tables[free] = seating.draw(times[free], np.maximum(0.0, others), chance[free])
+        if sweep >= BURN_IN:
+            mean += tables[free] / sweeps
+    tables[free] = mean
+    return tables
+
+
+def seat_pairs(asked: DataFrame, words, parent, discount: float, sweeps: int, answers: bool) -> DataFrame:
+    """Seat all pairs, bucket by bucket (a checkpoint keeps partitions and their order).
+
+    Rows without a chunk hold sums: tables by dish, then by common context, then the
+    pairs met once and twice.  With ``answers``, each chunk learns what every pair has
+    beyond the parent's share, and the tables of rarer contexts.
+    """
 
+    def seat(batches: Iterator[pa.RecordBatch]) -> Iterable[pa.RecordBatch]:
+        known, dishes = len(words.value.known), len(words.value.dish_words)
+        sums = np.zeros(dishes + known + 2)
+
+        def rows():
+            for bucket, blocks_of in groupby(rows_of(batches), lambda row: row[0]):
+                _, chunk, before, dish, rare, times = zip(*blocks_of, strict=True)
+                before = [unpack_sorted(b) for b in before]
+                ends = np.cumsum([len(b) for b in before])[:-1]
+                before, dish = np.concatenate(before), np.concatenate([unpack(d, np.int32) for d in dish])
+                word = dish.astype(np.int64)
+                word[dish >= known] = np.concatenate([unpack(r, np.int64) for r in rare])
+                with np.errstate(over="ignore"):
+                    mixed = (before ^ (before >> 29)) * np.int64(0x3F58476D1CE4E5B9) + (word ^ (word >> 31)) * np.int64(0x14D049BB133111EB)
+                _, first, place = np.unique(mixed, return_index=True, return_inverse=True)
+                held = np.bincount(place, np.concatenate([unpack(t, np.int32) for t in times]))
+                before, dish = before[first], dish[first]
+                context = np.unique(before, return_inverse=True)[1]
+                common = (before >= 0) & (before < known)
+                elsewhere = np.full(len(before), -1.0)
+                elsewhere[common] = parent.value.tables[before[common]]
+                tables = seat_contexts(context, held, parent.value.chance[dish], elsewhere, discount, sweeps, bucket)
+                sums[:dishes] += np.bincount(dish, tables, dishes)
+                sums[dishes:-2] += np.bincount(before[common], tables[common], known)
+                sums[-2:] += (held == 1).sum(), (held == 2).sum()
+                if answers:
+                    own = (held - discount * tables).astype(np.float32)[place]
+                    total = np.where(common, 0, np.bincount(context, tables)[context]).astype(np.float32)[place]
+                    for c, o, t in zip(chunk, np.split(own, ends), np.split(total, ends), strict=True):
+                        yield c, words.value.buckets + bucket, pack(o), pack(t), None, None
+            some = np.flatnonzero(sums)
+            yield None, None, None, None, some, sums[some]
+
+        kinds = {"chunk": pa.int64(), "part": pa.int32(), "own": pa.binary(), "total": pa.binary(), "place": pa.list_(pa.int64()), "sum": pa.list_(pa.float64())}
+        return batches_of(rows(), kinds)
+
+    return asked.mapInArrow(seat, "chunk bigint, part int, own binary, total binary, place array<bigint>, sum array<double>")
+
+
+def seat_parent(customers: np.ndarray, words: Words, discount: float) -> np.ndarray:
+    """The chance of one word of each dish, averaged over Gibbs sweeps, from the tables of all contexts."""
+    customers, base = np.rint(customers), words.dish_words / (words.distinct + 1)
+    seating, tables, mean = Seating(discount, np.random.default_rng(7)), np.minimum(customers, 1.0), np.zeros(len(customers))
+    for sweep in range(2 * BURN_IN):
+        tables = seating.draw(customers, tables.sum() - tables, np.maximum(base, 1e-300))
+        if sweep >= BURN_IN:
+            mean += tables / BURN_IN
+    chance = (customers - discount * mean + (STRENGTH + discount * mean.sum()) * base) / (STRENGTH + customers.sum())
+    return chance / np.maximum(words.dish_words, 1)
+
+
+def discount_of(once: float, twice: float) -> float:
+    return min(0.95, max(0.05, once / (once + 2 * twice))) if once else 0.5
+
+
+def chances(chunk: Chunk, own: np.ndarray, total: np.ndarray, words: Words, parent: Parent, discount: float) -> np.ndarray:
+    """The chance of each distinct pair's word after its context."""
+    context = chunk.dish[chunk.before]
+    common = context < len(words.known)
+    tables = total.astype(float)
+    tables[common] = parent.tables[context[common]]
+    handed = (STRENGTH + discount * tables) * parent.chance[chunk.dish[chunk.after]]
+    return (own + handed) / (STRENGTH + chunk.counts[chunk.before])
+
+
+def score_texts(docs: DataFrame, learn_from: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """log10 probabilities of every whole text under models learned from the rows where ``learn_from`` holds.
+
+    One row per input row: doc_id, n_tokens (words and the end), n_known (tokens seen
+    in training), train_tokens, base_score (add-one unigrams) and score (the Pitman-Yor
+    model).  A null text counts as empty: one token, its end.  A null condition means no.
+    Without rows to learn from, all words are equally unknown.
+    """
+    texts = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(text_col, F.lit("")).alias("text"), F.coalesce(learn_from, F.lit(False)).alias("learn"))
+    id_type = texts.schema["doc_id"].dataType.simpleString()
+    chunks = checkpointed(read_chunks(texts))
+    tokens, size = chunks.agg(F.coalesce(F.sum("trained"), F.lit(0)), F.coalesce(F.sum("size"), F.lit(0))).first()
+    counts, words = learn_words(chunks, LEAST_BUCKETS + size // BUCKET_TOKENS, tokens)
+    send: Callable = docs.sparkSession.sparkContext.broadcast
+    sent = send(words)
+    asked = ask_pairs(chunks, counts, sent)
+
+    dishes, known = len(words.dish_words), len(words.known)
+    parent, discount = Parent(np.ones(dishes), np.zeros(known)), 0.5
+    word_discount = discount_of(words.dish_words[known + 1] + (words.times == 1).sum(), words.dish_words[known + 2] + (words.times == 2).sum())
+    for sweeps in (0, 1, SWEEPS):
+        seated = seat_pairs(asked, sent, send(parent), discount, sweeps, sweeps == SWEEPS)
+        if sweeps == SWEEPS:
+            seated = checkpointed(seated)
+        sums = np.zeros(dishes + known + 2)
+        found = seated.where("chunk is null").select(F.explode(F.arrays_zip("place", "sum")).alias("s")).groupBy("s.place").agg(F.sum("s.sum").alias("sum")).toArrow()
+        sums[found["place"].to_numpy()] = found["sum"].to_numpy()
+        parent = Parent(seat_parent(sums[:dishes], words, word_discount), sums[dishes:-2])
+        if not sweeps:
+            discount = discount_of(*sums[-2:])
+    last = send(parent)
 
-def held_out(column: str = "doc_id"):
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterable[pa.RecordBatch]:
+        words, parent = sent.value, last.value
+        for _, (row, *answers) in groupby(rows_of(batches), lambda row: row[0]):
+            chunk = Chunk(row, words.buckets)
+            chunk.set_counts([a[7] for a in answers if a[7] is not None], words)
+            chunk.set_pairs(words)
+            own, total = (np.empty(len(chunk.pair_order), np.float32) for _ in range(2))
+            own[chunk.pair_order] = np.concatenate([unpack(a[8], np.float32) for a in answers if a[8] is not None])
+            total[chunk.pair_order] = np.concatenate([unpack(a[9], np.float32) for a in answers if a[9] is not None])
+            pair = np.log10(chances(chunk, own, total, words, parent, discount))
+            alone = np.log10((chunk.counts + 1) / (words.tokens + words.distinct + 1))
+            starts = np.cumsum(chunk.lengths) - chunk.lengths
+            sums = [np.add.reduceat(v, starts) for v in ((chunk.counts > 0).astype(np.int64)[chunk.tokens], alone[chunk.tokens], pair[chunk.cell])]
+            yield pa.RecordBatch.from_arrays([chunk.ids, *map(pa.array, (chunk.lengths, *sums))], names=["doc_id", "n_tokens", "n_known", "base_score", "score"])
+
+    answers = seated.where("chunk is not null").select("chunk", "part", "own", "total")
+    scored = with_answers(chunks, counts, answers).mapInArrow(score, f"doc_id {id_type}, n_tokens bigint, n_known bigint, base_score double, score double")
+    return scored.select("doc_id", "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"), "base_score", "score")
+
+
+def held_out(column: str = "doc_id") -> Column:
     """Every seventh document by the CRC-32 of its id; the model never learns from them."""
     return F.coalesce(F.crc32(F.col(column).cast("string")) % 7 == 2, F.lit(False))
 
 
 def score_texts_job(spark: SparkSession, folder: str) -> DataFrame:
     """Score every row of ``documents`` with a model learned from those that are not held out."""
-    docs = spark.read.parquet(f"{folder}/documents.parquet")
-    model = learn_language_model(docs.where(~held_out()))
-    scored = score_texts(docs, model)
+    scored = score_texts(spark.read.parquet(f"{folder}/documents.parquet"), ~held_out())
     perplexity = F.pow(F.lit(10.0), -F.col("score") / F.col("n_tokens"))
-    return scored.select(
-        "doc_id", held_out().alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score", perplexity.alias("perplexity")
-    )
+    return scored.select("doc_id", held_out().alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score", perplexity.alias("perplexity"))

@@ -6,10 +6,12 @@ import os
 import random
 import re
 from collections import Counter
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from churnwise.llm import bpe, licenses, secrets, toxicity
@@ -166,48 +168,70 @@ def test_toxicity_finds_where_spaced_words_begin_and_which_letters_stay():
         assert score(text) < 0.5, text
 
 
-def test_language_model(spark, docs, monkeypatch):
-    monkeypatch.setattr(lm, "KNOWN_SHARE", 2**-6)  # so that most words go through the join
+def scores_after(spark, texts, rows):
+    """Scores of ``rows`` (doc_id, text) under a model learned from ``texts`` alone."""
+    both = [(*row, False) for row in rows] + [(-1 - n, text, True) for n, text in enumerate(texts)]
+    scored = lm.score_texts(spark.createDataFrame(both, "doc_id long, text string, learn boolean"), F.col("learn")).collect()
+    assert len(scored) == len(both)
+    return {r.doc_id: r for r in scored}
+
+
+@pytest.mark.parametrize("known_share", [2**-18, 2**-6])  # all words are common ones, or few of them
+def test_language_model(spark, docs, monkeypatch, known_share):
+    monkeypatch.setattr(lm, "KNOWN_SHARE", known_share)
     rng = random.Random(8)
     vocabulary = [f"w{n}" for n in range(200)]
     texts = [" ".join(rng.choices(vocabulary, [1 / (n + 1) for n in range(200)], k=40)) for _ in range(150)]
-    model = lm.learn_language_model(spark.createDataFrame([(t,) for t in texts], "text string"))
     counts = Counter(w for t in texts for w in lm.words_of(t))
     total, distinct = sum(counts.values()), len(counts)
-    rows = [*enumerate(texts), (900, None), (901, "unseen words only")]
-    scored = {r.doc_id: r for r in lm.score_texts(spark.createDataFrame(rows, "doc_id long, text string"), model).collect()}
+    rows = [*enumerate(texts), (900, None), (901, "unseen words only"), (902, " \t " + "W1  w2\n" * 300_000)]
+    scored = scores_after(spark, texts, rows)
     for doc_id, text in rows:
         words = lm.words_of(text or "")
         assert scored[doc_id].n_tokens == len(words) and scored[doc_id].n_known == sum(w in counts for w in words)
         assert math.isclose(scored[doc_id].base_score, sum(math.log10((counts[w] + 1) / (total + distinct + 1)) for w in words))
-    assert len(lm.score_texts(docs, model).collect()) == len(ROWS)
-    empty = lm.learn_language_model(docs.limit(0))
-    assert all(r.n_known == 0 for r in lm.score_texts(docs, empty).collect())
+        assert scored[doc_id].train_tokens == total and scored[doc_id].score < 0
+
+
+def test_language_model_of_odd_rows(spark, docs):
+    assert len(lm.score_texts(docs, F.col("doc_id") > 2).collect()) == len(ROWS)
+    assert all(r.n_known == 0 and math.isfinite(r.score) for r in lm.score_texts(docs, F.lit(None).cast("boolean")).collect())
+    assert lm.score_texts(docs.limit(0), F.lit(True)).collect() == []
+
+
+def test_chunks_and_buckets_do_not_change_counts(spark, monkeypatch):
+    texts = [f"the {n % 7} of the {n % 11} and x{n}" for n in range(400)]
+    rows = [(n, text) for n, text in enumerate(texts[:50])]
+    whole = scores_after(spark, texts, rows)
+    monkeypatch.setattr(lm, "LEAST_BUCKETS", 3)
+    few = scores_after(spark, texts, rows)
+    assert all((whole[n].n_known, whole[n].base_score) == (few[n].n_known, few[n].base_score) for n, _ in rows)
+    assert all(math.isclose(whole[n].score, few[n].score, rel_tol=0.1) for n, _ in rows)  # other random draws
 
 
-def test_chances_after_any_word_add_up_to_one(spark):
+def test_chances_after_any_word_add_up_to_one():
     rng = random.Random(9)
     counts = Counter((min(int(rng.expovariate(0.1)), 60), min(int(rng.expovariate(0.05)), 90)) for _ in range(4_000))
-    pairs = spark.createDataFrame([(a, b, n) for (a, b), n in counts.items()], "before long, word long, times long")
-    distinct = len({b for _, b in counts})
-    parent, unknown = lm.seat_parent(pairs.selectExpr("word", "1L as tables"), distinct, 0.6)
-    chance = {r.word: r.chance for r in parent.collect()}
-    assert len(chance) == distinct and math.isclose(sum(chance.values()) + unknown, 1)
-    after, handed = Counter(), {}
-    for r in lm.seat_contexts(pairs.join(parent, "word"), 0.6, 20).collect():
-        assert 1 <= r.tables <= counts[r.before, r.word]
-        handed[r.before] = 10**r.rest
-        after[r.before] += 10**r.rest * chance[r.word] * (10**r.gain - 1)  # what the pair has beyond the parent's share
-    assert all(math.isclose(after[c] + handed[c], 1) for c in handed)
+    followers = sorted({b for _, b in counts})
+    contexts = sorted({a for a, _ in counts})
+    times = np.array([[counts[a, b] for b in [*followers, None]] for a in contexts])  # the last follower is an unknown word
+    context, dish = (grid.ravel() for grid in np.indices(times.shape))
+    nothing = np.empty(0, np.int64)
+    words = lm.Words(1, 4_000, len(followers), nothing, nothing, np.ones(len(followers) + 1, np.int64))
+    chance = lm.seat_parent((times > 0).sum(axis=0), words, 0.6)
+    assert math.isclose(chance.sum(), 1) and (chance > 0).all()
+    tables = lm.seat_contexts(context, times.ravel(), chance[dish], np.full(times.size, -1.0), 0.6, 20, 1)
+    assert ((tables >= (times.ravel() > 0)) & (tables <= times.ravel())).all()
+    chunk = SimpleNamespace(before=context, after=dish, dish=np.arange(max(times.shape)), counts=times.sum(axis=1))
+    each = lm.chances(chunk, times.ravel() - 0.6 * tables, np.bincount(context, tables)[context], words, lm.Parent(chance, nothing), 0.6)
+    assert np.allclose(np.bincount(context, each), 1)
 
 
 def test_rare_neighbours_are_learned(spark):
     filler = "the of and to in " * 40
     texts = [filler + f"left{n} right{n} " + filler for n in range(300) for _ in range(3)]
-    model = lm.learn_language_model(spark.createDataFrame([(t,) for t in texts], "text string"))
-    rows = [(0, "left7 right7"), (1, "left7 right8")]
-    met, never = (r.score for r in lm.score_texts(spark.createDataFrame(rows, "doc_id long, text string"), model).orderBy("doc_id").collect())
-    assert met > never + 1
+    scored = scores_after(spark, texts, [(0, "left7 right7"), (1, "left7 right8")])
+    assert scored[0].score > scored[1].score + 1
 
 
 def test_tables_are_drawn_from_their_exact_distribution():
