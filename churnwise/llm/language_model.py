@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from itertools import batched, groupby
 
@@ -37,6 +38,7 @@ KNOWN_SHARE = 2**-18  # share of all tokens that sends a word's values to every
 CLASSES = 512  # classes of word counts: each count below 16, then eight for each doubling
 BURN_IN, SWEEPS = 10, 20
 STRENGTH = 1.0
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 EXACT_CUSTOMERS = 64  # customers of a dish whose tables are drawn from their exact distribution
 
 
@@ -217,22 +219,33 @@ class Chunk:
         self.word_order = np.lexsort((self.words, self.word_bucket))
 
     def set_counts(self, answers: list[bytes], words: Words) -> None:
-        self.counts = np.empty(len(self.words), np.int64)
-        self.counts[self.word_order] = np.concatenate([unpack(a, np.int64) for a in answers])
+        answer = np.empty(len(self.words), np.int64)
+        answer[self.word_order] = np.concatenate([unpack(a, np.int64) for a in answers])
+        self.counts, self.only_here = answer >> 1, (answer & 1).astype(bool)
         place = np.minimum(np.searchsorted(words.known, self.words), max(0, len(words.known) - 1))
         is_known = words.known[place] == self.words if len(words.known) else np.zeros(len(self.words), bool)
         self.dish = np.where(is_known, place, len(words.known) + count_classes(self.counts))
         self.key = np.where(is_known, place, self.words)
 
     def set_pairs(self, words: Words) -> None:
-        """Pairs of a common context are dealt over all buckets; those of a rarer one meet in one."""
+        """Pairs of a common context are dealt over all buckets; those of a rarer one meet in one.
+
+        Some pairs need no bucket, because no other chunk can hold them and their at most
+        one customer has its one table: those that end in a word that is only here, after a
+        common context, and those after a word that is only here and learned once at most.
+        """
         cells, self.cell = np.unique(np.r_[0, self.tokens[:-1]].astype(np.int64) * len(self.words) + self.tokens, return_inverse=True)
         self.before, self.after = np.divmod(cells, len(self.words))
         before, after = self.words[self.before], self.words[self.after]
+        self.times = np.bincount(self.cell[self.learned], minlength=len(cells))
+        self.common = self.dish[self.before] < len(words.known)
+        lone = self.only_here[self.before] & (self.counts[self.before] <= 1)
+        self.settled = (self.times <= 1) & np.where(self.common, self.only_here[self.after], lone)
         with np.errstate(over="ignore"):
-            dealt = np.where(self.dish[self.before] < len(words.known), before * np.int64(0x9E3779B97F4A7C1) + after, before)
+            dealt = np.where(self.common, before * np.int64(0x9E3779B97F4A7C1) + after, before)
         self.pair_bucket = bucket_of(dealt, words.buckets)
-        self.pair_order = np.lexsort((self.key[self.after], self.key[self.before], self.pair_bucket))
+        asked = np.flatnonzero(~self.settled)
+        self.pair_order = asked[np.lexsort((self.key[self.after[asked]], self.key[self.before[asked]], self.pair_bucket[asked]))]
 
 
 def learn_words(chunks: DataFrame, buckets: int, tokens: int) -> tuple[DataFrame, Words]:
@@ -257,7 +270,8 @@ def learn_words(chunks: DataFrame, buckets: int, tokens: int) -> tuple[DataFrame
                 keys = [unpack_sorted(k) for k in keys]
                 distinct, place = np.unique(np.concatenate(keys), return_inverse=True)
                 totals = np.bincount(place, np.concatenate([unpack(t, np.int64) for t in times])).astype(np.int64)
-                for c, part in zip(chunk, np.split(totals[place], np.cumsum([len(k) for k in keys])[:-1]), strict=True):
+                answers = (2 * totals + (np.bincount(place) == 1))[place]  # the last bit tells that no other chunk has the word
+                for c, part in zip(chunk, np.split(answers, np.cumsum([len(k) for k in keys])[:-1]), strict=True):
                     yield c, bucket, pack(part), None, None, None
                 common = totals >= least
                 yield None, bucket, None, np.bincount(count_classes(totals[(totals > 0) & ~common]), minlength=CLASSES), distinct[common], totals[common]
@@ -291,10 +305,12 @@ def with_answers(chunks: DataFrame, *answers: DataFrame) -> DataFrame:
 
 
 def ask_pairs(chunks: DataFrame, counts: DataFrame, sent) -> DataFrame:
-    """Every chunk's distinct pairs of neighbours, sent to their buckets."""
+    """Every chunk's distinct pairs of neighbours, sent to their buckets; rows with a negative part sum up the settled ones."""
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterable[pa.RecordBatch]:
         words = sent.value
+        dishes, known = len(words.dish_words), len(words.known)
+        sums = np.zeros(dishes + known + 2)
 
         def rows():
             for _, (row, *answers) in groupby(rows_of(batches), lambda row: row[0]):
@@ -304,14 +320,22 @@ def ask_pairs(chunks: DataFrame, counts: DataFrame, sent) -> DataFrame:
                 order = chunk.pair_order
                 before, after = chunk.key[chunk.before[order]], chunk.after[order]
                 dish, key = chunk.dish[after].astype(np.int32), chunk.key[after]
-                times = np.bincount(chunk.cell[chunk.learned], minlength=len(order))[order].astype(np.int32)
+                times = chunk.times[order].astype(np.int32)
                 for bucket, part in blocks(chunk.pair_bucket[order]):
-                    rare = key[part][dish[part] >= len(words.known)]
-                    yield bucket, row[0], pack_sorted(before[part]), pack(dish[part]), pack(rare), pack(times[part])
+                    rare = key[part][dish[part] >= known]
+                    yield bucket, row[0], pack_sorted(before[part]), pack(dish[part]), pack(rare), pack(times[part]), None, None
+                learned = chunk.settled & (chunk.times == 1)
+                sums[:dishes] += np.bincount(chunk.dish[chunk.after[learned]], minlength=dishes)
+                sums[dishes:-2] += np.bincount(chunk.dish[chunk.before[learned & chunk.common]], minlength=known)
+                sums[-2] += learned.sum()
+            some = np.flatnonzero(sums)
+            yield -1 - TaskContext.get().partitionId(), None, None, None, None, None, some, sums[some]
 
-        return batches_of(rows(), {"part": pa.int32(), "chunk": pa.int64(), **dict.fromkeys(["before", "dish", "rare", "times"], pa.binary())})
+        blobs = dict.fromkeys(["before", "dish", "rare", "times"], pa.binary())
+        return batches_of(rows(), {"part": pa.int32(), "chunk": pa.int64(), **blobs, "place": pa.list_(pa.int64()), "sum": pa.list_(pa.float64())})
 
-    asked = with_answers(chunks, counts).mapInArrow(ask, "part int, chunk bigint, before binary, dish binary, rare binary, times binary")
+    columns = "part int, chunk bigint, before binary, dish binary, rare binary, times binary, place array<bigint>, sum array<double>"
+    asked = with_answers(chunks, counts).mapInArrow(ask, columns)
     return checkpointed(asked.repartition("part").sortWithinPartitions("part", "chunk"))
 
 
@@ -380,7 +404,8 @@ def seat_pairs(asked: DataFrame, words, parent, discount: float, sweeps: int, an
         kinds = {"chunk": pa.int64(), "part": pa.int32(), "own": pa.binary(), "total": pa.binary(), "place": pa.list_(pa.int64()), "sum": pa.list_(pa.float64())}
         return batches_of(rows(), kinds)
 
-    return asked.mapInArrow(seat, "chunk bigint, part int, own binary, total binary, place array<bigint>, sum array<double>")
+    pairs = asked.where("part >= 0").select("part", "chunk", "before", "dish", "rare", "times")
+    return pairs.mapInArrow(seat, "chunk bigint, part int, own binary, total binary, place array<bigint>, sum array<double>")
 
 
 def seat_parent(customers: np.ndarray, words: Words, discount: float) -> np.ndarray:
@@ -395,6 +420,14 @@ def seat_parent(customers: np.ndarray, words: Words, discount: float) -> np.ndar
     return chance / np.maximum(words.dish_words, 1)
 
 
+def summed(rows: DataFrame, size: int) -> np.ndarray:
+    """The sums (place, sum) that tasks left in rows without a chunk, added up in one array."""
+    found = rows.where("chunk is null").select(F.explode(F.arrays_zip("place", "sum")).alias("s")).groupBy("s.place").agg(F.sum("s.sum").alias("sum")).toArrow()
+    sums = np.zeros(size)
+    sums[found["place"].to_numpy()] = found["sum"].to_numpy()
+    return sums
+
+
 def discount_of(once: float, twice: float) -> float:
     return min(0.95, max(0.05, once / (once + 2 * twice))) if once else 0.5
 
@@ -409,6 +442,20 @@ def chances(chunk: Chunk, own: np.ndarray, total: np.ndarray, words: Words, pare
     return (own + handed) / (STRENGTH + chunk.counts[chunk.before])
 
 
+@contextmanager
+def shuffles_removed(spark: SparkSession) -> Iterator[None]:
+    """Have Spark remove the shuffle files of each finished query: what follows reads checkpoints."""
+    before = spark.conf.get(SHUFFLE_CLEANUP, None)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(SHUFFLE_CLEANUP)
+        else:
+            spark.conf.set(SHUFFLE_CLEANUP, before)
+
+
 def score_texts(docs: DataFrame, learn_from: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """log10 probabilities of every whole text under models learned from the rows where ``learn_from`` holds.
 
@@ -419,26 +466,26 @@ def score_texts(docs: DataFrame, learn_from: Column, id_col: str = "doc_id", tex
     """
     texts = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(text_col, F.lit("")).alias("text"), F.coalesce(learn_from, F.lit(False)).alias("learn"))
     id_type = texts.schema["doc_id"].dataType.simpleString()
-    chunks = checkpointed(read_chunks(texts))
-    tokens, size = chunks.agg(F.coalesce(F.sum("trained"), F.lit(0)), F.coalesce(F.sum("size"), F.lit(0))).first()
-    counts, words = learn_words(chunks, LEAST_BUCKETS + size // BUCKET_TOKENS, tokens)
     send: Callable = docs.sparkSession.sparkContext.broadcast
-    sent = send(words)
-    asked = ask_pairs(chunks, counts, sent)
-
-    dishes, known = len(words.dish_words), len(words.known)
-    parent, discount = Parent(np.ones(dishes), np.zeros(known)), 0.5
-    word_discount = discount_of(words.dish_words[known + 1] + (words.times == 1).sum(), words.dish_words[known + 2] + (words.times == 2).sum())
-    for sweeps in (0, 1, SWEEPS):
-        seated = seat_pairs(asked, sent, send(parent), discount, sweeps, sweeps == SWEEPS)
-        if sweeps == SWEEPS:
-            seated = checkpointed(seated)
-        sums = np.zeros(dishes + known + 2)
-        found = seated.where("chunk is null").select(F.explode(F.arrays_zip("place", "sum")).alias("s")).groupBy("s.place").agg(F.sum("s.sum").alias("sum")).toArrow()
-        sums[found["place"].to_numpy()] = found["sum"].to_numpy()
-        parent = Parent(seat_parent(sums[:dishes], words, word_discount), sums[dishes:-2])
-        if not sweeps:
-            discount = discount_of(*sums[-2:])
+    with shuffles_removed(docs.sparkSession):
+        chunks = checkpointed(read_chunks(texts))
+        tokens, size = chunks.agg(F.coalesce(F.sum("trained"), F.lit(0)), F.coalesce(F.sum("size"), F.lit(0))).first()
+        counts, words = learn_words(chunks, LEAST_BUCKETS + size // BUCKET_TOKENS, tokens)
+        sent = send(words)
+        asked = ask_pairs(chunks, counts, sent)
+
+        dishes, known = len(words.dish_words), len(words.known)
+        parent, discount = Parent(np.ones(dishes), np.zeros(known)), 0.5
+        word_discount = discount_of(words.dish_words[known + 1] + (words.times == 1).sum(), words.dish_words[known + 2] + (words.times == 2).sum())
+        settled = summed(asked, dishes + known + 2)
+        for sweeps in (0, 1, SWEEPS):
+            seated = seat_pairs(asked, sent, send(parent), discount, sweeps, sweeps == SWEEPS)
+            if sweeps == SWEEPS:
+                seated = checkpointed(seated)
+            sums = settled + summed(seated, len(settled))
+            parent = Parent(seat_parent(sums[:dishes], words, word_discount), sums[dishes:-2])
+            if not sweeps:
+                discount = discount_of(*sums[-2:])
     last = send(parent)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterable[pa.RecordBatch]:
@@ -447,9 +494,9 @@ def score_texts(docs: DataFrame, learn_from: Column, id_col: str = "doc_id", tex
             chunk = Chunk(row, words.buckets)
             chunk.set_counts([a[7] for a in answers if a[7] is not None], words)
             chunk.set_pairs(words)
-            own, total = (np.empty(len(chunk.pair_order), np.float32) for _ in range(2))
-            own[chunk.pair_order] = np.concatenate([unpack(a[8], np.float32) for a in answers if a[8] is not None])
-            total[chunk.pair_order] = np.concatenate([unpack(a[9], np.float32) for a in answers if a[9] is not None])
+            own, total = (1 - discount) * chunk.times, chunk.counts[chunk.before].astype(float)  # right for the settled pairs
+            for values, place in ((own, 8), (total, 9)):
+                values[chunk.pair_order] = np.concatenate([np.empty(0), *(unpack(a[place], np.float32) for a in answers if a[place] is not None)])
             pair = np.log10(chances(chunk, own, total, words, parent, discount))
             alone = np.log10((chunk.counts + 1) / (words.tokens + words.distinct + 1))
             starts = np.cumsum(chunk.lengths) - chunk.lengths
