@@ -31,7 +31,7 @@ from churnwise.llm.frames import checkpointed
 END = b"\n"  # the end of a text, and what stands before its first word; no word is like it
 SPACE = re.compile(rb"[ \t-\r]")
 PIECE_BYTES = 1 << 20  # text that is split into words at once
-CHUNK_TOKENS = 1_000_000  # a chunk ends with the text that reaches this
+CHUNK_TOKENS = 2_000_000  # a chunk ends with the text that reaches this
 BUCKET_TOKENS = 2_000_000
 LEAST_BUCKETS = 32
 KNOWN_SHARE = 2**-18  # share of all tokens that sends a word's values to every task: at most 262,144 are
@@ -102,12 +102,17 @@ def unpack(data: bytes, kind: type) -> np.ndarray:
 
 
 def pack_sorted(values: np.ndarray) -> bytes:
-    """Like ``pack``, for sorted integers: only their steps are kept."""
+    """Like ``pack``, for integers in mostly rising order: only their steps are kept."""
     return pack(np.diff(values, prepend=values.dtype.type(0)))
 
 
-def unpack_sorted(data: bytes) -> np.ndarray:
-    return np.cumsum(unpack(data, np.int64))
+def unpack_sorted(data: bytes, kind: type = np.int64) -> np.ndarray:
+    return np.cumsum(unpack(data, kind), dtype=kind)
+
+
+def pack_rounded(values: np.ndarray) -> bytes:
+    """Like ``pack``, for 32-bit floats kept to 16 binary digits (an error below 0.00001 in their log10)."""
+    return pack(((values.astype(np.float32).view(np.uint32) + np.uint32(128)) & np.uint32(0xFFFFFF00)).view(np.float32))
 
 
 def rows_of(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
@@ -323,7 +328,7 @@ def ask_pairs(chunks: DataFrame, counts: DataFrame, sent) -> DataFrame:
                 times = chunk.times[order].astype(np.int32)
                 for bucket, part in blocks(chunk.pair_bucket[order]):
                     rare = key[part][dish[part] >= known]
-                    yield bucket, row[0], pack_sorted(before[part]), pack(dish[part]), pack(rare), pack(times[part]), None, None
+                    yield bucket, row[0], pack_sorted(before[part]), pack_sorted(dish[part]), pack_sorted(rare), pack(times[part]), None, None
                 learned = chunk.settled & (chunk.times == 1)
                 sums[:dishes] += np.bincount(chunk.dish[chunk.after[learned]], minlength=dishes)
                 sums[dishes:-2] += np.bincount(chunk.dish[chunk.before[learned & chunk.common]], minlength=known)
@@ -336,7 +341,7 @@ def ask_pairs(chunks: DataFrame, counts: DataFrame, sent) -> DataFrame:
 
     columns = "part int, chunk bigint, before binary, dish binary, rare binary, times binary, place array<bigint>, sum array<double>"
     asked = with_answers(chunks, counts).mapInArrow(ask, columns)
-    return checkpointed(asked.repartition("part").sortWithinPartitions("part", "chunk"))
+    return checkpointed(asked)
 
 
 def seat_contexts(context: np.ndarray, times: np.ndarray, chance: np.ndarray, elsewhere: np.ndarray, discount: float, sweeps: int, seed: int) -> np.ndarray:
@@ -361,7 +366,7 @@ def seat_contexts(context: np.ndarray, times: np.ndarray, chance: np.ndarray, el
 
 
 def seat_pairs(asked: DataFrame, words, parent, discount: float, sweeps: int, answers: bool) -> DataFrame:
-    """Seat all pairs, bucket by bucket (a checkpoint keeps partitions and their order).
+    """Seat all pairs, bucket by bucket.
 
     Rows without a chunk hold sums: tables by dish, then by common context, then the
     pairs met once and twice.  With ``answers``, each chunk learns what every pair has
@@ -377,9 +382,9 @@ def seat_pairs(asked: DataFrame, words, parent, discount: float, sweeps: int, an
                 _, chunk, before, dish, rare, times = zip(*blocks_of, strict=True)
                 before = [unpack_sorted(b) for b in before]
                 ends = np.cumsum([len(b) for b in before])[:-1]
-                before, dish = np.concatenate(before), np.concatenate([unpack(d, np.int32) for d in dish])
+                before, dish = np.concatenate(before), np.concatenate([unpack_sorted(d, np.int32) for d in dish])
                 word = dish.astype(np.int64)
-                word[dish >= known] = np.concatenate([unpack(r, np.int64) for r in rare])
+                word[dish >= known] = np.concatenate([unpack_sorted(r) for r in rare])
                 with np.errstate(over="ignore"):
                     mixed = (before ^ (before >> 29)) * np.int64(0x3F58476D1CE4E5B9) + (word ^ (word >> 31)) * np.int64(0x14D049BB133111EB)
                 _, first, place = np.unique(mixed, return_index=True, return_inverse=True)
@@ -397,14 +402,14 @@ def seat_pairs(asked: DataFrame, words, parent, discount: float, sweeps: int, an
                     own = (held - discount * tables).astype(np.float32)[place]
                     total = np.where(common, 0, np.bincount(context, tables)[context]).astype(np.float32)[place]
                     for c, o, t in zip(chunk, np.split(own, ends), np.split(total, ends), strict=True):
-                        yield c, words.value.buckets + bucket, pack(o), pack(t), None, None
+                        yield c, words.value.buckets + bucket, pack_rounded(o), pack_rounded(t), None, None
             some = np.flatnonzero(sums)
             yield None, None, None, None, some, sums[some]
 
         kinds = {"chunk": pa.int64(), "part": pa.int32(), "own": pa.binary(), "total": pa.binary(), "place": pa.list_(pa.int64()), "sum": pa.list_(pa.float64())}
         return batches_of(rows(), kinds)
 
-    pairs = asked.where("part >= 0").select("part", "chunk", "before", "dish", "rare", "times")
+    pairs = asked.where("part >= 0").select("part", "chunk", "before", "dish", "rare", "times").repartition("part").sortWithinPartitions("part", "chunk")
     return pairs.mapInArrow(seat, "chunk bigint, part int, own binary, total binary, place array<bigint>, sum array<double>")
 
 
@@ -442,6 +447,12 @@ def chances(chunk: Chunk, own: np.ndarray, total: np.ndarray, words: Words, pare
     return (own + handed) / (STRENGTH + chunk.counts[chunk.before])
 
 
+def remove_checkpoint(df: DataFrame) -> None:
+    """Remove the files of a checkpoint that this run made and that nothing reads any more."""
+    path = df.sparkSession._jvm.org.apache.hadoop.fs.Path(df._jdf.queryExecution().logical().rdd().getCheckpointFile().get())
+    path.getFileSystem(df.sparkSession._jsc.hadoopConfiguration()).delete(path, True)
+
+
 @contextmanager
 def shuffles_removed(spark: SparkSession) -> Iterator[None]:
     """Have Spark remove the shuffle files of each finished query: what follows reads checkpoints."""
@@ -486,6 +497,7 @@ def score_texts(docs: DataFrame, learn_from: Column, id_col: str = "doc_id", tex
             parent = Parent(seat_parent(sums[:dishes], words, word_discount), sums[dishes:-2])
             if not sweeps:
                 discount = discount_of(*sums[-2:])
+        remove_checkpoint(asked)
     last = send(parent)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterable[pa.RecordBatch]:

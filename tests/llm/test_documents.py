@@ -221,7 +221,7 @@ def test_chances_after_any_word_add_up_to_one():
     chance = lm.seat_parent((times > 0).sum(axis=0), words, 0.6)
     assert math.isclose(chance.sum(), 1) and (chance > 0).all()
     tables = lm.seat_contexts(context, times.ravel(), chance[dish], np.full(times.size, -1.0), 0.6, 20, 1)
-    assert ((tables >= (times.ravel() > 0)) & (tables <= times.ravel())).all()
+    assert ((tables > (times.ravel() > 0) - 1e-9) & (tables < times.ravel() + 1e-9)).all()  # means of whole numbers
     chunk = SimpleNamespace(before=context, after=dish, dish=np.arange(max(times.shape)), counts=times.sum(axis=1))
     each = lm.chances(chunk, times.ravel() - 0.6 * tables, np.bincount(context, tables)[context], words, lm.Parent(chance, nothing), 0.6)
     assert np.allclose(np.bincount(context, each), 1)
