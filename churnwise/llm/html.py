@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections import deque
+from collections import Counter, deque
 from dataclasses import dataclass, field
 from html import unescape
 
@@ -19,9 +19,12 @@ BLOCKS = frozenset(
 )
 # Elements without any text of the page.
 SILENT = "script|style|title|noscript|template|iframe|object|svg|math|canvas|audio|video|select|textarea|button"
+# What stands in a tag before its end; a quote that is never closed is a character like any other.
+INNER = r"""(?:"[^"]*"|'[^']*'|[^>])*+"""
+# Markup that is never closed goes on to the end of the page, so every part of a page is read once.
 MARKUP = re.compile(
-    rf"""<!--.*?(?:-->|\Z)|<({SILENT})\b(?:"[^"]*"|'[^']*'|[^'">])*+>.*?(?:</\1\s*>|\Z)"""
-    r"""|<(/?)([a-z][a-z0-9:-]*)((?:"[^"]*"|'[^']*'|[^'">])*+)>|<[!?][^>]*>""",
+    rf"""<!--.*?(?:-->|\Z)|<(?:svg|math)\b{INNER}(?<=/)>|<({SILENT})\b{INNER}>.*?(?:</\1\s*>|\Z)"""
+    rf"""|<(/?)([a-z][a-z0-9:-]*)({INNER})(?:>|\Z)|<[!?][^>]*(?:>|\Z)""",
     re.IGNORECASE | re.DOTALL,
 )
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
@@ -31,13 +34,20 @@ OUTSIDE = re.compile(
     sharing|sidebar|signup|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])""",
     re.IGNORECASE | re.VERBOSE,
 )
+# Names of surroundings in which even an article element isn't the page's article.
+APART = re.compile(
+    r"(?:^|[\s_-])(?:ads?|advert\w*|comments?|discussion|disqus|promo\w*|recommend\w*|related|replies|sponsor\w*)(?:$|[\s_-])", re.IGNORECASE
+)
+LAYOUT = re.compile(r"\b(?:has|no|with|without)[_-][\w-]+", re.IGNORECASE)  # names that tell what an element has beside its text
 INSIDE = re.compile(r"(?:^|[\s_-])(?:article|body|content|entry|main|post|story|text)(?:$|[\s_-])", re.IGNORECASE)
 
 OUTSIDE_TAGS = frozenset("nav aside footer form menu dialog".split())
+APART_TAGS = frozenset("nav aside footer menu".split())
 # Evidence for content (above zero) and for boilerplate, in the units of the cut.
 IN_ARTICLE, IN_NAMED, PARAGRAPH, HEADING, OTHER = 6.0, 2.0, 1.0, 0.5, -0.5
-IN_OUTSIDE, LINKED, EACH_WORD, MOST_WORDS = -12.0, -3.0, 0.05, 1.5
+IN_APART, IN_OUTSIDE, LINKED, EACH_WORD, MOST_WORDS = -24.0, -12.0, -3.0, 0.05, 1.5
 NEXT_TO, SAME_PARENT = 0.25, 0.5  # cost of parting neighbours, and of parting blocks of one parent
+UNITS = 1_000_000  # the cut counts in whole millionths, so that equal costs compare as equal
 
 
 @dataclass
@@ -57,6 +67,7 @@ def blocks_of(html: str) -> list[Block]:
     stack: list[tuple[str, int, float]] = [("", 0, 0.0)]
     found: list[Block] = [Block(0, 0.0, "")]
     elements = links = at = 0
+    unclosed: Counter[str] = Counter()
 
     def text(raw: str) -> None:
         found[-1].pieces.append(raw)
@@ -74,17 +85,19 @@ def blocks_of(html: str) -> list[Block]:
             found[-1].pieces.append(" ")
         elif tag in BLOCKS:
             if match[2]:
-                for depth in range(len(stack) - 1, 0, -1):
-                    if stack[depth][0] == tag:
-                        del stack[depth:]
+                while unclosed[tag]:
+                    ended = stack.pop()[0]
+                    unclosed[ended] -= 1
+                    if ended == tag:
                         break
             else:
                 if stack[-1][0] == "p" or stack[-1][0] == tag == "li":
-                    stack.pop()
+                    unclosed[stack.pop()[0]] -= 1
                 evidence = _surroundings(tag, match[4], stack[-1][2])
                 elements += 1
                 if tag != "hr":
                     stack.append((tag, elements, evidence))
+                    unclosed[tag] += 1
             links = 0
             found.append(Block(stack[-1][1] if stack[-1][0] != "p" else stack[-2][1], stack[-1][2], stack[-1][0]))
     if at < len(html):
@@ -95,14 +108,22 @@ def blocks_of(html: str) -> list[Block]:
 
 
 def _surroundings(tag: str, attributes: str, outer: float) -> float:
-    """Evidence that an element hands down to its blocks; once outside, everything below stays outside."""
-    if outer <= IN_OUTSIDE:
+    """Evidence that an element hands down to its blocks.
+
+    What lies outside stays there, but for an article or main element: a page may
+    wrap its article in a form or in an element named after its banner.  Only a main
+    element counts within menus, asides, footers, adverts and comments.
+    """
+    if outer == IN_APART and tag != "main":
         return outer
-    names = " ".join(a or b or c for a, b, c in NAMES.findall(attributes)) if attributes else ""
-    if tag in OUTSIDE_TAGS or tag == "header" and outer < IN_ARTICLE or tag not in ("html", "body", "article", "main") and OUTSIDE.search(names):
-        return IN_OUTSIDE
-    if tag in ("article", "main"):
+    names = LAYOUT.sub(" ", " ".join(a or b or c for a, b, c in NAMES.findall(attributes))) if attributes else ""
+    named = bool(OUTSIDE.search(names))
+    if tag == "main" or tag == "article" and not (named and outer <= IN_OUTSIDE):
         return IN_ARTICLE
+    if tag in APART_TAGS or tag not in ("html", "body") and APART.search(names):
+        return IN_APART
+    if outer <= IN_OUTSIDE or tag in OUTSIDE_TAGS or tag == "header" and outer < IN_ARTICLE or tag not in ("html", "body") and named:
+        return IN_OUTSIDE
     return max(outer, IN_NAMED) if INSIDE.search(names) else outer
 
 
@@ -117,38 +138,43 @@ def minimum_cut(evidence: list[float], edges: dict[tuple[int, int], float]) -> l
     """Which nodes stay with the source when the cheapest set of edges is cut.
 
     A node is tied to the source or the sink by its evidence, and to other nodes
-    by ``edges``.  Flow is pushed along shortest paths until none is left; the
-    nodes that the source still reaches are on its side.
+    by ``edges``.  Each node tied to the source pushes flow along shortest paths
+    until none is left.  If some of its flow then remains, all nodes that it still
+    reaches are on the source's side, and no later path can lead through them.
     """
-    left = [max(0.0, e) for e in evidence]  # from the source
-    right = [max(0.0, -e) for e in evidence]  # to the sink
-    capacity: list[dict[int, float]] = [{} for _ in evidence]
+    left = [max(0, round(e * UNITS)) for e in evidence]  # from the source
+    right = [max(0, round(-e * UNITS)) for e in evidence]  # to the sink
+    capacity: list[dict[int, int]] = [{} for _ in evidence]
     for (a, b), cost in edges.items():
-        capacity[a][b] = capacity[b][a] = capacity[a].get(b, 0.0) + cost
-    while True:
-        came_from = {n: -1 for n, flow in enumerate(left) if flow > 0}
-        waiting, end = deque(came_from), -1
-        while waiting and end < 0:
-            node = waiting.popleft()
-            if right[node] > 0:
-                end = node
+        capacity[a][b] = capacity[b][a] = capacity[a].get(b, 0) + round(cost * UNITS)
+    with_source = [False] * len(evidence)
+    for start in range(len(evidence)):
+        while left[start] and not with_source[start]:
+            came_from, waiting, end = {start: -1}, deque([start]), -1
+            while waiting:
+                node = waiting.popleft()
+                if right[node]:
+                    end = node
+                    break
+                for other, flow in capacity[node].items():
+                    if flow and other not in came_from and not with_source[other]:
+                        came_from[other] = node
+                        waiting.append(other)
+            if end < 0:
+                for node in came_from:
+                    with_source[node] = True
                 break
-            for other, flow in capacity[node].items():
-                if flow > 0 and other not in came_from:
-                    came_from[other] = node
-                    waiting.append(other)
-        if end < 0:
-            return [n in came_from for n in range(len(evidence))]
-        path = [end]
-        while came_from[path[-1]] >= 0:
-            path.append(came_from[path[-1]])
-        steps = list(zip(path[1:], path, strict=False))
-        flow = min([left[path[-1]], right[end], *(capacity[a][b] for a, b in steps)])
-        left[path[-1]] -= flow
-        right[end] -= flow
-        for a, b in steps:
-            capacity[a][b] -= flow
-            capacity[b][a] += flow
+            path = [end]
+            while came_from[path[-1]] >= 0:
+                path.append(came_from[path[-1]])
+            steps = list(zip(path[1:], path, strict=False))
+            flow = min([left[start], right[end], *(capacity[a][b] for a, b in steps)])
+            left[start] -= flow
+            right[end] -= flow
+            for a, b in steps:
+                capacity[a][b] -= flow
+                capacity[b][a] += flow
+    return with_source
 
 
 def main_text(html: str) -> str:

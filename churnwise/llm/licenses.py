@@ -129,9 +129,10 @@ class LicenseScanner:
         joined = b" " + b" ".join(found) + b" "
         starts, base, labels, covered = [], set(), set(), set()
         for phrase, label in self.phrases:
-            at = joined.find(phrase)
+            at, first, counted = joined.find(phrase), 0, 0
             while at >= 0:
-                first = joined.count(b" ", 0, at)
+                first += joined.count(b" ", counted, at)
+                counted = at
                 starts.append(first)
                 covered.update(range(first, first + phrase.count(b" ") - 1))
                 base.add(label)

@@ -79,9 +79,13 @@ def find_spans(text: str) -> tuple[list[int], list[int], list[int], list[float]]
     if "AKIA" in text:
         found += [(1, m.start(), m.end(), 0.0) for m in ACCESS.finditer(text)]
     found += [(2, m.start(), m.end(), 0.0) for m in HEX.finditer(text)]
-    known = list(found)
+    known = sorted((start, end) for _, start, end, _ in found)
+    passed = reach = 0  # known spans that begin before the token ends, and where the last of them ends
     for m in TOKEN.finditer(text):
-        if not any(s < m.end() and m.start() < e for _, s, e, _ in known):
+        while passed < len(known) and known[passed][0] < m.end():
+            reach = max(reach, known[passed][1])
+            passed += 1
+        if reach <= m.start():
             found.append((3, m.start(), m.end(), wording_p_value(m.group())))
     return tuple(map(list, zip(*found, strict=True))) if found else ([], [], [], [])
 

@@ -51,17 +51,36 @@ def plain_address(url: Column) -> Column:
     return F.when(host != "", F.concat(host, F.regexp_replace(url_path(url), r"(\.html?|/+)$", "")))
 
 
+def absolute_url(page: Column, target: Column) -> Column:
+    """The url that a link on a page leads to; null for links to anything but pages, such as mail addresses."""
+    site, path = F.concat(F.lit("http://"), url_host(page)), url_path(page)
+    address, rest = F.regexp_extract(target, r"(?s)^[^?#]*", 0), F.regexp_extract(target, r"(?s)[?#].*$", 0)
+    whole = F.when(address.startswith("/"), address).otherwise(F.concat(F.regexp_extract(path, r"(?s)^.*/", 0), address))
+    parts = F.aggregate(
+        F.split(F.regexp_replace(whole, "^/", ""), "/"),
+        F.array().cast("array<string>"),
+        lambda above, part: F.when(part == "..", F.slice(above, F.lit(1), F.greatest(F.size(above) - 1, F.lit(0))))
+        .when(part == ".", above)
+        .otherwise(F.concat(above, F.array(part))),
+    )
+    return (
+        F.when(target.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*://"), target)
+        .when(target.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*:"), F.lit(None))
+        .when(target.startswith("//"), F.concat(F.lit("http:"), target))
+        .when(address == "", F.concat(site, path, rest))
+        .otherwise(F.concat(site, F.lit("/"), F.array_join(parts, "/"), rest))
+    )
+
+
 def page_links(pages: DataFrame) -> DataFrame:
     """(source, target) edges from each page's url to the plain address behind it and to those its html declares.
 
-    Declared are canonical links and redirects; relative targets stay on the page's host.
+    Declared are all canonical links and redirects of a page; relative targets are resolved against its url.
     """
-    targets = F.array("url", F.regexp_extract("html", CANONICAL, 1), F.regexp_extract("html", REDIRECT, 1))
-    found = pages.select("url", F.explode(F.filter(targets, lambda t: t != "")).alias("target"))
-    absolute = F.when(F.col("target").contains("://"), F.col("target")).when(
-        F.col("target").startswith("/"), F.concat(F.lit("http://"), url_host(F.col("url")), F.col("target"))
-    )
-    return found.select(F.col("url").alias("source"), plain_address(absolute).alias("target"))
+    declared = [F.coalesce(F.regexp_extract_all("html", F.lit(pattern), 1), F.array().cast("array<string>")) for pattern in (CANONICAL, REDIRECT)]
+    found = pages.select("url", F.explode(F.array_distinct(F.concat(F.array("url"), *declared))).alias("target")).where("target is not null")
+    absolute = found.select("url", absolute_url(F.col("url"), F.col("target")).alias("target"))
+    return absolute.select(F.col("url").alias("source"), plain_address(F.col("target")).alias("target"))
 
 
 def filter_urls(pages: DataFrame, links: DataFrame, rules: Sequence[tuple[str, str]] = RULES, id_col: str = "page_id", url_col: str = "url") -> DataFrame:

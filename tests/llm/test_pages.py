@@ -4,7 +4,7 @@ import random
 
 from churnwise.llm.components import connected_components
 from churnwise.llm.html import extract_text, main_text, minimum_cut
-from churnwise.llm.urls import filter_urls, page_links
+from churnwise.llm.urls import filter_urls, page_links, url_host, url_path
 
 
 def test_components_equal_a_plain_search(spark):
@@ -47,6 +47,34 @@ def test_blocks_reach_aliases_but_not_allowed_pages(spark):
     assert filter_urls(frame.limit(0), page_links(frame.limit(0))).count() == 0
 
 
+def test_every_declared_link_is_resolved_as_browsers_do(spark):
+    base = "https://a.example/dir/sub/page.html?q=http://b.example/"
+    declared = [
+        "next", "./next", "../up/", "../../../top", "/root", "//Other.example/x", "https://www.c.example/y.html", "?p=2", "mailto:me@a.example", "login?to=http://d.example/z"
+    ]
+    html = "".join(f"<link rel=canonical href='{link}'>" for link in declared) + '<meta http-equiv="refresh" content="0; url=moved"><META http-equiv=refresh content="0;url=again">'
+    pages = spark.createDataFrame([(base, html), (base, None), (None, html), ("no address", "<link rel=canonical href=x>")], "url string, html string")
+    found = {r.target for r in page_links(pages).where("source = '" + base + "'").collect()}
+    here = "a.example/dir/sub/"
+    assert found == {
+        here + "page", here + "next", "a.example/dir/up", "a.example/top", "a.example/root", "other.example/x", "c.example/y", here + "login", here + "moved", here + "again", None
+    }
+
+
+def test_hosts_and_paths_equal_a_plain_reading(spark):
+    rng = random.Random(6)
+    urls = ["".join(rng.choices(["://", "/", "?", "#", "a", "B.c", "Ü", "\n", ":"], k=rng.randint(0, 9))) for _ in range(500)]
+
+    def plain(url):
+        rest = url.partition("://")[2]
+        ends = [min([rest.find(c) for c in stops if c in rest], default=len(rest)) for stops in ("/?#", "?#")]
+        return "".join(c.lower() if c.isascii() else c for c in rest[: ends[0]]), rest[ends[0] : ends[1]]
+
+    frame = spark.createDataFrame([(u,) for u in urls], "url string")
+    found = {r.url: (r.host, r.path) for r in frame.select("url", url_host(frame.url).alias("host"), url_path(frame.url).alias("path")).collect()}
+    assert found == {u: plain(u) for u in urls}
+
+
 def test_minimum_cut_equals_the_cheapest_labelling():
     rng = random.Random(9)
     for _ in range(60):
