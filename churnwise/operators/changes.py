@@ -10,10 +10,10 @@ use the bucketed neighbour lookup of :mod:`churnwise.operators.sequence`.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnwise.functions.text import is_malformed_number, norm, yes_flag
@@ -23,6 +23,8 @@ from churnwise.schema import CHANGE_COLUMNS, RAW_ATTRIBUTES
 
 ORDER = ("changed_at", "change_id")
 OPS = ("insert", "update", "delete")
+STATE_COLUMNS = ("customerID", "op", "changed_at", "tenure", "Contract", "MonthlyCharges", "Churn")  # what churn and contract reports need
+BUSY_SHARE = 0.005  # of all rows; a customer with more is spread over several tasks
 
 
 def deduplicate_changes(changes: DataFrame, columns: Sequence[str] = CHANGE_COLUMNS) -> DataFrame:
@@ -30,17 +32,29 @@ def deduplicate_changes(changes: DataFrame, columns: Sequence[str] = CHANGE_COLU
 
     Deliveries of one change agree in every other column; taking the minimum
     of a struct led by ``received_at`` picks the first delivery whole and
-    deterministically.  Grouping by change id shuffles no hot key.
+    deterministically.  Grouping by change id shuffles no hot key.  Few changes come
+    twice, so the rows are shuffled first: combining them before would sort whole
+    input files for next to nothing.
     """
     rest = [c for c in CHANGE_COLUMNS if c in columns and c not in ("change_id", "received_at")]
     first = F.min(F.struct("received_at", *rest)).alias("d")
-    grouped = changes.groupBy("change_id").agg(first)
+    grouped = changes.select("change_id", "received_at", *rest).repartition("change_id").groupBy("change_id").agg(first)
     return grouped.select("change_id", *[F.col(f"d.{c}").alias(c) for c in CHANGE_COLUMNS if c in columns and c != "change_id"])
 
 
-def last_state() -> Column:
-    """Aggregate: the last change of a group, with the values of its first delivery."""
-    return F.max(F.struct(*ORDER, (-F.unix_micros("received_at")).alias("_earliest"), "op", *RAW_ATTRIBUTES))
+def is_busy(changes: DataFrame) -> Column:
+    """Condition that holds for the few customers too busy for one task, and for rows without a customer.
+
+    One pass over the ids finds every customer above ``BUSY_SHARE``; a less busy one
+    that comes along does no harm.
+    """
+    found = changes.stat.freqItems(["customerID"], BUSY_SHARE).first()[0] or []
+    return F.col("customerID").isNull() | F.col("customerID").isin([c for c in found if c is not None])
+
+
+def last_state(attributes: Sequence[str] = RAW_ATTRIBUTES) -> Column:
+    """Aggregate: the last change of a group, with the ``attributes`` asked for of its first delivery."""
+    return F.max(F.struct(*ORDER, (-F.unix_micros("received_at")).alias("_earliest"), "op", *attributes))
 
 
 def latest_changes(changes: DataFrame, before: datetime | Column | None = None) -> DataFrame:
@@ -87,20 +101,13 @@ def subscriber_history(changes: DataFrame, bucket: str = "hour") -> DataFrame:
     ``valid_to`` is the time of the same customer's next change of any kind, so a
     delete closes the version before it and opens none.
     """
-    deduped = deduplicate_changes(changes)
-    # The lookup runs on a narrow projection; its result joins back on change_id,
+    # The lookup runs on three columns alone; its result joins back on change_id,
     # by which the deduplicated rows are already partitioned.
-    keys = deduped.select("change_id", "customerID", "changed_at")
-    with_next = neighbour(
-        keys,
-        key="customerID",
-        order=ORDER,
-        bucket=time_bucket("changed_at", bucket),
-        value=F.col("changed_at"),
-        name="valid_to",
-        direction="next",
-    ).select("change_id", "valid_to")
-    versions = deduped.filter(F.col("op") != "delete").join(with_next, "change_id", "left")
+    def keys(rows: DataFrame) -> DataFrame:
+        return deduplicate_changes(rows, ("customerID", "changed_at"))
+
+    with_next = beside(changes, keys, F.col("changed_at"), "valid_to", "next", bucket).select("change_id", "valid_to")
+    versions = deduplicate_changes(changes).filter(F.col("op") != "delete").join(with_next, "change_id", "left")
     return versions.select(
         "change_id",
         "customerID",
@@ -130,38 +137,80 @@ def churned_flag(c: Column | str = "Churn") -> Column:
     return yes_flag(c)
 
 
-def with_previous_state(changes: DataFrame, bucket: str = "hour") -> DataFrame:
-    """Non-delete changes (deduplicated) with the churn flag and contract of the previous non-delete change.
+def beside(
+    changes: DataFrame,
+    rows: Callable[[DataFrame], DataFrame],
+    value: Column,
+    name: str,
+    direction: str = "previous",
+    bucket: str = "hour",
+    busy: Column | None = None,
+) -> DataFrame:
+    """``rows`` of the changes with ``name``: ``value`` of the same customer's previous or next row.
 
-    Adds ``churned``, ``contract_norm``, ``prev_churned`` and ``prev_contract``;
-    the ``prev_`` columns are NULL for a customer's first non-delete change.
+    Most customers' rows fit in one window; only ``busy`` ones (see ``is_busy``)
+    need the neighbour lookup, which shuffles rows several times.
     """
-    live = deduplicate_changes(changes).filter(F.col("op") != "delete")
-    live = live.withColumn("churned", churned_flag()).withColumn("contract_norm", norm("Contract"))
-    keys = live.select("change_id", "customerID", "changed_at", "churned", "contract_norm")
-    found = neighbour(
-        keys,
+    busy = is_busy(changes) if busy is None else busy
+    step = F.lag if direction == "previous" else F.lead
+    most = rows(changes.filter(~busy)).withColumn(name, step(value).over(Window.partitionBy("customerID").orderBy(*ORDER)))
+    rest = neighbour(
+        rows(changes.filter(busy)),
         key="customerID",
         order=ORDER,
         bucket=time_bucket("changed_at", bucket),
-        value=F.struct(F.col("churned").alias("churned"), F.col("contract_norm").alias("contract")),
-        name="_prev",
-    ).select("change_id", "_prev")
-    out = live.join(found, "change_id", "left")
+        value=value,
+        name=name,
+        direction=direction,
+    )
+    return most.unionByName(rest)
+
+
+def with_previous_state(changes: DataFrame, bucket: str = "hour", busy: Column | None = None, unique: bool = False) -> DataFrame:
+    """Non-delete changes (deduplicated, unless ``unique`` already) with the churn flag and contract of the previous non-delete change.
+
+    Holds ``churned``, ``contract_norm``, ``prev_churned``, ``prev_contract`` and what
+    the reports on them show; the ``prev_`` columns are NULL for a customer's first
+    non-delete change.
+    """
+    value = F.struct(F.col("churned").alias("churned"), F.col("contract_norm").alias("contract"))
+    rows = _live_states if unique else _first_live_states
     return (
-        out.withColumn("prev_churned", F.col("_prev.churned"))
+        beside(changes, rows, value, "_prev", bucket=bucket, busy=busy)
+        .withColumn("prev_churned", F.col("_prev.churned"))
         .withColumn("prev_contract", F.col("_prev.contract"))
         .withColumn("has_prev", F.col("_prev").isNotNull())
         .drop("_prev")
     )
 
 
+def _first_live_states(changes: DataFrame) -> DataFrame:
+    return _live_states(deduplicate_changes(changes, STATE_COLUMNS))
+
+
+def _live_states(changes: DataFrame) -> DataFrame:
+    """Non-delete changes with their churn flag, contract, tenure and charge."""
+    return changes.filter(F.col("op") != "delete").select(
+        "change_id", "customerID", "changed_at", "tenure", "MonthlyCharges", churned_flag().alias("churned"), norm("Contract").alias("contract_norm")
+    )
+
+
 TRANSITION_COLUMNS = ("change_id", "customerID", "churned_at", "tenure", "contract_type", "monthly_charges")
 
 
+def is_transition() -> Column:
+    """The churn flag turns from no to yes (over ``with_previous_state``)."""
+    return F.col("churned") & F.col("has_prev") & ~F.col("prev_churned")
+
+
+def is_reactivation() -> Column:
+    """The churn flag turns from yes back to no (over ``with_previous_state``)."""
+    return ~F.col("churned") & F.col("has_prev") & F.col("prev_churned")
+
+
 def transitions_from(prev_state: DataFrame) -> DataFrame:
     """Churn transitions among changes annotated by ``with_previous_state``."""
-    return prev_state.filter(F.col("churned") & F.col("has_prev") & ~F.col("prev_churned")).select(
+    return prev_state.filter(is_transition()).select(
         "change_id",
         "customerID",
         F.col("changed_at").alias("churned_at"),
@@ -176,11 +225,6 @@ def churn_transitions(changes: DataFrame, bucket: str = "hour") -> DataFrame:
     return transitions_from(with_previous_state(changes, bucket))
 
 
-def reactivations_from(prev_state: DataFrame) -> DataFrame:
-    """Changes where the churn flag turns from yes back to no."""
-    return prev_state.filter(~F.col("churned") & F.col("has_prev") & F.col("prev_churned"))
-
-
 def contract_switches_from(prev_state: DataFrame) -> DataFrame:
     """Changes whose normalized contract differs from the previous non-delete change's."""
     return prev_state.filter(

@@ -12,10 +12,11 @@ from churnwise.operators.changes import (
     ORDER,
     churned_flag,
     contract_switches_from,
+    current_subscribers,
     deduplicate_changes,
+    is_reactivation,
+    is_transition,
     latest_changes,
-    reactivations_from,
-    current_subscribers,
     transitions_from,
     with_previous_state,
 )
@@ -29,21 +30,18 @@ MONEY_SUM = T.DecimalType(20, 2)
 def monthly_churn_movements(changes: DataFrame, bucket: str = "hour") -> DataFrame:
     """Per UTC month of the feed's span: sign-ups, churns, reactivations, erasures and churned MRR."""
     spark = changes.sparkSession
-    deduped = deduplicate_changes(changes)
-    ops = deduped.groupBy(utc_month("changed_at").alias("month")).agg(
+    ops = deduplicate_changes(changes, ("op", "changed_at")).groupBy(utc_month("changed_at").alias("month")).agg(
         F.count_if(F.col("op") == "insert").alias("signups"),
         F.count_if(F.col("op") == "delete").alias("deletes"),
     )
-    prev = with_previous_state(changes, bucket)
-    churn = transitions_from(prev).groupBy(utc_month("churned_at").alias("month")).agg(
-        F.count(F.lit(1)).alias("churns"),
-        F.sum("monthly_charges").cast(MONEY_SUM).alias("churned_mrr"),
-    )
-    react = reactivations_from(prev).groupBy(utc_month("changed_at").alias("month")).agg(
-        F.count(F.lit(1)).alias("reactivations")
+    left, back = is_transition(), is_reactivation()
+    turns = with_previous_state(changes, bucket).filter(left | back).groupBy(utc_month("changed_at").alias("month")).agg(
+        F.count_if(left).alias("churns"),
+        F.sum(F.when(left, F.col("MonthlyCharges"))).cast(MONEY_SUM).alias("churned_mrr"),
+        F.count_if(back).alias("reactivations"),
     )
     spine = month_spine(spark, month_span(changes))
-    out = spine.join(ops, "month", "left").join(churn, "month", "left").join(react, "month", "left")
+    out = spine.join(ops, "month", "left").join(turns, "month", "left")
     zero = F.lit(0).cast("bigint")
     return out.select(
         "month",
