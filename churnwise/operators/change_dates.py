@@ -7,7 +7,7 @@ from datetime import datetime, timedelta, timezone
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from churnwise.config import SEGMENT_DIMENSIONS
@@ -63,14 +63,20 @@ def weekly_churn(changes: DataFrame) -> DataFrame | None:
     first, last = ((MONDAY + timedelta(weeks=n)).date() for n in (first, last))
     states = dimension_of_states(period_states(changes, "week", utc_week("changed_at")), keep=("week", "next_week")).where("NOT has_churned")
     values = [F.struct(F.lit(d).alias(SEGMENT[0]), F.col(d).cast("string").alias(SEGMENT[1])) for d in SEGMENT_DIMENSIONS]
-    edges = F.array(F.struct(F.col("week"), F.lit(1).alias("active")), F.struct(F.col("next_week").alias("week"), F.lit(-1).alias("active")))
-    moves = states.select(F.array(*values).alias("values"), F.inline(edges)).where("week IS NOT NULL")
-    moves = moves.select("values", F.greatest(F.date_add("week", 7), F.lit(first)).alias("week"), "active", F.lit(0).alias("churned"))
-    left = churn_transitions(changes).select(F.col("customerID").alias("customer_id"), utc_week("churned_at").alias("left")).distinct()
-    held = (F.col("week") < F.col("left")) & (F.col("next_week").isNull() | (F.col("left") <= F.col("next_week")))
-    gone = states.join(left, "customer_id").where(held & (F.col("left") >= F.lit(first)))
-    gone = gone.select(F.array(*values).alias("values"), F.col("left").alias("week"), F.lit(0).alias("active"), F.lit(1).alias("churned"))
-    rows = moves.unionByName(gone).where(F.col("week") <= F.lit(last)).select("week", "active", "churned", F.inline("values"))
+    left = churn_transitions(changes).groupBy(F.col("customerID").alias("customer_id")).agg(F.collect_set(utc_week("churned_at")).alias("left"))
+
+    def move(week: Column, active: int, churned: int) -> Column:
+        return F.struct(week.alias("week"), F.lit(active).alias("active"), F.lit(churned).alias("churned"))
+
+    def held(week: Column) -> Column:
+        return (F.col("week") < week) & (F.col("next_week").isNull() | (week <= F.col("next_week"))) & (week >= F.lit(first))
+
+    # One pass over the states: each comes in, goes out and may hold weeks in which its customer left.
+    edges = [move(F.greatest(F.date_add(w, 7), F.lit(first)), n, 0) for w, n in (("week", 1), ("next_week", -1))]
+    edges[1] = F.when(F.col("next_week").isNotNull(), edges[1])
+    gone = F.transform(F.filter(F.coalesce("left", F.array().cast("array<date>")), held), lambda week: move(week, 0, 1))
+    moves = states.join(left, "customer_id", "left").select(F.array(*values).alias("values"), F.inline(F.concat(F.array_compact(F.array(*edges)), gone)))
+    rows = moves.where(F.col("week") <= F.lit(last)).select("week", "active", "churned", F.inline("values"))
     weeks = rows.groupBy(*SEGMENT, "week").agg(F.sum("active").alias("active"), F.sum("churned").alias("churned"))
     return weeks.withColumn("last", F.lit(last))
 

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from churnwise.functions.text import yes_flag
 from churnwise.functions.time import utc_month
-from churnwise.operators.changes import last_state
+from churnwise.operators.changes import is_busy, last_state
 from churnwise.schema import RAW_ATTRIBUTES
 
 
@@ -47,23 +47,33 @@ def month_spine(spark: SparkSession, span: tuple[date, date] | None) -> DataFram
     )
 
 
-def monthly_states(changes: DataFrame) -> DataFrame:
+def monthly_states(changes: DataFrame, attributes: Sequence[str] = RAW_ATTRIBUTES) -> DataFrame:
     """Per customer and month with changes: the month's last change and the next such month.
 
     The state holds at the end of every month from ``month`` up to, not including,
     ``next_month``.  Columns as in ``period_states``.
     """
-    return period_states(changes, "month", utc_month("changed_at"))
+    return period_states(changes, "month", utc_month("changed_at"), attributes)
 
 
-def period_states(changes: DataFrame, period: str, start: Column) -> DataFrame:
+def period_states(changes: DataFrame, period: str, start: Column, attributes: Sequence[str] = RAW_ATTRIBUTES) -> DataFrame:
     """Per customer and period with changes: the period's last change and the next such period.
 
     ``start`` is the first day of the period that a change falls into.  Columns:
     customerID, the period and ``next_`` period (NULL for the latest), op,
-    change_id, changed_at and the 20 raw attributes.
+    change_id, changed_at and the raw ``attributes`` asked for.
+
+    One shuffle brings all changes of an ordinary customer together.  Those of busy
+    customers are combined before they meet.
     """
-    per_period = changes.groupBy("customerID", start.alias(period)).agg(last_state().alias("s"))
+    rows = changes.select("customerID", "op", "change_id", "changed_at", "received_at", *attributes)
+    busy = is_busy(changes)
+    most = _states_of(rows.filter(~busy).repartition("customerID"), period, start, attributes)
+    return most.unionByName(_states_of(rows.filter(busy), period, start, attributes))
+
+
+def _states_of(rows: DataFrame, period: str, start: Column, attributes: Sequence[str]) -> DataFrame:
+    per_period = rows.groupBy("customerID", start.alias(period)).agg(last_state(attributes).alias("s"))
     w = Window.partitionBy("customerID").orderBy(period)
     return per_period.select(
         "customerID",
@@ -72,7 +82,7 @@ def period_states(changes: DataFrame, period: str, start: Column) -> DataFrame:
         F.col("s.op").alias("op"),
         F.col("s.change_id").alias("change_id"),
         F.col("s.changed_at").alias("changed_at"),
-        *[F.col(f"s.{a}").alias(a) for a in RAW_ATTRIBUTES],
+        *[F.col(f"s.{a}").alias(a) for a in attributes],
     )
 
 

@@ -8,7 +8,8 @@ import re
 import pytest
 
 from churnwise.operators import changes as ch
-from churnwise.operators import feed
+from churnwise.operators import feed, snapshots
+from churnwise.operators.change_dates import churn_change_dates
 from churnwise.schema import CHANGE_COLUMNS, CHANGE_SCHEMA
 
 
@@ -56,6 +57,11 @@ def test_next_version_is_looked_up_on_three_columns(stored):
     assert len(wide) == 1
 
 
+def test_weekly_states_are_built_once(stored):
+    wide = [s for s in re.findall(r"ReadSchema: struct<(.*)>", plan(churn_change_dates(stored))) if "PaymentMethod" in s]
+    assert len(wide) == 2  # of busy customers and of the others
+
+
 def test_only_busy_customers_are_told_apart(table):
     found = {r[0] for r in table.filter(ch.is_busy(table)).select("customerID").distinct().collect()}
     assert "busy" in found and len(found) < 250
@@ -68,3 +74,11 @@ def test_busy_and_other_customers_get_their_previous_state(table):
             want.add(r["change_id"])
         last[r["customerID"]] = r["Churn"]
     assert {r["change_id"] for r in ch.churn_transitions(table).collect()} == want
+
+
+def test_states_of_busy_and_other_customers(table):
+    want = {}
+    for r in table.orderBy("changed_at").collect():
+        want[r["customerID"], r["changed_at"].strftime("%Y-%m")] = r["change_id"]
+    got = {(r["customerID"], r["month"].strftime("%Y-%m")): r["change_id"] for r in snapshots.monthly_states(table, ("Churn",)).collect()}
+    assert got == want
