@@ -47,7 +47,7 @@ def monthly_mrr_series(changes: DataFrame) -> DataFrame:
     spine = month_spine(spark, span)
     if span is None:
         return spine.select("month", F.lit(0).cast("bigint").alias("active_customers"), F.lit(0).cast(MONEY_SUM).alias("mrr"))
-    states = monthly_states(changes)
+    states = monthly_states(changes, ("MonthlyCharges", "Churn"))
     rows = states.select(
         "month",
         "next_month",
@@ -69,7 +69,7 @@ def mrr_movements(changes: DataFrame) -> DataFrame:
     span = month_span(changes)
     if span is None:
         return spark.createDataFrame([], "month date, new_mrr decimal(20,2), expansion_mrr decimal(20,2), contraction_mrr decimal(20,2), churned_mrr decimal(20,2), net_change decimal(20,2)")
-    states = monthly_states(changes)
+    states = monthly_states(changes, ("MonthlyCharges", "Churn"))
     w = Window.partitionBy("customerID").orderBy("month")
     vals = states.select("customerID", "month", _active_charge().alias("c"))
     moves = vals.select("month", "c", F.coalesce(F.lag("c").over(w), F.lit(0).cast(MONEY_SUM)).alias("p"))
@@ -178,7 +178,7 @@ def signup_cohort_retention(changes: DataFrame) -> DataFrame:
     first = deduplicate_changes(changes, ("customerID", "changed_at", "op")).groupBy("customerID").agg(F.min(F.struct(*ORDER, "op")).alias("f"))
     cohort = first.filter(F.col("f.op") == "insert").select("customerID", utc_month("f.changed_at").alias("cohort_month"))
     sizes = cohort.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_size"))
-    states = monthly_states(changes).join(cohort, "customerID", "inner")
+    states = monthly_states(changes, ("Churn",)).join(cohort, "customerID", "inner")
     rows = states.select(
         "month", "next_month", "cohort_month", F.when(is_active_state(), 1).otherwise(0).cast("bigint").alias("active_customers")
     )
