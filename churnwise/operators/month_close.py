@@ -11,13 +11,14 @@ from churnwise.operators.changes import deduplicate_changes, last_state
 from churnwise.operators.history import MONEY_SUM, monthly_mrr_series
 from churnwise.operators.snapshots import month_end_totals, month_span, month_spine
 
+MONEY_ATTRIBUTES = ("MonthlyCharges", "Churn")
 CLOSE_SCHEMA = "month date, active_at_close bigint, mrr_at_close decimal(20,2)"
 
 
 def _with_first_close(changes: DataFrame, grace_days: int) -> DataFrame:
     """Changes as first received, with the month of their time and the first month that closes with them."""
     received = F.timestamp_micros(F.unix_micros("received_at") - F.lit(grace_days * MICROS_PER_DAY))
-    dated = deduplicate_changes(changes).withColumn("happened", utc_month("changed_at"))
+    dated = deduplicate_changes(changes, ("customerID", "op", "changed_at", "received_at", *MONEY_ATTRIBUTES)).withColumn("happened", utc_month("changed_at"))
     return dated.withColumn("month", F.greatest("happened", utc_month(received)))
 
 
@@ -32,7 +33,7 @@ def month_closes(changes: DataFrame, grace_days: int = 0) -> DataFrame:
     if span is None:
         return changes.sparkSession.createDataFrame([], CLOSE_SCHEMA)
     counted = _with_first_close(changes, grace_days).where(F.col("month") <= F.lit(span[1]))
-    news = counted.groupBy("customerID", "month").agg(last_state().alias("s"))
+    news = counted.groupBy("customerID", "month").agg(last_state(MONEY_ATTRIBUTES).alias("s"))
     months = Window.partitionBy("customerID").orderBy("month")
     states = news.select("month", F.lead("month").over(months).alias("next_month"), F.max("s").over(months.rowsBetween(Window.unboundedPreceding, 0)).alias("s"))
     active = (F.col("s.op") != "delete") & ~yes_flag(F.col("s.Churn"))

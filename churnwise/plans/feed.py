@@ -159,7 +159,7 @@ def month_close_restatements_job(spark: SparkSession, source_dir: str, grace_day
     changes, pub = change_feed(spark, source_dir), Publisher(spark)
     name = f"month_closes_{source_id(table_path(source_dir, 'subscriber_changes'))}_{grace_days}"
     table = f"`{layer_database('marts')}`.`{name}`"
-    closes = month_closes(changes, grace_days)
+    closes = month_closes(changes, grace_days).cache()  # a row per month, needed for the stored table and for the report
     newest = changes.agg(F.max(F.unix_micros("received_at"))).first()[0] or 0
     closed = closes.where(month_end_micros("month") + grace_days * MICROS_PER_DAY <= newest)
     if spark.catalog.tableExists(table):

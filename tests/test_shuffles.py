@@ -11,6 +11,7 @@ from churnwise.operators import changes as ch
 from churnwise.operators import feed, snapshots
 from churnwise.operators.change_dates import churn_change_dates
 from churnwise.operators.history import monthly_mrr_series
+from churnwise.operators.month_close import month_closes
 from churnwise.schema import CHANGE_COLUMNS, CHANGE_SCHEMA
 
 
@@ -42,7 +43,7 @@ def columns_read(df) -> set[str]:
     return {c.split(":")[0] for s in re.findall(r"ReadSchema: struct<(.*)>", plan(df)) for c in s.split(",")}
 
 
-@pytest.mark.parametrize("job", [ch.churn_transitions, feed.contract_switches, feed.monthly_churn_movements, feed.churn_first, monthly_mrr_series])
+@pytest.mark.parametrize("job", [ch.churn_transitions, feed.contract_switches, feed.monthly_churn_movements, feed.churn_first, monthly_mrr_series, month_closes])
 def test_reports_leave_unneeded_columns_behind(stored, job):
     read = columns_read(job(stored))
     assert "customerID" in read and not read & {"PaymentMethod", "TotalCharges", "gender", "StreamingTV"}
