@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from churnwise.functions.numeric import pct
 from churnwise.functions.text import is_malformed_number, norm, yes_flag
 from churnwise.functions.time import utc_day
-from churnwise.operators.changes import ORDER, TRANSITION_COLUMNS, deduplicate_changes, transitions_from, with_previous_state
+from churnwise.operators.changes import ORDER, STATE_COLUMNS, TRANSITION_COLUMNS, deduplicate_changes, is_busy, transitions_from, with_previous_state
 from churnwise.schema import CHANGE_SCHEMA, RAW_ATTRIBUTES
 from churnwise.streaming.sink import AppendLog, VersionedTable
 
@@ -38,6 +38,7 @@ DAILY_SCHEMA = T.StructType(
     ]
 )
 FINISHED_SCHEMA = T.StructType([f for f in DAILY_SCHEMA.fields if f.name != "max_changed_at"])
+HISTORY_SCHEMA = T.StructType([CHANGE_SCHEMA[n] for n in ("change_id", "received_at", *STATE_COLUMNS)])
 EVENT_SCHEMA = T.StructType(
     [
         T.StructField("change_id", T.LongType()),
@@ -180,7 +181,8 @@ class ChurnEventSink:
     """Keeps the change history and the churn events, revising events of touched customers.
 
     New changes, and earlier deliveries of known ones, are appended to the
-    history, which is read back deduplicated by first delivery.
+    history, which is read back deduplicated by first delivery.  It holds only the
+    columns that churn events are made from.
     For each customer the batch touches, only the stretch of history from its
     last non-delete change before the batch's earliest new change onwards is
     re-examined: a late change can add or retract events only there, and the
@@ -190,7 +192,7 @@ class ChurnEventSink:
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
-        self.history = AppendLog(spark, f"{root}/history", CHANGE_SCHEMA)
+        self.history = AppendLog(spark, f"{root}/history", HISTORY_SCHEMA)
         self.events = VersionedTable(spark, f"{root}/events", EVENT_SCHEMA)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
@@ -200,10 +202,11 @@ class ChurnEventSink:
             # Keep a delivery if its change is new, or if it was received before the one
             # stored (stored order is only roughly arrival order); the earliest wins on read.
             known = self.history.read().groupBy("change_id").agg(F.min("received_at").alias("_known"))
-            cands = deduplicate_changes(batch).join(known, "change_id", "left")
+            cands = deduplicate_changes(batch, HISTORY_SCHEMA.names).join(known, "change_id", "left")
             fresh = cands.filter(F.col("_known").isNull() | (F.col("received_at") < F.col("_known"))).drop("_known")
             self.history.append(batch_id, fresh)
-        history = deduplicate_changes(self.history.read())
+        stored = self.history.read()
+        history = deduplicate_changes(stored, HISTORY_SCHEMA.names)
         new = self.history.table.read(batch_id)
         order = F.struct("changed_at", "change_id")
         start = new.groupBy("customerID").agg(F.min(order).alias("t0"))
@@ -216,7 +219,7 @@ class ChurnEventSink:
         )
         bounds = start.join(earlier, "customerID", "left").select("customerID", "p")
         region = history.join(bounds, "customerID", "inner").filter(F.col("p").isNull() | (order >= F.col("p")))
-        revised = transitions_from(with_previous_state(region.drop("p")))
+        revised = transitions_from(with_previous_state(region.drop("p"), busy=is_busy(stored), unique=True))
         old = self.events.read_before(batch_id).join(bounds, "customerID", "left")
         kept = old.join(start.select("customerID"), "customerID", "left_anti").unionByName(
             old.join(start.select("customerID"), "customerID", "left_semi").filter(

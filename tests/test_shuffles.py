@@ -13,6 +13,7 @@ from churnwise.operators.change_dates import churn_change_dates
 from churnwise.operators.history import monthly_mrr_series
 from churnwise.operators.month_close import month_closes
 from churnwise.schema import CHANGE_COLUMNS, CHANGE_SCHEMA
+from churnwise.streaming.feed_streams import HISTORY_SCHEMA
 
 
 @pytest.fixture(scope="module")
@@ -49,6 +50,10 @@ def test_reports_leave_unneeded_columns_behind(stored, job):
     assert "customerID" in read and not read & {"PaymentMethod", "TotalCharges", "gender", "StreamingTV"}
 
 
+def test_stream_history_keeps_what_events_need():
+    assert set(HISTORY_SCHEMA.names) == {"change_id", "received_at", *ch.STATE_COLUMNS}
+
+
 def test_deduplication_sorts_nothing_before_the_shuffle(stored):
     steps = re.findall(r"^\(\d+\) (\w+)", plan(ch.deduplicate_changes(stored)), re.MULTILINE)
     assert steps.index("Exchange") < steps.index("Sort")
