@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from churnwise.config import SEGMENT_DIMENSIONS, SERVICES
-from churnwise.operators import activity
+from churnwise.operators import activity, segment_analysis
 from churnwise.operators.activity import daily_sketches, merged_sketches, rolling_active_subscribers
 from churnwise.operators.reports import service_flags_long
 from churnwise.operators.segment_analysis import COMPARABLE, COMPARABLE_ONLINE, segment_churn_intervals, service_effect_on_churn, worst_churn_segments
@@ -95,6 +95,20 @@ def test_worst_segments_equal_full_enumeration(dim):
     assert worst_churn_segments(dim.where("not has_churned")).isEmpty()
 
 
+def test_search_for_worst_segments_cuts_parts_by_rows(dim, monkeypatch):
+    parts = []
+
+    class Watched(segment_analysis.FPGrowth):
+        def fit(self, rows):
+            parts.append(rows.rdd.getNumPartitions())
+            return super().fit(rows)
+
+    monkeypatch.setattr(segment_analysis, "FPGrowth", Watched)
+    monkeypatch.setattr(segment_analysis, "ROWS_A_PART", dim.count() // 2 + 1)
+    worst_churn_segments(dim.coalesce(1), 0.4)
+    assert parts == [2, 2]
+
+
 def test_rolling_activity_is_close_and_the_same_in_several_runs(spark):
     folder = data_dir("sf0.01")
     changes = change_feed(spark, folder)
