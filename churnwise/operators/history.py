@@ -10,13 +10,13 @@ from pyspark.sql import types as T
 
 from churnwise.config import SEGMENT_DIMENSIONS
 from churnwise.functions.numeric import pct
-from churnwise.functions.time import utc_month
+from churnwise.functions.time import instant_literal, utc_month
 from churnwise.operators.changes import ORDER, deduplicate_changes, raw_table_at
 from churnwise.operators.cleaning import stage_subscribers
 from churnwise.operators.dimension import customer_dimension
 from churnwise.operators.features import enrich_subscribers
 from churnwise.operators.reports import REVENUE_COMPONENTS, revenue_contributions, revenue_kpis
-from churnwise.operators.snapshots import is_active_state, month_end_totals, month_span, month_spine, monthly_states
+from churnwise.operators.snapshots import is_active_state, month_end_totals, month_span, month_spine, monthly_states, states_at
 from churnwise.schema import RAW_ATTRIBUTES
 
 MONEY_SUM = T.DecimalType(20, 2)
@@ -195,8 +195,12 @@ def signup_cohort_retention(changes: DataFrame) -> DataFrame:
 
 def risk_label_migration(changes: DataFrame, start: datetime, end: datetime) -> DataFrame:
     """Counts of customers by churn risk label at ``start`` and at ``end``."""
-    a = dimension_as_of(changes, start).select("customer_id", F.col("churn_risk_label").alias("from_label"))
-    b = dimension_as_of(changes, end).select("customer_id", F.col("churn_risk_label").alias("to_label"))
-    return a.join(b, "customer_id", "inner").groupBy("from_label", "to_label").agg(F.count(F.lit(1)).alias("customers"))
+    dim = dimension_of_states(states_at(changes, (start, end)), keep=("at",))
+
+    def label(instant: datetime) -> Column:
+        return F.max(F.when(F.col("at") == instant_literal(instant), F.col("churn_risk_label")))
+
+    labels = dim.where("customer_id IS NOT NULL").groupBy("customer_id").agg(label(start).alias("from_label"), label(end).alias("to_label"))
+    return labels.where("from_label IS NOT NULL AND to_label IS NOT NULL").groupBy("from_label", "to_label").agg(F.count(F.lit(1)).alias("customers"))
 
 

@@ -13,13 +13,13 @@ with customers x months, and no hot customer lands in one task.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from churnwise.functions.text import yes_flag
-from churnwise.functions.time import utc_month
+from churnwise.functions.time import micros_of, utc_month
 from churnwise.operators.changes import is_busy, last_state
 from churnwise.schema import RAW_ATTRIBUTES
 
@@ -72,6 +72,19 @@ def period_states(changes: DataFrame, period: str, start: Column, attributes: Se
     return most.unionByName(_states_of(rows.filter(busy), period, start, attributes))
 
 
+def states_at(changes: DataFrame, instants: Sequence[datetime], attributes: Sequence[str] = RAW_ATTRIBUTES) -> DataFrame:
+    """Each customer's last change before each of the ``instants``, which ``at`` names.
+
+    The feed is read and shuffled once for all instants.  No task sorts a whole input
+    file, so its memory depends on the number of shuffle partitions.
+    """
+    times = [F.timestamp_micros(F.lit(m)) for m in sorted({micros_of(i) for i in instants})]
+    passed = sum(((F.col("changed_at") >= t).cast("int") for t in times), F.lit(0))
+    states = period_states(changes.filter(F.col("changed_at") < times[-1]), "period", passed, attributes)
+    holds = F.slice(F.array(*times), F.col("period") + 1, F.coalesce("next_period", F.lit(len(times))) - F.col("period"))
+    return states.withColumn("at", F.explode(holds)).drop("period", "next_period")
+
+
 def _states_of(rows: DataFrame, period: str, start: Column, attributes: Sequence[str]) -> DataFrame:
     per_period = rows.groupBy("customerID", start.alias(period)).agg(last_state(attributes).alias("s"))
     w = Window.partitionBy("customerID").orderBy(period)

@@ -6,11 +6,13 @@ import io
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from churnwise.functions.time import micros_of
 from churnwise.operators import changes as ch
 from churnwise.operators import feed, snapshots
 from churnwise.operators.change_dates import churn_change_dates
-from churnwise.operators.history import monthly_mrr_series
+from churnwise.operators.history import monthly_mrr_series, risk_label_migration
 from churnwise.operators.month_close import month_closes
 from churnwise.schema import CHANGE_COLUMNS, CHANGE_SCHEMA
 from churnwise.streaming.feed_streams import HISTORY_SCHEMA
@@ -89,3 +91,23 @@ def test_states_of_busy_and_other_customers(table):
         want[r["customerID"], r["changed_at"].strftime("%Y-%m")] = r["change_id"]
     got = {(r["customerID"], r["month"].strftime("%Y-%m")): r["change_id"] for r in snapshots.monthly_states(table, ("Churn",)).collect()}
     assert got == want
+
+
+def test_states_at_several_instants(table):
+    instants = [dt.datetime(2024, 3, 1, tzinfo=dt.timezone.utc), dt.datetime(2024, 1, 1, 12, tzinfo=dt.timezone.utc), dt.datetime(2025, 2, 1, tzinfo=dt.timezone.utc)]
+    got = {(r["at"], r["customerID"]): r["change_id"] for r in snapshots.states_at(table, instants, ("Churn",)).withColumn("at", F.unix_micros("at")).collect()}
+    want = {}
+    for r in table.select("change_id", "customerID", F.unix_micros("changed_at").alias("t")).orderBy("t").collect():
+        want |= {(micros_of(i), r["customerID"]): r["change_id"] for i in instants if r["t"] < micros_of(i)}
+    assert got == want
+
+
+def shuffled_first(df) -> bool:
+    """Whether some scan's rows go to a shuffle before anything sorts or combines them."""
+    steps = re.findall(r"^\(\d+\) (\w+)", plan(df), re.MULTILINE)
+    after = [next(s for s in steps[i:] if s in ("Exchange", "Sort", "SortAggregate", "HashAggregate")) for i, s in enumerate(steps) if s == "Scan"]
+    return "Exchange" in after
+
+
+def test_whole_rows_are_shuffled_before_they_are_sorted(stored):
+    assert shuffled_first(risk_label_migration(stored, dt.datetime(2024, 6, 1), dt.datetime(2025, 1, 1)))
