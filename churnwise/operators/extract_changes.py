@@ -7,8 +7,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from churnwise.operators.changes import latest_changes
 from churnwise.operators.cleaning import stamp
+from churnwise.operators.snapshots import period_states
 from churnwise.schema import CHANGE_SCHEMA, RAW_ATTRIBUTES
 
 
@@ -17,9 +17,10 @@ def compared_customers(extract: DataFrame, changes: DataFrame) -> DataFrame:
 
     ``op`` is NULL without a difference.  ``reason`` tells why a customer is set
     aside: no id, rows that conflict, or erased before.  Exact repeats count once.
+    Rows are shuffled before they are compared, so that no task holds a whole input file.
     """
-    rows = extract.distinct().groupBy("customerID").agg(F.count(F.lit(1)).alias("rows"), F.min(F.struct(*RAW_ATTRIBUTES)).alias("new"))
-    state = latest_changes(changes).select(F.col("customerID").alias("known_id"), F.col("op").alias("last_op"), F.struct(*RAW_ATTRIBUTES).alias("old"))
+    rows = extract.repartition("customerID").distinct().groupBy("customerID").agg(F.count(F.lit(1)).alias("rows"), F.min(F.struct(*RAW_ATTRIBUTES)).alias("new"))
+    state = period_states(changes, "period", F.lit(0)).select(F.col("customerID").alias("known_id"), F.col("op").alias("last_op"), F.struct(*RAW_ATTRIBUTES).alias("old"))
     both = rows.join(state, F.col("customerID") == F.col("known_id"), "full")
     delivered, live = F.col("rows").isNotNull(), F.coalesce(F.col("last_op") != "delete", F.lit(False))
     reason = (

@@ -12,9 +12,10 @@ from churnwise.functions.time import micros_of
 from churnwise.operators import changes as ch
 from churnwise.operators import feed, snapshots
 from churnwise.operators.change_dates import churn_change_dates
+from churnwise.operators.extract_changes import compared_customers
 from churnwise.operators.history import monthly_mrr_series, risk_label_migration
 from churnwise.operators.month_close import month_closes
-from churnwise.schema import CHANGE_COLUMNS, CHANGE_SCHEMA
+from churnwise.schema import CHANGE_COLUMNS, CHANGE_SCHEMA, RAW_ATTRIBUTES
 from churnwise.streaming.feed_streams import HISTORY_SCHEMA
 
 
@@ -111,3 +112,5 @@ def shuffled_first(df) -> bool:
 
 def test_whole_rows_are_shuffled_before_they_are_sorted(stored):
     assert shuffled_first(risk_label_migration(stored, dt.datetime(2024, 6, 1), dt.datetime(2025, 1, 1)))
+    extract = stored.select("customerID", *RAW_ATTRIBUTES)
+    assert shuffled_first(compared_customers(extract, stored))
