@@ -15,6 +15,7 @@ from churnwise.operators.change_dates import churn_change_dates
 from churnwise.operators.extract_changes import compared_customers
 from churnwise.operators.history import monthly_mrr_series, risk_label_migration
 from churnwise.operators.month_close import month_closes
+from churnwise.operators.segment_analysis import segment_churn_intervals
 from churnwise.schema import CHANGE_COLUMNS, CHANGE_SCHEMA, RAW_ATTRIBUTES
 from churnwise.streaming.feed_streams import HISTORY_SCHEMA
 
@@ -114,3 +115,8 @@ def test_whole_rows_are_shuffled_before_they_are_sorted(stored):
     assert shuffled_first(risk_label_migration(stored, dt.datetime(2024, 6, 1), dt.datetime(2025, 1, 1)))
     extract = stored.select("customerID", *RAW_ATTRIBUTES)
     assert shuffled_first(compared_customers(extract, stored))
+
+
+def test_customers_come_together_before_their_segments_are_counted(stored):
+    dim = stored.select(F.col("customerID").alias("customer_sk"), (F.col("Churn") == "Yes").alias("has_churned"), "Contract", "gender")
+    assert shuffled_first(segment_churn_intervals(dim, ("Contract", "gender")))
