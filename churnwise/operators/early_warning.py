@@ -3,21 +3,21 @@
 from __future__ import annotations
 
 from calendar import monthrange
+from collections.abc import Sequence
 from datetime import datetime, timezone
-from functools import reduce
 
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from churnwise.functions.text import is_malformed_number
 from churnwise.functions.time import instant_literal
-from churnwise.operators.changes import churn_transitions, latest_changes
+from churnwise.operators.changes import churn_transitions
 from churnwise.operators.cleaning import stage_subscribers
 from churnwise.operators.dimension import customer_dimension
 from churnwise.operators.features import enrich_subscribers
 from churnwise.operators.models import churn_pipeline, model_features
-from churnwise.operators.snapshots import is_active_state
+from churnwise.operators.snapshots import is_active_state, states_at
 
 HORIZON_MONTHS = 3
 PAST_WINDOWS = 4  # spans of the horizon's length before the chosen date that the model learns from
@@ -30,15 +30,15 @@ def months_from(instant: datetime, months: int) -> datetime:
     return utc.replace(year=year, month=month + 1, day=min(utc.day, monthrange(year, month + 1)[1]))
 
 
-def active_customers(changes: DataFrame, before: datetime) -> DataFrame:
-    """The dimension rows of the customers active just before an instant.
+def active_customers(changes: DataFrame, instants: Sequence[datetime]) -> DataFrame:
+    """The dimension rows of the customers active just before each instant, which ``at`` names.
 
     A total charge that is no number counts as missing here, so that no active
     customer is left out.
     """
-    last = latest_changes(changes, before).filter(is_active_state())
+    last = states_at(changes, instants).filter(is_active_state())
     usable = last.withColumn("TotalCharges", F.when(~is_malformed_number("TotalCharges"), F.col("TotalCharges")))
-    return customer_dimension(enrich_subscribers(stage_subscribers(usable)))
+    return customer_dimension(enrich_subscribers(stage_subscribers(usable, keep=("at",)), keep=("at",)), keep=("at",))
 
 
 def churn_early_warning(changes: DataFrame, instant: datetime, months: int = HORIZON_MONTHS, windows: int = PAST_WINDOWS) -> DataFrame:
@@ -51,16 +51,16 @@ def churn_early_warning(changes: DataFrame, instant: datetime, months: int = HOR
     earlier customers.
     """
     known = changes.filter(F.col("changed_at") < instant_literal(instant))
-    left = churn_transitions(known).select(F.col("customerID").alias("customer_id"), "churned_at")
-    past = []
-    for window in range(1, windows + 1):
-        start, end = months_from(instant, -months * window), months_from(instant, -months * (window - 1))
-        in_window = (F.col("churned_at") >= instant_literal(start)) & (F.col("churned_at") < instant_literal(end))
-        leavers = left.filter(in_window).select("customer_id", F.lit(1.0).alias("left")).distinct()
-        asked = model_features(active_customers(known, start)).drop("label").join(leavers, "customer_id", "left")
-        past.append(asked.withColumn("label", F.coalesce("left", F.lit(0.0))).withColumn("window", F.lit(window)))
-    lessons = reduce(DataFrame.unionByName, past).persist()
-    customers = active_customers(known, instant)
+    starts = [months_from(instant, -months * window) for window in range(1, windows + 1)]  # each window ends where the one before it in this list starts
+
+    def window_of(time: str) -> Column:
+        return F.coalesce(*[F.when(F.col(time) >= instant_literal(start), window) for window, start in enumerate(starts, 1)])
+
+    leavers = churn_transitions(known).select(F.col("customerID").alias("customer_id"), window_of("churned_at").alias("window"), F.lit(1.0).alias("left")).distinct()
+    asked = model_features(active_customers(known, starts)).withColumn("window", window_of("at")).join(leavers, ["customer_id", "window"], "left")
+    features = [c for c in asked.columns if c.startswith(("f_", "c_"))]
+    lessons = asked.select(*features, F.coalesce("left", F.lit(0.0)).alias("label"), "window").persist()
+    customers = active_customers(known, [instant])
     counts = {r["window"]: (r["churned"], r["stayed"]) for r in lessons.groupBy("window").agg(F.sum("label").alias("churned"), F.sum(1 - F.col("label")).alias("stayed")).collect()}
     churned, stayed = (sum(column) for column in zip((0.0, 0.0), *counts.values(), strict=True))
     if churned and stayed:

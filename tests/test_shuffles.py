@@ -12,6 +12,7 @@ from churnwise.functions.time import micros_of
 from churnwise.operators import changes as ch
 from churnwise.operators import feed, snapshots
 from churnwise.operators.change_dates import churn_change_dates
+from churnwise.operators.early_warning import active_customers
 from churnwise.operators.extract_changes import compared_customers
 from churnwise.operators.history import monthly_mrr_series, risk_label_migration
 from churnwise.operators.month_close import month_closes
@@ -120,3 +121,9 @@ def test_whole_rows_are_shuffled_before_they_are_sorted(stored):
 def test_customers_come_together_before_their_segments_are_counted(stored):
     dim = stored.select(F.col("customerID").alias("customer_sk"), (F.col("Churn") == "Yes").alias("has_churned"), "Contract", "gender")
     assert shuffled_first(segment_churn_intervals(dim, ("Contract", "gender")))
+
+
+def test_customers_at_all_learning_dates_come_from_one_pass(stored):
+    dates = [dt.datetime(2024, month, 1) for month in (3, 6, 9, 12)]
+    wide = [s for s in re.findall(r"ReadSchema: struct<(.*)>", plan(active_customers(stored, dates))) if "PaymentMethod" in s]
+    assert len(wide) == 2  # of busy customers and of the others
