@@ -38,6 +38,13 @@ def spark():
     session.stop()
 
 
+@pytest.fixture(scope="module", autouse=True)
+def nothing_stays_cached(spark):
+    """Tables that one module caches would otherwise replace the file scans of later ones."""
+    yield
+    spark.catalog.clearCache()
+
+
 @pytest.fixture
 def scratch():
     return tempfile.mkdtemp(prefix="churnwise-test-")
