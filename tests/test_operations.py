@@ -40,6 +40,14 @@ def test_purge_leaves_nothing_to_purge_and_the_current_state_as_it_was(spark):
     assert same_rows(ch.current_subscribers(purged), ch.current_subscribers(feed))
 
 
+def test_few_rows_of_other_customers_are_compared_with_the_erased_ones(spark):
+    ids = spark.range(20_000).selectExpr("IF(id % 50 = 7, NULL, concat('c', id)) AS customerID", "id AS change_id")
+    erased = spark.range(0, 20_000, 40).selectExpr("concat('c', id) AS erased_id", "id AS erasure_id")
+    maybe, others = erasure.possibly_erased(ids, erased, "customerID")
+    assert 500 <= maybe.count() < 3000 and maybe.count() + others.count() == 20_000
+    assert same_rows(erasure.without_erased(ids, erased, "customerID"), ids.where("customerID IS NULL OR change_id % 40 != 0"))
+
+
 def test_every_list_of_conditions_imports_the_same_rows(spark):
     raw = marts.raw_subscribers(spark, data_dir("odd"))
     for conditions in ([], ["customerID < '5'"], ["tenure > 10", "tenure > 5 OR gender = 'Male'", "customerID IS NULL"]):
