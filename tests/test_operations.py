@@ -5,6 +5,7 @@ from datetime import datetime, timedelta, timezone
 from pyspark.sql import functions as F
 
 from churnwise.operators import changes as ch
+from churnwise.operators import models
 from churnwise.operators.feed import churn_after_price_change
 from churnwise.operators.models import cross_validate
 from churnwise.plans import erasure, marts
@@ -62,6 +63,14 @@ def test_folds_cover_all_rows(spark):
     assert [r["test_auc"] for r in cross_validate(dim.where("has_churned"), 2).collect()] == [None, None]
 
 
+def test_no_part_of_the_learning_rows_grows_with_the_table(spark, monkeypatch):
+    monkeypatch.setattr(models, "ROWS_A_PART", 50)
+    dim = marts.built_dimension(spark, data_dir("sf0.001")).coalesce(1)
+    rows = models.learning_rows(dim)
+    assert rows.count() == dim.count() and rows.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 150
+    rows.unpersist()
+
+
 def test_churn_after_price_change_against_brute_force(spark):
     rows, days = make_feed(seed=5), 5
     feed = spark.createDataFrame(rows, CHANGE_SCHEMA)
